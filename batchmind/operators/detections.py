@@ -150,8 +150,10 @@ def threshold_sweep(detections: DataFrame, steps: int = SWEEP_STEPS) -> DataFram
     pairs = F.filter(scored_pairs(F.col("boxes"), F.col("confidence")),
                      lambda p: p["score"].isNotNull() & ~F.isnan(p["score"]))
     thresholds = [k / steps for k in range(steps)]
-    counts = dets.select("endpoint_name", F.array(*[
-        F.size(F.filter(pairs, lambda p, t=t: p["score"] > F.lit(t))) for t in thresholds]).alias("c"))
+    def above(t):
+        return lambda p: p["score"] > F.lit(t)
+
+    counts = dets.select("endpoint_name", F.array(*[F.size(F.filter(pairs, above(t))) for t in thresholds]).alias("c"))
     aggs = []
     for k in range(steps):
         aggs.append(F.sum(F.col("c")[k]).alias(f"b{k}"))

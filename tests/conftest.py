@@ -52,17 +52,17 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", round(v, 9))
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
 def rows_of(df):
-    return sorted((_norm(tuple(r)) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
 
 
 def duck_raw(sql: str, tables_dir: str):
@@ -76,7 +76,7 @@ def duck_raw(sql: str, tables_dir: str):
 
 
 def duck_rows(sql: str, tables_dir: str):
-    return sorted((_norm(r) for r in duck_raw(sql, tables_dir)), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in duck_raw(sql, tables_dir)), key=repr)
 
 
 def assert_same_rows(df, sql, tables_dir):
