@@ -112,3 +112,106 @@ def sentiment_label_normalize_job(spark: SparkSession, tables_dir: str) -> DataF
     raw = json_field(F.col("reply"), "sentiment")
     return calls.select("call_id", raw.alias("raw_sentiment")).withColumn(
         "label", normalize_sentiment(F.col("raw_sentiment")))
+
+
+# ---- re-asking rows whose reply did not parse -------------------------------------
+
+def retry_until_parsed(spark: SparkSession, current: DataFrame, spec=HashingTextSpec(),
+                       endpoint: str = DEFAULT_ENDPOINT, rounds: int = 3, calls=None) -> DataFrame:
+    """Ask again, with the round number in the prompt, until the reply parses.
+
+    Each round's replies are written before the next round reads them, so a
+    row is sent once per round at most; only rows still unparsed go on.
+    """
+    pending = current.filter(F.col("feedback_text").isNotNull()).select("feedback_id", "feedback_text")
+    base = run_dir(spark, "retry_until_parsed")
+    finished = []
+    for r in range(1, rounds + 1):
+        prompts = pending.withColumn("prompt", F.concat(F.lit(DEFAULT_INSTRUCTION), F.col("feedback_text"),
+                                                        F.lit(f" #{r}")))
+        asked = llm_query(prompts, spec, endpoint, max_tokens=DEFAULT_MAX_TOKENS, calls=calls).drop("prompt")
+        path = os.path.join(base, f"round_{r}")
+        write_table(extract_reply_fields(asked).withColumn("rounds", F.lit(r)), path)
+        replies = spark.read.parquet(path)
+        parsed = F.col("sentiment").isNotNull()
+        if r < rounds:
+            finished.append(replies.filter(parsed))
+            pending = replies.filter(~parsed).select("feedback_id", "feedback_text")
+        else:
+            finished.append(replies.select(
+                "feedback_id", "feedback_text", "reply", "sentiment",
+                F.when(parsed, F.col("summary")).alias("summary"), "rounds"))
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out.select("feedback_id", "rounds", "sentiment", "summary")
+
+
+def llm_retry_until_parsed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retry_until_parsed(spark, newest_revisions(read_table(spark, tables_dir, "feedback")))
+
+
+# ---- incremental enrichment ------------------------------------------------------
+
+STATE_COLUMNS = ["feedback_id", "revision", "received_at", "customer_id", "feedback_text", "sentiment", "summary"]
+
+
+def _read_json(path: str):
+    import json
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as fh:
+        return json.load(fh)
+
+
+def _write_json_atomic(path: str, value) -> None:
+    import json
+    tmp = f"{path}.partial"
+    with open(tmp, "w", encoding="utf-8") as fh:
+        json.dump(value, fh)
+    os.replace(tmp, path)
+
+
+def current_enriched(spark: SparkSession, target: str) -> DataFrame | None:
+    pointer = _read_json(os.path.join(target, "_current.json"))
+    if pointer is None:
+        return None
+    return spark.read.parquet(os.path.join(target, pointer["version"]))
+
+
+def analyse_new_feedback(spark: SparkSession, batch: DataFrame, target: str, run_id: str,
+                         spec=HashingTextSpec(), endpoint: str = DEFAULT_ENDPOINT, calls=None) -> DataFrame:
+    """Bring the enriched table at ``target`` up to date with one batch of deliveries.
+
+    Only feedback items whose newest revision in the batch is newer than the
+    one in the table are sent to the model. Replies are committed under the
+    run's own folder before the table is merged, and the run is recorded as
+    done only after the merge; re-running a run after a crash reuses its
+    committed replies instead of calling the model again.
+    """
+    os.makedirs(os.path.join(target, "_runs"), exist_ok=True)
+    done_marker = os.path.join(target, "_runs", f"{run_id}.done.json")
+    if os.path.exists(done_marker):
+        return current_enriched(spark, target)
+    state = current_enriched(spark, target)
+    newest = newest_revisions(batch).select("feedback_id", "revision", "received_at", "customer_id", "feedback_text")
+    if state is not None:
+        known = state.select("feedback_id", F.col("revision").alias("known_revision"))
+        newest = newest.join(known, "feedback_id", "left").filter(
+            F.col("known_revision").isNull() | (F.col("revision") > F.col("known_revision"))).drop("known_revision")
+    replies_path = os.path.join(target, "_runs", run_id, "replies")
+    if not os.path.exists(os.path.join(replies_path, "_SUCCESS")):
+        asked = llm_query(with_prompt(newest), spec, endpoint, max_tokens=DEFAULT_MAX_TOKENS, calls=calls)
+        asked.drop("prompt").write.mode("overwrite").parquet(replies_path)
+    fresh = extract_reply_fields(spark.read.parquet(replies_path)).select(*STATE_COLUMNS)
+    merged = fresh if state is None else state.join(fresh.select("feedback_id"), "feedback_id", "left_anti").unionByName(fresh)
+    import uuid
+    version = f"v-{uuid.uuid4().hex}"
+    write_table(merged, os.path.join(target, version))
+    _write_json_atomic(os.path.join(target, "_current.json"), {"version": version})
+    _write_json_atomic(done_marker, {"run_id": run_id, "version": version})
+    return spark.read.parquet(os.path.join(target, version))
+
+
+def enriched_view(state: DataFrame) -> DataFrame:
+    return state.select("feedback_id", "customer_id", "feedback_text", "sentiment", "summary")

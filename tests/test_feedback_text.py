@@ -1,6 +1,6 @@
 import json
 
-from conftest import assert_same_rows, duck_raw
+from comparing import assert_same_rows, duck_raw
 
 from batchmind.plans import feedback_text as ft
 from batchmind.plans import load_sql

@@ -1,7 +1,7 @@
 """Each job against DuckDB SQL that states what it returns."""
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from batchmind.plans import chats, detections, feedback_reports, images, load_sql, products
 
