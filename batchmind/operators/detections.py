@@ -38,9 +38,9 @@ def kept_pairs(boxes: Column, scores: Column, threshold: Column) -> Column:
                     & ~F.isnan(p["score"]) & (p["score"] > threshold))
 
 
-def ntz_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP."""
+    return F.unix_micros(ts)
 
 
 def image_thresholds(images: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -172,7 +172,7 @@ def latest_per_image(detections: DataFrame) -> DataFrame:
     One aggregate both picks the row and counts distinct scorings; repeats do
     not need a separate de-duplication pass.
     """
-    order = F.struct((-ntz_micros(F.col("scored_at"))).alias("t"), F.col("endpoint_name").alias("e"))
+    order = F.struct((-epoch_micros(F.col("scored_at"))).alias("t"), F.col("endpoint_name").alias("e"))
     best = F.min_by(F.struct("endpoint_name", "scored_at", "boxes", "confidence"), order)
     out = detections.groupBy("image_id").agg(
         best.alias("b"),

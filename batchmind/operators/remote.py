@@ -41,31 +41,47 @@ def post_with_retries(transport, endpoint: str, body: str, retries: int, backoff
     return status, text, True
 
 
-def call_endpoint(spec, endpoint: str, retries: int = 2, backoff_s: float = 0.01):
-    """A column function ``request_json -> struct(status, body, failed)``."""
+def call_endpoint(spec, endpoint: str, retries: int = 2, backoff_s: float = 0.01,
+                  give_up_after: int | None = None):
+    """A column function ``request_json -> struct(status, body, failed)``.
+
+    With ``give_up_after`` set, a batch stops calling once that many requests
+    in a row have failed and marks its remaining rows failed, so a task facing
+    a dead endpoint does not wait out every timeout and retry.
+    """
     ship_package()
 
     @pandas_udf(REPLY)
     def call(requests: pd.Series) -> pd.DataFrame:
         transport = cached(spec)
-        out = [post_with_retries(transport, endpoint, r, retries, backoff_s) for r in requests]
+        out, streak = [], 0
+        for r in requests:
+            if give_up_after is not None and streak >= give_up_after:
+                out.append((None, None, True))
+                continue
+            res = post_with_retries(transport, endpoint, r, retries, backoff_s)
+            streak = streak + 1 if res[2] else 0
+            out.append(res)
         return pd.DataFrame(out, columns=["status", "body", "failed"])
 
     return call.asNondeterministic()
 
 
-def score_remote(rows: DataFrame, spec, endpoint: str, retries: int = 2) -> DataFrame:
+def score_remote(rows: DataFrame, spec, endpoint: str, retries: int = 2,
+                 backoff_s: float = 0.01, give_up_after: int | None = None,
+                 keep: tuple[str, ...] = ("image_id",)) -> DataFrame:
     """Boxes and scores per image from a remote endpoint; failures give empty lists.
 
     ``rows`` has image_id, data (image bytes) and threshold. ``error`` is
     'endpoint_failed' when no usable answer came back, 'decode_failed' when the
     endpoint rejected the image as unreadable (HTTP 400), else NULL.
     """
-    req = rows.select("image_id", encode_request(F.col("data"), F.col("threshold")).alias("request"))
-    called = req.select("image_id", call_endpoint(spec, endpoint, retries)(F.col("request")).alias("r"))
+    req = rows.select(*keep, encode_request(F.col("data"), F.col("threshold")).alias("request"))
+    caller = call_endpoint(spec, endpoint, retries, backoff_s, give_up_after)
+    called = req.select(*keep, caller(F.col("request")).alias("r"))
     u = unpack_response(F.col("r.body"), F.col("r.status"))
     error = (F.when(F.col("r.failed"), F.lit("endpoint_failed"))
              .when(F.col("r.status") == 400, F.lit("decode_failed"))
              .when(~u["ok"], F.lit("endpoint_failed")))
-    return called.select("image_id", u["boxes"].alias("boxes"), u["confidence"].alias("confidence"),
+    return called.select(*keep, u["boxes"].alias("boxes"), u["confidence"].alias("confidence"),
                          error.alias("error"))

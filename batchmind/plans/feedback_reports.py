@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from batchmind.functions.replies import KNOWN_LABELS, json_field, json_fields, normalize_sentiment
 from batchmind.functions.text import has_edge_space, has_non_ascii, is_blank, utc_date, utc_month
 from batchmind.operators.dedupe import newest_revisions, pick_per_key
-from batchmind.operators.detections import ntz_micros
+from batchmind.operators.detections import epoch_micros
 from batchmind.operators.joins import broadcast_if_small
 from batchmind.operators.persist import write_table
 from batchmind.session import run_dir
@@ -29,7 +29,7 @@ def split_usable(feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("feedback_text").isNull() | is_blank(F.col("feedback_text")), F.lit("empty_text"))
               .when(F.col("received_at").isNull(), F.lit("no_received_at")))
     tagged = rows.withColumn("reason", reason)
-    late = F.coalesce(ntz_micros(F.col("received_at")) - ntz_micros(F.col("submitted_at")) > DAY_MICROS, F.lit(False))
+    late = F.coalesce(epoch_micros(F.col("received_at")) - epoch_micros(F.col("submitted_at")) > DAY_MICROS, F.lit(False))
     clean = tagged.filter(F.col("reason").isNull()).select(*FEEDBACK.names, late.alias("is_late"))
     quarantine = tagged.filter(F.col("reason").isNotNull())
     return clean, quarantine

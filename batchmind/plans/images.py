@@ -125,7 +125,7 @@ def write_archives(archives_df: DataFrame, folder: str) -> DataFrame:
     ship_package()
     schema = T.StructType([
         T.StructField("image_id", T.LongType()), T.StructField("endpoint_name", T.StringType()),
-        T.StructField("scored_at", T.TimestampNTZType()), T.StructField("path", T.StringType()),
+        T.StructField("scored_at", T.TimestampType()), T.StructField("path", T.StringType()),
         T.StructField("size", T.LongType())])
 
     def run(batches):

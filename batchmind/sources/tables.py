@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Event times are wall-clock UTC timestamps without a zone (TIMESTAMP_NTZ), so
-# dates derived from them do not depend on the session time zone.
-TS = T.TimestampNTZType()
+# Event times are stored as wall-clock times without a zone. They are read as
+# TIMESTAMP in the session time zone, which keeps the wall clock: a date or an
+# hour derived in the same session is the stored one.
+TS = T.TimestampType()
 
 FEEDBACK = T.StructType([
     T.StructField("feedback_id", T.LongType()),
@@ -112,6 +113,13 @@ class SchemaMismatch(ValueError):
     """Raised when a table's stored schema differs from the expected one."""
 
 
+def _compatible(stored: T.DataType, expected: T.DataType) -> bool:
+    # A wall-clock (NTZ) column may be read as TIMESTAMP; Parquet allows it.
+    if isinstance(expected, T.TimestampType):
+        return isinstance(stored, (T.TimestampType, T.TimestampNTZType))
+    return stored == expected
+
+
 def check_schema(actual: T.StructType, expected: T.StructType, table: str) -> None:
     """Fail unless every expected column is present with the expected type."""
     have = {f.name: f.dataType for f in actual.fields}
@@ -119,7 +127,7 @@ def check_schema(actual: T.StructType, expected: T.StructType, table: str) -> No
     for field in expected.fields:
         if field.name not in have:
             problems.append(f"missing column {field.name}")
-        elif have[field.name] != field.dataType:
+        elif not _compatible(have[field.name], field.dataType):
             problems.append(f"{field.name} is {have[field.name].simpleString()}, "
                             f"expected {field.dataType.simpleString()}")
     if problems:

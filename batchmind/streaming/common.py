@@ -19,30 +19,13 @@ from pyspark.sql import types as T
 # so no row is ever dropped for arriving late.
 NO_DROP_DELAY = "36500 days"
 
-def epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
 
-def as_instant(ts_ntz: Column) -> Column:
-    """The UTC wall-clock timestamp as an instant (TIMESTAMP), whatever the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), ts_ntz))
-
-
-def instant_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
-def as_utc_wall_clock(ts: Column) -> Column:
-    """An instant back as a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch_ntz())
-
-
 def utc_day_of_instant(ts: Column) -> Column:
+    """The UTC date of a TIMESTAMP; event-time windows are aligned to UTC days."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 

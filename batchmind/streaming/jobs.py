@@ -20,8 +20,6 @@ from batchmind.functions.replies import json_fields, normalize_sentiment
 from batchmind.sources.tables import ENDPOINT_LOG, FEEDBACK, LLM_CALLS, RECEIPT_IMAGES
 from batchmind.streaming.common import (
     NO_DROP_DELAY,
-    as_instant,
-    as_utc_wall_clock,
     epoch_sink,
     latest_by_key,
     read_stream,
@@ -56,7 +54,7 @@ def count_feedback_daily(spark: SparkSession, source: str, table: str, checkpoin
     Windows are one UTC day of submitted_at. The watermark's delay exceeds any
     data span, so no window closes on late data; state is checkpointed.
     """
-    rows = read_stream(spark, source, FEEDBACK).withColumn("event_time", as_instant(F.col("submitted_at")))
+    rows = read_stream(spark, source, FEEDBACK).withColumn("event_time", F.col("submitted_at"))
     rows = rows.withWatermark("event_time", NO_DROP_DELAY).dropDuplicates(["feedback_id", "revision", "event_time"])
     counts = rows.groupBy(F.window("event_time", "1 day"), "shop_code", "feedback_id").agg(F.count(F.lit(1)).alias("n"))
     out = counts.select("shop_code", utc_day_of_instant(F.col("window.start")).alias("day"), "feedback_id", "n")
@@ -87,13 +85,13 @@ def parse_call_log(spark: SparkSession, source: str, sink: str, checkpoint: str)
 
 
 def track_endpoint_health(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
-    log = read_stream(spark, source, ENDPOINT_LOG).withColumn("event_time", as_instant(F.col("sent_at")))
+    log = read_stream(spark, source, ENDPOINT_LOG).withColumn("event_time", F.col("sent_at"))
     u = unpack_response(F.col("response_json"), F.col("status_code"))
     failed = (F.col("status_code") != 200) | ~u["ok"]
     agg = (log.withWatermark("event_time", NO_DROP_DELAY)
            .groupBy(F.window("event_time", "1 hour"), "endpoint_name")
            .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(failed).alias("n_failed")))
-    out = agg.select("endpoint_name", as_utc_wall_clock(F.col("window.start")).alias("window_start"),
+    out = agg.select("endpoint_name", F.col("window.start").alias("window_start"),
                      "n_requests", "n_failed")
     run_until_caught_up(out.writeStream.outputMode("update").foreachBatch(epoch_sink(table))
                         .option("checkpointLocation", checkpoint))
