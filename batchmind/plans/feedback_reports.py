@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from batchmind.operators.dedupe import newest_revisions, pick_per_key
 from batchmind.operators.detections import epoch_micros
 from batchmind.operators.joins import broadcast_if_small
 from batchmind.operators.persist import write_table
+from batchmind import storage
 from batchmind.session import run_dir
 from batchmind.sources.tables import FEEDBACK, read_table
 
@@ -50,43 +49,30 @@ def feedback_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- current state: merge of deliveries into the newest revision ------------------
 
-def _current_version(target: str) -> str | None:
-    pointer = os.path.join(target, "_current.json")
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer, encoding="utf-8") as fh:
-        return json.load(fh)["version"]
-
-
 def upsert_latest(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merge a batch of deliveries into the current-state table at ``target``.
 
     The surviving row per feedback_id has the greatest revision, then the
     greatest received_at (remaining ties are exact copies, settled by the whole
     row so the result never depends on arrival order). Each merge writes a new
-    version folder and then switches the ``_current.json`` pointer with an
-    atomic rename, so readers and restarts always see a complete version, and
-    re-applying a batch changes nothing.
+    numbered version folder; readers take the highest committed one, so they
+    and restarts always see a complete version, and re-applying a batch
+    changes nothing.
     """
-    os.makedirs(target, exist_ok=True)
-    cur = _current_version(target)
+    cur = storage.current_version(spark, target)
     rows = batch.select(*FEEDBACK.names)
     if cur is not None:
-        rows = rows.unionByName(spark.read.parquet(os.path.join(target, cur)))
+        rows = rows.unionByName(spark.read.parquet(cur))
     rest = [c for c in FEEDBACK.names if c not in ("feedback_id", "revision", "received_at")]
     merged = pick_per_key(rows, ["feedback_id"],
                           [F.col("revision"), F.col("received_at"), F.struct(*rest)])
-    version = f"v-{uuid.uuid4().hex}"
-    write_table(merged.select(*FEEDBACK.names), os.path.join(target, version))
-    tmp = os.path.join(target, f"._current.{version}.json")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"version": version}, fh)
-    os.replace(tmp, os.path.join(target, "_current.json"))
-    return spark.read.parquet(os.path.join(target, version))
+    version = storage.next_version(spark, target)
+    write_table(merged.select(*FEEDBACK.names), version)
+    return spark.read.parquet(version)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, _current_version(target)))
+    return spark.read.parquet(storage.current_version(spark, target))
 
 
 def feedback_latest_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

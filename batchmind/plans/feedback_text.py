@@ -17,6 +17,7 @@ from batchmind.functions.replies import json_field, json_fields, normalize_senti
 from batchmind.operators.dedupe import newest_revisions
 from batchmind.operators.llm import DEFAULT_INSTRUCTION, llm_query, prompt_build
 from batchmind.operators.persist import materialize, write_table
+from batchmind import storage
 from batchmind.session import run_dir
 from batchmind.sources.tables import read_table
 
@@ -156,27 +157,9 @@ def llm_retry_until_parsed_job(spark: SparkSession, tables_dir: str) -> DataFram
 STATE_COLUMNS = ["feedback_id", "revision", "received_at", "customer_id", "feedback_text", "sentiment", "summary"]
 
 
-def _read_json(path: str):
-    import json
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
-
-
-def _write_json_atomic(path: str, value) -> None:
-    import json
-    tmp = f"{path}.partial"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(value, fh)
-    os.replace(tmp, path)
-
-
 def current_enriched(spark: SparkSession, target: str) -> DataFrame | None:
-    pointer = _read_json(os.path.join(target, "_current.json"))
-    if pointer is None:
-        return None
-    return spark.read.parquet(os.path.join(target, pointer["version"]))
+    path = storage.current_version(spark, target)
+    return None if path is None else spark.read.parquet(path)
 
 
 def analyse_new_feedback(spark: SparkSession, batch: DataFrame, target: str, run_id: str,
@@ -189,9 +172,8 @@ def analyse_new_feedback(spark: SparkSession, batch: DataFrame, target: str, run
     done only after the merge; re-running a run after a crash reuses its
     committed replies instead of calling the model again.
     """
-    os.makedirs(os.path.join(target, "_runs"), exist_ok=True)
-    done_marker = os.path.join(target, "_runs", f"{run_id}.done.json")
-    if os.path.exists(done_marker):
+    done_marker = os.path.join(target, "_runs", f"{run_id}.done")
+    if storage.exists(spark, done_marker):
         return current_enriched(spark, target)
     state = current_enriched(spark, target)
     newest = newest_revisions(batch).select("feedback_id", "revision", "received_at", "customer_id", "feedback_text")
@@ -200,17 +182,15 @@ def analyse_new_feedback(spark: SparkSession, batch: DataFrame, target: str, run
         newest = newest.join(known, "feedback_id", "left").filter(
             F.col("known_revision").isNull() | (F.col("revision") > F.col("known_revision"))).drop("known_revision")
     replies_path = os.path.join(target, "_runs", run_id, "replies")
-    if not os.path.exists(os.path.join(replies_path, "_SUCCESS")):
+    if not storage.committed(spark, replies_path):
         asked = llm_query(with_prompt(newest), spec, endpoint, max_tokens=DEFAULT_MAX_TOKENS, calls=calls)
         asked.drop("prompt").write.mode("overwrite").parquet(replies_path)
     fresh = extract_reply_fields(spark.read.parquet(replies_path)).select(*STATE_COLUMNS)
     merged = fresh if state is None else state.join(fresh.select("feedback_id"), "feedback_id", "left_anti").unionByName(fresh)
-    import uuid
-    version = f"v-{uuid.uuid4().hex}"
-    write_table(merged, os.path.join(target, version))
-    _write_json_atomic(os.path.join(target, "_current.json"), {"version": version})
-    _write_json_atomic(done_marker, {"run_id": run_id, "version": version})
-    return spark.read.parquet(os.path.join(target, version))
+    version = storage.next_version(spark, target)
+    write_table(merged, version)
+    storage.write_text(spark, done_marker, version)
+    return spark.read.parquet(version)
 
 
 def enriched_view(state: DataFrame) -> DataFrame:

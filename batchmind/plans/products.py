@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchmind import storage
 from batchmind.functions.barcodes import ean13_check_ok, is_13_digits
 from batchmind.functions.text import strip_ascii_space, strip_space
 from batchmind.operators.persist import write_table
@@ -36,7 +37,8 @@ def write_master_csv(master: DataFrame, folder: str) -> str:
     """
     ordered = master.select("entry_id", "jan_code", "name").repartition(1).sortWithinPartitions("entry_id")
     ordered.write.options(**CSV_WRITE_OPTIONS).csv(folder)
-    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".csv"))
+    parts = [f for f in storage.list_names(master.sparkSession, folder)
+             if f.startswith("part-") and f.endswith(".csv")]
     return os.path.join(folder, parts[0])
 
 

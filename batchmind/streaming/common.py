@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchmind import storage
+
 # Lateness allowed before state is dropped: longer than any data span we hold,
 # so no row is ever dropped for arriving late.
 NO_DROP_DELAY = "36500 days"
@@ -46,7 +48,7 @@ def epoch_sink(path: str):
 
 def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest version of every key in an epoch table."""
-    if not os.path.isdir(path) or not any(n.startswith("epoch=") for n in os.listdir(path)):
+    if not any(n.startswith("epoch=") for n in storage.list_names(spark, path)):
         return None
     rows = spark.read.parquet(path)
     rest = [c for c in rows.columns if c not in keys and c != "epoch"]

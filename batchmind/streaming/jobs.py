@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchmind import storage
 from batchmind.backends.detectors import HashingDetectorSpec
 from batchmind.backends.text import HashingTextSpec
 from batchmind.functions.envelopes import unpack_response
@@ -121,7 +122,7 @@ def enrich_feedback_stream(spark: SparkSession, source: str, table: str, checkpo
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         path = os.path.join(table, f"epoch={epoch_id}")
-        if os.path.exists(os.path.join(path, "_SUCCESS")):
+        if storage.committed(spark, path):
             return
         asked = llm_query(with_prompt(batch.select("feedback_id", "revision", "received_at", "customer_id",
                                                    "feedback_text")), spec, DEFAULT_ENDPOINT, calls=calls)
