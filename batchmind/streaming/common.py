@@ -21,7 +21,14 @@ from batchmind import storage
 # so no row is ever dropped for arriving late.
 NO_DROP_DELAY = "36500 days"
 
-def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+# Files taken per micro-batch: large enough that per-batch costs (state
+# commits, sink commits) are paid rarely, small enough that a backlog after a
+# long stop is worked off in bounded batches rather than one huge one.
+FILES_PER_BATCH = 1000
+
+
+def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
