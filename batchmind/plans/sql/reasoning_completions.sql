@@ -1,8 +1,8 @@
 -- The reasoning test model's parsed reply for chats on the reasoning endpoint.
 WITH t AS (SELECT DISTINCT * FROM chat_turns WHERE content IS NOT NULL),
 c AS (
-  SELECT chat_id, arg_min(endpoint_name, turn) AS endpoint_name, arg_min(max_tokens, turn) AS max_tokens,
-         arg_min(thinking_budget, turn) AS budget,
+  SELECT chat_id, arg_min(endpoint_name, turn) AS endpoint_name, arg_min_null(max_tokens, turn) AS max_tokens,
+         arg_min_null(thinking_budget, turn) AS budget,
          string_agg(lower(role) || ':' || content, chr(10) ORDER BY turn) AS m
   FROM t GROUP BY chat_id
 )

@@ -34,6 +34,11 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), load_sql(sql), sf001)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), load_sql(sql), odd)
+
+
 def test_reasoning_matches_sql(spark, sf001):
     out = chats.llm_reasoning_job(spark, sf001).drop("content")
     assert_same_rows(out, load_sql("reasoning_completions"), sf001)
