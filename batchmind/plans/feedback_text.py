@@ -95,6 +95,66 @@ def llm_query_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         """)
 
 
+# ---- the same enrichment written as Spark SQL ---------------------------------------
+
+# A SQL function giving a reply as a one-element VARIANT array when the reply,
+# without surrounding white space, is exactly one JSON object; else NULL.
+REPLY_OBJECT_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION reply_object(reply STRING) RETURNS VARIANT
+RETURN CASE
+  WHEN startswith(regexp_replace(reply, '^[\\s\\u3000]+|[\\s\\u3000]+$', ''), '{')
+   AND size(try_variant_get(
+         try_parse_json('[' || regexp_replace(reply, '^[\\s\\u3000]+|[\\s\\u3000]+$', '') || ']'),
+         '$', 'array<variant>')) = 1
+  THEN try_parse_json('[' || regexp_replace(reply, '^[\\s\\u3000]+|[\\s\\u3000]+$', '') || ']')
+END
+"""
+
+# Newest revision per item, prompt, one model call per row, reply fields.
+FEEDBACK_ANALYSIS_SQL = """
+WITH current AS (
+  SELECT feedback_id,
+         max_by(struct(customer_id, feedback_text), struct(revision, received_at)) AS cur
+  FROM feedback_deliveries
+  GROUP BY feedback_id
+),
+prompts AS (
+  SELECT feedback_id, cur.customer_id AS customer_id, cur.feedback_text AS feedback_text,
+         CONCAT('Classify: ', cur.feedback_text) AS prompt
+  FROM current
+),
+replies AS (
+  SELECT feedback_id, customer_id, feedback_text, llm_query('chat-general-v3', prompt, 500) AS reply
+  FROM prompts
+)
+SELECT feedback_id, customer_id, feedback_text,
+       try_variant_get(reply_object(reply), '$[0].sentiment', 'string') AS sentiment,
+       try_variant_get(reply_object(reply), '$[0].summary', 'string') AS summary
+FROM replies
+"""
+
+
+def analyse_feedback_sql(spark: SparkSession, feedback: DataFrame, target: str, spec=HashingTextSpec(),
+                         calls=None) -> DataFrame:
+    """Feedback enrichment as one SQL statement with a registered model function.
+
+    ``llm_query(endpoint, prompt, max_tokens)`` is a nondeterministic Arrow UDF,
+    so the reply is computed once per row even though two fields are read from
+    it; the result is written to ``target`` before it is returned.
+    """
+    from batchmind.operators.llm import register_sql_function
+    register_sql_function(spark, spec, calls=calls)
+    spark.sql(REPLY_OBJECT_FUNCTION)
+    feedback.createOrReplaceTempView("feedback_deliveries")
+    write_table(spark.sql(FEEDBACK_ANALYSIS_SQL), target)
+    return spark.read.parquet(target)
+
+
+def feedback_analysis_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = os.path.join(run_dir(spark, "feedback_enriched_sql"), "table")
+    return analyse_feedback_sql(spark, read_table(spark, tables_dir, "feedback"), target)
+
+
 def inline_table_view_job(spark: SparkSession, tables_dir: str, view: str = "feedback_view") -> DataFrame:
     """Publish (customer_id, feedback_text) as a replaceable named view and read it back."""
     read_table(spark, tables_dir, "feedback").createOrReplaceTempView("feedback_rows")

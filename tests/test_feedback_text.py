@@ -15,6 +15,22 @@ def test_feedback_analysis_matches_sql_with_one_call_per_row(spark, sf001, tmp_p
     assert calls.value == current_with_text
 
 
+def test_sql_form_matches_and_calls_once_per_row(spark, sf001, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    fb = ft.read_table(spark, sf001, "feedback")
+    out = ft.analyse_feedback_sql(spark, fb, str(tmp_path / "enriched_sql"), calls=calls)
+    assert_same_rows(out, load_sql("enriched_feedback"), sf001)
+    assert calls.value == ft.newest_revisions(fb).filter("feedback_text IS NOT NULL").count()
+
+
+def test_sql_reply_fields_need_exactly_one_object(spark):
+    spark.sql(ft.REPLY_OBJECT_FUNCTION)
+    rows = spark.sql("""SELECT r, try_variant_get(reply_object(r), '$[0].sentiment', 'string') AS s FROM VALUES
+        ('{"sentiment": "neutral"}'), ('  {"sentiment": "x"} bye'), ('\u3000{"sentiment": "ポジティブ"}\n'),
+        ('```json\n{"sentiment": "x"}\n```'), ('[1]'), (NULL) AS t(r)""").collect()
+    assert [r.s for r in rows] == ["neutral", None, "ポジティブ", None, None, None]
+
+
 def test_prompt_build_matches_sql(spark, sf001):
     assert_same_rows(ft.prompt_build_job(spark, sf001), load_sql("feedback_prompts"), sf001)
 
