@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmind.backends.detectors import HashingDetectorSpec, HashingEndpointSpec
-from batchmind.functions.boxes import DEFAULT_THRESHOLD, REMOTE_DEFAULT_THRESHOLD, box_corners, box_label, threshold_or_default
+from batchmind.functions.boxes import DEFAULT_THRESHOLD, REMOTE_DEFAULT_THRESHOLD, box_label, threshold_or_default
 from batchmind.functions.images import image_format
 from batchmind.operators import detections as det
 from batchmind.operators import extraction as ex
@@ -66,23 +66,18 @@ def image_encode_job(spark: SparkSession, tables_dir: str, fmt: str = "png") ->
 
 
 def boxes_per_image(detections: DataFrame, images: DataFrame, with_labels: bool = False) -> DataFrame:
-    """Per image: its scorings' kept boxes with integer corners, as one small array.
+    """Per image: the kept boxes of all its scorings, as one small sorted array.
 
-    Only ids, corners and labels are gathered here; the image bytes are joined
-    afterwards, once per image, so each image is decoded once for all its
-    scorings.
+    ``items`` holds struct(endpoint_name, scored_at, box_index, box[, label])
+    ordered by scoring and then box position. Corners are left to the pixel
+    task, which knows each image's decoded size, so the image bytes are read
+    once, joined once per image, and decoded once for all its scorings.
     """
     kept = det.kept_detections(det.confidence_filter(detections, images)).filter(F.col("box_index").isNotNull())
-    sized = kept.join(det.image_sizes(images), "image_id", "left")
-    c = box_corners(sized["box"][0], sized["box"][1], sized["box"][2], sized["box"][3],
-                    F.col("width"), F.col("height"))
-    fields = [F.col("box_index"), c["x1"].alias("x1"), c["y1"].alias("y1"), c["x2"].alias("x2"), c["y2"].alias("y2")]
+    fields = [F.col("endpoint_name"), F.col("scored_at"), F.col("box_index"), F.col("box")]
     if with_labels:
         fields.append(box_label(F.col("score")).alias("label"))
-    boxes = sized.select(*det.SCORING_KEY, F.struct(*fields).alias("b"))
-    per_scoring = boxes.groupBy(*det.SCORING_KEY).agg(F.sort_array(F.collect_list("b")).alias("boxes"))
-    return per_scoring.groupBy("image_id").agg(
-        F.collect_list(F.struct("endpoint_name", "scored_at", "boxes")).alias("scorings"))
+    return kept.groupBy("image_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
 
 
 def with_bytes(per_image: DataFrame, images: DataFrame) -> DataFrame:
