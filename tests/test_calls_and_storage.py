@@ -34,6 +34,7 @@ def test_live_detection_job_without_host_gives_empty_lists(spark, sf0001):
 
 
 def test_live_replies_stop_calling_a_dead_host(spark):
+    # In-process stand-ins for a hosted model, made up for the test.
     class DeadHost:
         def create(self):
             return self
@@ -73,6 +74,7 @@ def test_request_envelope_round_trips_the_bytes(spark):
 
 
 def test_response_unpack_takes_only_a_complete_first_prediction(spark):
+    # Endpoint responses made up for the test, broken ones on purpose.
     ok_body = '{"predictions": [{"boxes": [[1.5, 2, 3, 4]], "confidence": [0.75]}, {"boxes": [], "confidence": []}]}'
     cases = {
         1: (ok_body, 200, True),

@@ -73,6 +73,7 @@ def test_reply_parsing_edge_cases(spark):
     from pyspark.sql import functions as F
     from batchmind.functions.replies import json_field, normalize_sentiment
 
+    # Model replies made up for the test, malformed ones on purpose.
     replies = [
         ('{"sentiment": "ポジティブ"}', "ポジティブ"),
         ('  {"sentiment": " NEGATIVE "}\n', " NEGATIVE "),
