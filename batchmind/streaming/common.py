@@ -27,8 +27,25 @@ NO_DROP_DELAY = "36500 days"
 FILES_PER_BATCH = 1000
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet folder as a stream, with an explicit schema.
+
+    The jobs here keep deduplication and window state for every key they have
+    seen, so on a cluster, unless the session already names a state store,
+    state is kept in RocksDB on executor disks (and in the checkpoint) rather
+    than in executor memory. A local session keeps Spark's in-memory store:
+    its state is bounded by one machine's data, and RocksDB's fixed cost per
+    batch and partition would dominate. A checkpoint keeps the provider it
+    was started with.
+    """
+    local = spark.sparkContext.master.startswith("local")
+    if not local and not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
