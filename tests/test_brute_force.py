@@ -18,8 +18,14 @@ from batchmind.plans import chats, detections, feedback_reports, feedback_text,
 LABELS = ("positive", "negative", "neutral")
 
 
-def table(name):
-    return pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    """The sf0.01 tables, and the small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def table(folder, name):
+    return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def expected_reply(prompt):
@@ -34,9 +40,9 @@ def newest(fb):
     return fb.groupby("feedback_id", as_index=False).tail(1)
 
 
-def test_llm_query_against_row_by_row_replies(spark, sf001):
-    got = feedback_text.llm_query_job(spark, sf001).toPandas()
-    fb = table("feedback")
+def test_llm_query_against_row_by_row_replies(spark, tables):
+    got = feedback_text.llm_query_job(spark, tables).toPandas()
+    fb = table(tables, "feedback")
     assert len(got) == len(fb)
     for text, reply in zip(fb.sort_values(["feedback_id", "revision"]).feedback_text,
                            got.sort_values(["feedback_id", "revision"]).reply):
@@ -47,9 +53,9 @@ def test_llm_query_against_row_by_row_replies(spark, sf001):
         assert (reply == "no answer") if want is None else (json.loads(reply) == want)
 
 
-def test_retry_until_parsed_against_rounds(spark, sf001):
-    got = feedback_text.llm_retry_until_parsed_job(spark, sf001).toPandas().set_index("feedback_id")
-    cur = newest(table("feedback"))
+def test_retry_until_parsed_against_rounds(spark, tables):
+    got = feedback_text.llm_retry_until_parsed_job(spark, tables).toPandas().set_index("feedback_id")
+    cur = newest(table(tables, "feedback"))
     cur = cur[cur.feedback_text.notna()]
     assert len(got) == len(cur) and got.index.is_unique
     for fid, text in zip(cur.feedback_id, cur.feedback_text):
@@ -79,8 +85,8 @@ def unpack(body, status):
     return True, boxes, conf
 
 
-def test_endpoint_error_rate_against_json_module(spark, sf001):
-    log = table("endpoint_log")
+def test_endpoint_error_rate_against_json_module(spark, tables):
+    log = table(tables, "endpoint_log")
     u = [unpack(b, s) for b, s in zip(log.response_json, log.status_code)]
     log["ok"] = [x[0] for x in u]
     log["empty"] = [x[0] and len(x[1]) == 0 for x in u]
@@ -90,7 +96,7 @@ def test_endpoint_error_rate_against_json_module(spark, sf001):
     want = log.groupby(["endpoint_name", "day"]).agg(
         n_requests=("ok", "size"), n_http_error=("http_error", "sum"), n_unusable=("unusable", "sum"),
         n_empty=("empty", "sum")).reset_index()
-    got = detections.endpoint_error_rate_daily_job(spark, sf001).toPandas()
+    got = detections.endpoint_error_rate_daily_job(spark, tables).toPandas()
     m = want.merge(got, on=["endpoint_name", "day"], suffixes=("", "_got"))
     assert len(m) == len(want) == len(got)
     for c in ("n_requests", "n_http_error", "n_unusable", "n_empty"):
@@ -99,9 +105,9 @@ def test_endpoint_error_rate_against_json_module(spark, sf001):
     assert np.allclose(rate, m.error_rate)
 
 
-def test_response_unpack_against_json_module(spark, sf001):
-    log = table("endpoint_log").set_index("request_id")
-    got = detections.response_unpack_job(spark, sf001).toPandas().set_index("request_id")
+def test_response_unpack_against_json_module(spark, tables):
+    log = table(tables, "endpoint_log").set_index("request_id")
+    got = detections.response_unpack_job(spark, tables).toPandas().set_index("request_id")
     assert len(got) == len(log)
     for rid, row in got.iterrows():
         ok, boxes, conf = unpack(log.at[rid, "response_json"], log.at[rid, "status_code"])
@@ -111,10 +117,10 @@ def test_response_unpack_against_json_module(spark, sf001):
         assert same and [float(c) for c in conf] == list(row.confidence), rid
 
 
-def test_chat_request_validate_against_pandas(spark, sf001):
-    turns = table("chat_turns").drop_duplicates()
-    eps = table("model_endpoints").set_index("endpoint_name")
-    got = chats.chat_request_validate_job(spark, sf001).toPandas().set_index("chat_id")
+def test_chat_request_validate_against_pandas(spark, tables):
+    turns = table(tables, "chat_turns").drop_duplicates()
+    eps = table(tables, "model_endpoints").set_index("endpoint_name")
+    got = chats.chat_request_validate_job(spark, tables).toPandas().set_index("chat_id")
     n = 0
     for chat_id, g in turns.groupby("chat_id"):
         g = g.sort_values("turn")
@@ -140,10 +146,10 @@ def test_chat_request_validate_against_pandas(spark, sf001):
     assert n == len(got)
 
 
-def test_endpoint_vs_local_agreement_against_pandas(spark, sf001):
-    log = table("endpoint_log").sort_values(["image_id", "sent_at", "request_id"]).groupby("image_id").tail(1)
-    got = detections.endpoint_vs_local_agreement_job(spark, sf001).toPandas().set_index("image_id")
-    latest = detections.detections_latest_per_image_job(spark, sf001).toPandas().set_index("image_id")
+def test_endpoint_vs_local_agreement_against_pandas(spark, tables):
+    log = table(tables, "endpoint_log").sort_values(["image_id", "sent_at", "request_id"]).groupby("image_id").tail(1)
+    got = detections.endpoint_vs_local_agreement_job(spark, tables).toPandas().set_index("image_id")
+    latest = detections.detections_latest_per_image_job(spark, tables).toPandas().set_index("image_id")
     want = {}
     for _, r in log.iterrows():
         if r.image_id not in latest.index:
@@ -167,15 +173,15 @@ def test_endpoint_vs_local_agreement_against_pandas(spark, sf001):
     (feedback_reports.llm_latency_percentiles_job, "llm_calls", "ok", "day", "latency_ms", "n_calls"),
     (detections.endpoint_latency_percentiles_job, "endpoint_log", None, "week", "elapsed_ms", "n_requests"),
 ])
-def test_latency_percentiles_within_rank_error(spark, sf001, job, table_name, status, when, size_col, n_col):
-    t = table(table_name)
+def test_latency_percentiles_within_rank_error(spark, tables, job, table_name, status, when, size_col, n_col):
+    t = table(tables, table_name)
     ts = t.requested_at if table_name == "llm_calls" else t.sent_at
     if status:
         keep = t.status == status
         t, ts = t[keep], ts[keep]
     period = ts.dt.normalize() if when == "day" else (ts.dt.normalize() - pd.to_timedelta(ts.dt.weekday, unit="D"))
     t = t.assign(period=period.dt.date)
-    got = job(spark, sf001).toPandas().set_index(["endpoint_name", when])
+    got = job(spark, tables).toPandas().set_index(["endpoint_name", when])
     groups = t.groupby(["endpoint_name", "period"])
     assert len(got) == len(groups)
     for (ep, p), g in groups:
@@ -190,11 +196,11 @@ def test_latency_percentiles_within_rank_error(spark, sf001, job, table_name, st
             assert len(ranks) and min(abs(r - exact) for r in ranks) <= slack, (ep, p, q)
 
 
-def test_distinct_customers_within_error(spark, sf001):
-    fb = table("feedback")
+def test_distinct_customers_within_error(spark, tables):
+    fb = table(tables, "feedback")
     fb["month"] = fb.submitted_at.dt.to_period("M").dt.start_time.dt.date
     exact = fb.groupby(["shop_code", "month"]).agg(n_rows=("customer_id", "size"), n_exact=("customer_id", "nunique"))
-    got = feedback_reports.distinct_customers_approx_job(spark, sf001).toPandas().set_index(["shop_code", "month"])
+    got = feedback_reports.distinct_customers_approx_job(spark, tables).toPandas().set_index(["shop_code", "month"])
     m = exact.join(got, rsuffix="_got", how="outer")
     assert not m.isna().any().any()
     assert (m.n_rows == m.n_rows_got).all() and (m.n_customers <= m.n_rows).all()
@@ -202,9 +208,9 @@ def test_distinct_customers_within_error(spark, sf001):
     assert close.mean() >= 0.95
 
 
-def test_product_master_survives_the_csv_round_trip(spark, sf001):
-    got = products.product_master_load_job(spark, sf001).toPandas().sort_values("entry_id").reset_index(drop=True)
-    want = table("product_master").sort_values("entry_id").reset_index(drop=True)
+def test_product_master_survives_the_csv_round_trip(spark, tables):
+    got = products.product_master_load_job(spark, tables).toPandas().sort_values("entry_id").reset_index(drop=True)
+    want = table(tables, "product_master").sort_values("entry_id").reset_index(drop=True)
     want = want.assign(jan_code=want.jan_code.replace("", None), name=want.name.replace("", None))
     assert got.entry_id.tolist() == want.entry_id.tolist()
     for c in ("jan_code", "name"):

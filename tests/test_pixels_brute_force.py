@@ -22,8 +22,14 @@ from batchmind.plans import images as img_jobs
 B64_SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 
-def table(name):
-    return pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    """The sf0.01 tables, and the small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def table(folder, name):
+    return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def resolve(data, b64, path):
@@ -155,8 +161,8 @@ def threshold(t):
 
 
 @pytest.fixture(scope="module")
-def uploads():
-    imgs = table("receipt_images")
+def uploads(tables):
+    imgs = table(tables, "receipt_images")
     rows = {}
     for r in imgs.itertuples():
         kind, data = resolve(r.image_data, r.image_b64, r.image_path)
@@ -170,8 +176,8 @@ def uploads():
     return rows
 
 
-def test_decode_matches_independent_decoder(spark, sf001, uploads):
-    got = img_jobs.image_decode_job(spark, sf001).toPandas().set_index("image_id")
+def test_decode_matches_independent_decoder(spark, tables, uploads):
+    got = img_jobs.image_decode_job(spark, tables).toPandas().set_index("image_id")
     want = {k: u for k, u in uploads.items() if u["data"] is not None}
     assert set(got.index) == set(want)
     n_ok = 0
@@ -187,8 +193,8 @@ def test_decode_matches_independent_decoder(spark, sf001, uploads):
     assert n_ok > 0
 
 
-def test_detect_objects_matches_definition(spark, sf001, uploads):
-    got = img_jobs.detect_objects_job(spark, sf001).toPandas().set_index("image_id")
+def test_detect_objects_matches_definition(spark, tables, uploads):
+    got = img_jobs.detect_objects_job(spark, tables).toPandas().set_index("image_id")
     assert set(got.index) == set(uploads)
     for k, u in uploads.items():
         row = got.loc[k]
@@ -204,9 +210,9 @@ def test_detect_objects_matches_definition(spark, sf001, uploads):
             assert [list(b) for b in row.boxes] == boxes and list(row.confidence) == scores, k
 
 
-def kept_detections(uploads):
+def kept_detections(tables, uploads):
     """(key, box_index, box, score) of kept pairs per distinct scoring."""
-    dets = table("detections")
+    dets = table(tables, "detections")
     seen, out = set(), []
     for r in dets.itertuples():
         key = (r.image_id, r.endpoint_name, r.scored_at)
@@ -224,12 +230,12 @@ def kept_detections(uploads):
     return out
 
 
-def test_corners_and_crops_match_definition(spark, sf001, uploads):
-    got_c = det_jobs.box_corners_job(spark, sf001).toPandas()
-    got_crops = img_jobs.image_crop_job(spark, sf001).toPandas()
+def test_corners_and_crops_match_definition(spark, tables, uploads):
+    got_c = det_jobs.box_corners_job(spark, tables).toPandas()
+    got_crops = img_jobs.image_crop_job(spark, tables).toPandas()
     c_index = {(r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at), r.box_index): r for r in got_c.itertuples()}
     crop_index = {(r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at), r.box_index): r for r in got_crops.itertuples()}
-    dets = table("detections").drop_duplicates(subset=["image_id", "endpoint_name", "scored_at"])
+    dets = table(tables, "detections").drop_duplicates(subset=["image_id", "endpoint_name", "scored_at"])
     n_boxes = sum(max(len(b) if b is not None else 0, len(c) if c is not None else 0)
                   for b, c in zip(dets.boxes, dets.confidence))
     assert len(got_c) == n_boxes
@@ -243,7 +249,7 @@ def test_corners_and_crops_match_definition(spark, sf001, uploads):
             row = c_index[(r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at), i)]
             got = (row.x1, row.y1, row.x2, row.y2)
             assert got == (c or (None,) * 4) or (c is None and all(pd.isna(v) for v in got)), (r.image_id, i)
-    for key, i, box, _ in kept_detections(uploads):
+    for key, i, box, _ in kept_detections(tables, uploads):
         u = uploads.get(key[0])
         if not u or u["decoded"] is None:
             continue
@@ -259,8 +265,8 @@ def test_corners_and_crops_match_definition(spark, sf001, uploads):
     assert want_crops == len(got_crops) and want_crops > 0
 
 
-def test_extraction_manifest_matches_definition(spark, sf001, uploads):
-    got = img_jobs.receipt_extraction_manifest_job(spark, sf001).toPandas().set_index("image_id")
+def test_extraction_manifest_matches_definition(spark, tables, uploads):
+    got = img_jobs.receipt_extraction_manifest_job(spark, tables).toPandas().set_index("image_id")
     assert set(got.index) == set(uploads)
     for k, u in uploads.items():
         row = got.loc[k]
