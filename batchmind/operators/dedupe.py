@@ -27,6 +27,16 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out.select(*keys, "_best.*", *extras).select(*df.columns, *extras)
 
 
-def newest_revisions(feedback: DataFrame) -> DataFrame:
-    """The newest revision of each feedback item: greatest revision, then received_at."""
+REVISION_KEY = ("feedback_id", "revision", "received_at")
+
+
+def newest_revisions(feedback: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The newest revision of each feedback item: greatest revision, then received_at.
+
+    ``columns`` names the other columns to keep (all when None). Catalyst does
+    not prune fields out of an aggregate's struct argument, so naming them here
+    is what keeps unused columns, such as the text, out of the scan.
+    """
+    if columns is not None:
+        feedback = feedback.select(*REVISION_KEY, *[c for c in columns if c not in REVISION_KEY])
     return pick_per_key(feedback, ["feedback_id"], [F.col("revision"), F.col("received_at")])

@@ -128,12 +128,13 @@ def llm_calls_final_reply_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return final_replies(read_table(spark, tables_dir, "llm_calls"))
 
 
-def labelled_current_feedback(feedback: DataFrame, calls: DataFrame) -> DataFrame:
+def labelled_current_feedback(feedback: DataFrame, calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Newest revision per feedback item with the label of its final reply.
 
-    Items without a call are 'unscored'; a reply without a usable label is 'unparsed'.
+    Items without a call are 'unscored'; a reply without a usable label is
+    'unparsed'. ``columns`` limits the feedback columns carried along.
     """
-    cur = newest_revisions(feedback)
+    cur = newest_revisions(feedback, columns)
     fin = final_replies(calls).select("feedback_id", normalize_sentiment(json_field(F.col("reply"), "sentiment")).alias("l"),
                                       F.lit(True).alias("called"))
     j = cur.join(fin, "feedback_id", "left")
@@ -142,7 +143,7 @@ def labelled_current_feedback(feedback: DataFrame, calls: DataFrame) -> DataFram
 
 
 def sentiment_daily_by_shop(feedback: DataFrame, calls: DataFrame) -> DataFrame:
-    lab = labelled_current_feedback(feedback, calls)
+    lab = labelled_current_feedback(feedback, calls, ["shop_code", "submitted_at"])
     return lab.groupBy("shop_code", utc_date(F.col("submitted_at")).alias("day"), "label").agg(
         F.count(F.lit(1)).alias("n_feedback"))
 
@@ -153,7 +154,7 @@ def sentiment_daily_by_shop_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def customer_sentiment_profile(feedback: DataFrame, calls: DataFrame) -> DataFrame:
     """Per customer; the guest id's many rows are combined map-side before the shuffle."""
-    lab = labelled_current_feedback(feedback, calls)
+    lab = labelled_current_feedback(feedback, calls, ["customer_id", "rating", "submitted_at"])
     return lab.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_feedback"),
         F.count_if(F.col("label") == "positive").alias("n_positive"),

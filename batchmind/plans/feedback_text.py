@@ -56,7 +56,8 @@ def analyse_feedback(spark: SparkSession, feedback: DataFrame, target: str, spec
     Replies are written before fields are taken from them, so each row is sent
     to the model exactly once per run, even if the result is read many times.
     """
-    replies = materialize(enrich(newest_revisions(feedback), spec, endpoint, calls=calls),
+    current = newest_revisions(feedback, ["customer_id", "feedback_text"])
+    replies = materialize(enrich(current, spec, endpoint, calls=calls),
                           spark, "feedback_replies")
     write_table(enriched_columns(replies), target)
     return spark.read.parquet(target)
@@ -209,7 +210,7 @@ def retry_until_parsed(spark: SparkSession, current: DataFrame, spec=HashingText
 
 
 def llm_retry_until_parsed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retry_until_parsed(spark, newest_revisions(read_table(spark, tables_dir, "feedback")))
+    return retry_until_parsed(spark, newest_revisions(read_table(spark, tables_dir, "feedback"), ["feedback_text"]))
 
 
 # ---- incremental enrichment ------------------------------------------------------
@@ -236,7 +237,8 @@ def analyse_new_feedback(spark: SparkSession, batch: DataFrame, target: str, run
     if storage.exists(spark, done_marker):
         return current_enriched(spark, target)
     state = current_enriched(spark, target)
-    newest = newest_revisions(batch).select("feedback_id", "revision", "received_at", "customer_id", "feedback_text")
+    newest = newest_revisions(batch, ["customer_id", "feedback_text"]).select(
+        "feedback_id", "revision", "received_at", "customer_id", "feedback_text")
     if state is not None:
         known = state.select("feedback_id", F.col("revision").alias("known_revision"))
         newest = newest.join(known, "feedback_id", "left").filter(

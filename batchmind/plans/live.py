@@ -98,7 +98,7 @@ def _endpoints(spark: SparkSession, tables_dir: str, task: str) -> DataFrame:
 def llm_query_live(spark: SparkSession, feedback: DataFrame, endpoints: DataFrame,
                    endpoint: str = "chat-general-v3") -> DataFrame:
     """(feedback_id, revision, endpoint_name, prompt, reply, error) for current feedback."""
-    current = newest_revisions(feedback).select("feedback_id", "revision", "feedback_text")
+    current = newest_revisions(feedback, ["feedback_text"]).select("feedback_id", "revision", "feedback_text")
     rows = current.withColumn("endpoint_name", F.lit(endpoint)).join(
         endpoints.select("endpoint_name", "max_tokens"), "endpoint_name", "left")
     url = serving_url(spark)
