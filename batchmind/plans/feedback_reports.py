@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmind.functions.replies import KNOWN_LABELS, json_field, json_fields, normalize_sentiment
@@ -169,6 +169,43 @@ def customer_sentiment_profile_job(spark: SparkSession, tables_dir: str) -> Data
     return customer_sentiment_profile(read_table(spark, tables_dir, "feedback"), read_table(spark, tables_dir, "llm_calls"))
 
 
+# ---- model labels against the customers' own ratings ------------------------------
+
+
+def rating_sentiment(rating: Column) -> Column:
+    """The sentiment a star rating implies: 4-5 positive, 3 neutral, 1-2 negative."""
+    return (F.when(rating.isin(4, 5), F.lit("positive"))
+            .when(rating == 3, F.lit("neutral"))
+            .when(rating.isin(1, 2), F.lit("negative")))
+
+
+def sentiment_rating_agreement(feedback: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per endpoint of the final call: how often the model's label matches the rating.
+
+    Current feedback items with a final call are counted as scored; of those,
+    items whose label is one of the three sentiments and whose rating implies
+    one are rated, and agree when the two are equal.
+    """
+    cur = newest_revisions(feedback, ["rating"]).select("feedback_id", "rating")
+    fin = final_replies(calls).select(
+        "feedback_id", "endpoint_name", normalize_sentiment(json_field(F.col("reply"), "sentiment")).alias("label"))
+    j = cur.join(fin, "feedback_id")
+    expected = rating_sentiment(F.col("rating"))
+    rated = F.col("label").isin(*KNOWN_LABELS) & expected.isNotNull()
+    g = j.groupBy("endpoint_name").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("label").isNull()).alias("n_unparsed"),
+        F.count_if(rated).alias("n_rated"),
+        F.count_if(rated & (F.col("label") == expected)).alias("n_agree"),
+    )
+    return g.withColumn("agreement", F.when(F.col("n_rated") > 0, F.col("n_agree") / F.col("n_rated")))
+
+
+def sentiment_rating_agreement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sentiment_rating_agreement(read_table(spark, tables_dir, "feedback"),
+                                      read_table(spark, tables_dir, "llm_calls"))
+
+
 def reply_parse_quality(calls: DataFrame) -> DataFrame:
     s, m = json_fields(F.col("reply"), "sentiment", "summary")
     rows = calls.select("endpoint_name", "status", "reply", s.alias("s"), m.alias("m"))
