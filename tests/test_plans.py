@@ -41,3 +41,31 @@ def test_model_call_is_one_python_node_even_when_read_twice(spark, sf0001):
     fields = feedback_text.extract_reply_fields(replies)
     plan = plan_of(fields.filter("sentiment IS NOT NULL OR summary IS NOT NULL"))
     assert plan.count("ArrowEvalPython") == 1, plan
+
+
+def test_results_do_not_depend_on_partitions_or_batch_size(spark, sf0001):
+    from comparing import rows_of
+
+    from batchmind.plans import images
+
+    jobs = (feedback_text.llm_query_job, images.image_crop_job, images.detect_objects_job,
+            detections.detections_collect_job, feedback_text.llm_retry_until_parsed_job)
+
+    def run():
+        return [rows_of(job(spark, sf0001)) for job in jobs]
+
+    before = run()
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        after = run()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert before == after
+    assert all(len(rows) > 0 for rows in before)
