@@ -13,7 +13,7 @@ from batchmind.functions.images import image_format
 from batchmind.operators import detections as det
 from batchmind.operators import extraction as ex
 from batchmind.operators import images as im
-from batchmind.operators.persist import write_table
+from batchmind.operators.persist import materialize, write_table
 from batchmind.operators.remote import score_remote
 from batchmind.session import run_dir
 from batchmind.sources.tables import read_table
@@ -191,12 +191,16 @@ def receipt_extraction_manifest_job(spark: SparkSession, tables_dir: str) -> Dat
 def image_content_dedupe(images: DataFrame) -> DataFrame:
     """Groups of uploads with identical resolved bytes (at least two per group).
 
-    Digests are grouped first, so only candidate duplicates' bytes are read
-    again; the final grouping on the bytes themselves keeps the comparison
-    exact, and its map-side combine folds hot groups before the shuffle.
+    The bytes are read twice. The first pass writes a small table of digests
+    and lengths, which is grouped to find candidate duplicates; the second
+    reads only the candidates' bytes, and grouping on the bytes themselves
+    keeps the comparison exact. Map-side combining folds hot groups before
+    each shuffle.
     """
     data = im.resolved(images).select("image_id", F.col("src.data").alias("data")).filter(F.col("data").isNotNull())
-    keyed = data.select("image_id", F.sha2(F.col("data"), 256).alias("digest"), F.length("data").alias("length"))
+    keyed = materialize(
+        data.select("image_id", F.sha2(F.col("data"), 256).alias("digest"), F.length("data").alias("length")),
+        images.sparkSession, "image_digests")
     dup = keyed.groupBy("digest", "length").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
     cand = keyed.join(dup.select("digest", "length"), ["digest", "length"], "left_semi").select("image_id")
     rows = data.join(cand, "image_id", "left_semi")

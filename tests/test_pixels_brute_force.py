@@ -287,3 +287,16 @@ def test_extraction_manifest_matches_definition(spark, tables, uploads):
         assert (row.summary is None) == (len(boxes) == 0) and (not boxes or str(len(boxes)) in row.summary), k
         assert row.n_crops == len(crops) and row.crop_checksum_sum == sum(c for _, c in crops), k
         assert list(row.entry_names) == [f"receipt_{i + 1}.png" for i, _ in crops], k
+
+
+def test_content_dedupe_groups_identical_bytes(spark, tables, uploads):
+    groups = {}
+    for k, u in uploads.items():
+        if u["data"] is not None:
+            groups.setdefault(u["data"], []).append(k)
+    want = {min(ids): (len(ids), sorted(ids), len(data)) for data, ids in groups.items() if len(ids) >= 2}
+    got = img_jobs.image_content_dedupe_job(spark, tables).toPandas().set_index("first_image_id")
+    assert set(got.index) == set(want)
+    for k, (n, ids, length) in want.items():
+        row = got.loc[k]
+        assert (row.n_images, list(row.image_ids), row.length) == (n, ids, length), k
