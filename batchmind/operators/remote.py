@@ -27,12 +27,12 @@ REPLY = T.StructType([
 
 
 def post_with_retries(transport, endpoint: str, body: str, retries: int, backoff_s: float):
-    """(status, body, failed): retries on exceptions and 5xx answers, then gives up."""
+    """(status, body, failed): retries on exceptions, rate limits (429) and 5xx answers, then gives up."""
     status, text = None, None
     for attempt in range(retries + 1):
         try:
             status, text = transport.post(endpoint, body)
-            if status < 500:
+            if status < 500 and status != 429:
                 return status, text, False
         except Exception:
             status, text = None, None

@@ -113,3 +113,28 @@ def test_versions_skip_uncommitted_folders(spark, tmp_path):
     assert not storage.exists(spark, marker)
     storage.write_text(spark, marker, third)
     assert storage.exists(spark, marker) and "r1.done" in storage.list_names(spark, os.path.join(root, "_runs"))
+
+
+def test_endpoint_posts_retry_rate_limits_and_server_errors_only():
+    from batchmind.operators.remote import post_with_retries
+
+    class Scripted:
+        """A made-up transport answering with a fixed sequence of statuses."""
+
+        def __init__(self, answers):
+            self.answers = list(answers)
+            self.calls = 0
+
+        def post(self, endpoint, body):
+            self.calls += 1
+            answer = self.answers.pop(0)
+            if isinstance(answer, Exception):
+                raise answer
+            return answer, "{}"
+
+    t = Scripted([429, 503, TimeoutError("slow"), 200])
+    assert post_with_retries(t, "e", "{}", retries=3, backoff_s=0.0) == (200, "{}", False) and t.calls == 4
+    t = Scripted([400, 200])
+    assert post_with_retries(t, "e", "{}", retries=3, backoff_s=0.0) == (400, "{}", False) and t.calls == 1
+    t = Scripted([500, 500, 500])
+    assert post_with_retries(t, "e", "{}", retries=2, backoff_s=0.0) == (500, "{}", True) and t.calls == 3
