@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from batchmind.backends import cached
+from batchmind.operators.calls import DEFAULT_CONCURRENCY, NOT_SENT, call_in_waves
 from batchmind.functions.envelopes import encode_request, unpack_response
 from batchmind.session import ship_package
 
@@ -42,26 +43,26 @@ def post_with_retries(transport, endpoint: str, body: str, retries: int, backoff
 
 
 def call_endpoint(spec, endpoint: str, retries: int = 2, backoff_s: float = 0.01,
-                  give_up_after: int | None = None):
+                  give_up_after: int | None = None, concurrency: int = DEFAULT_CONCURRENCY):
     """A column function ``request_json -> struct(status, body, failed)``.
 
-    With ``give_up_after`` set, a batch stops calling once that many requests
-    in a row have failed and marks its remaining rows failed, so a task facing
-    a dead endpoint does not wait out every timeout and retry.
+    Up to ``concurrency`` requests per task are in flight at once. With
+    ``give_up_after`` set, a batch stops calling once that many requests in a
+    row have failed and marks its remaining rows failed, so a task facing a
+    dead endpoint does not wait out every timeout and retry.
     """
     ship_package()
 
     @pandas_udf(REPLY)
     def call(requests: pd.Series) -> pd.DataFrame:
         transport = cached(spec)
-        out, streak = [], 0
-        for r in requests:
-            if give_up_after is not None and streak >= give_up_after:
-                out.append((None, None, True))
-                continue
-            res = post_with_retries(transport, endpoint, r, retries, backoff_s)
-            streak = streak + 1 if res[2] else 0
-            out.append(res)
+
+        def send(body):
+            res = post_with_retries(transport, endpoint, body, retries, backoff_s)
+            return res, res[2]
+
+        results = call_in_waves(list(requests), send, concurrency, give_up_after)
+        out = [(None, None, True) if r is NOT_SENT else r[0] for r in results]
         return pd.DataFrame(out, columns=["status", "body", "failed"])
 
     return call.asNondeterministic()

@@ -25,6 +25,7 @@ from batchmind.backends.detectors import HttpEndpointSpec
 from batchmind.backends.text import HttpChatSpec
 from batchmind.functions.boxes import REMOTE_DEFAULT_THRESHOLD
 from batchmind.operators import images as im
+from batchmind.operators.calls import DEFAULT_CONCURRENCY, NOT_SENT, call_in_waves
 from batchmind.operators.dedupe import newest_revisions
 from batchmind.operators.joins import broadcast_if_small
 from batchmind.operators.persist import materialize
@@ -53,38 +54,41 @@ def serving_url(spark: SparkSession) -> str | None:
     return url or None
 
 
-def live_reply_column(spec: HttpChatSpec | None, give_up_after: int = GIVE_UP_AFTER):
+def live_reply_column(spec: HttpChatSpec | None, give_up_after: int = GIVE_UP_AFTER,
+                      concurrency: int = DEFAULT_CONCURRENCY):
     """A column function ``(endpoint, prompt, max_tokens) -> struct(reply, error)``.
 
-    NULL prompts make no call. ``spec`` None means no host is configured.
+    NULL prompts make no call. ``spec`` None means no host is configured. Up
+    to ``concurrency`` requests per task are in flight at once.
     """
     ship_package()
 
     @pandas_udf(REPLY_OR_ERROR)
     def call(endpoints: pd.Series, prompts: pd.Series, limits: pd.Series) -> pd.DataFrame:
-        client = cached(spec) if spec is not None else None
-        replies, errors, streak = [], [], 0
-        for endpoint, prompt, limit in zip(endpoints, prompts, limits):
-            if prompt is None or (isinstance(prompt, float) and pd.isna(prompt)):
-                replies.append(None)
-                errors.append(None)
-            elif client is None:
-                replies.append(None)
-                errors.append(NOT_CONFIGURED)
-            elif streak >= give_up_after:
-                replies.append(None)
-                errors.append("endpoint_unavailable")
+        n = len(prompts)
+        replies, errors = [None] * n, [None] * n
+        todo = [i for i in range(n) if isinstance(prompts.iat[i], str)]
+        if spec is None:
+            for i in todo:
+                errors[i] = NOT_CONFIGURED
+            return pd.DataFrame({"reply": replies, "error": errors})
+        client = cached(spec)
+
+        def ask(i):
+            limit = limits.iat[i]
+            request = {"model": endpoints.iat[i], "messages": [{"role": "user", "content": prompts.iat[i]}],
+                       "max_tokens": None if pd.isna(limit) else int(limit)}
+            try:
+                return client.chat([request])[0], False
+            except Exception:
+                return None, True
+
+        for i, result in zip(todo, call_in_waves(todo, ask, concurrency, give_up_after)):
+            if result is NOT_SENT:
+                errors[i] = "endpoint_unavailable"
             else:
-                request = {"model": endpoint, "messages": [{"role": "user", "content": prompt}],
-                           "max_tokens": None if pd.isna(limit) else int(limit)}
-                try:
-                    replies.append(client.chat([request])[0])
-                    errors.append(None)
-                    streak = 0
-                except Exception:
-                    replies.append(None)
-                    errors.append("call_failed")
-                    streak += 1
+                replies[i] = result[0]
+                errors[i] = "call_failed" if result[1] else None
         return pd.DataFrame({"reply": replies, "error": errors})
 
     return call.asNondeterministic()

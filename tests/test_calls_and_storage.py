@@ -53,11 +53,17 @@ def test_live_replies_stop_calling_a_dead_host(spark):
     prompts = [(i, None if i == 3 else f"text {i}") for i in range(40)]
     df = spark.createDataFrame(prompts, "k int, prompt string").repartition(1).sortWithinPartitions("k")
     args = (F.lit("chat-x"), F.col("prompt"), F.lit(64))
-    dead = {r.k: r.r for r in df.select("k", live.live_reply_column(DeadHost(), give_up_after=5)(*args).alias("r")).collect()}
+    dead = {r.k: r.r for r in df.select(
+        "k", live.live_reply_column(DeadHost(), give_up_after=5, concurrency=1)(*args).alias("r")).collect()}
     errors = [dead[k].error for k in range(40)]
     assert errors[3] is None
     assert errors.count("call_failed") == 5
     assert errors.count("endpoint_unavailable") == 34
+    # With four requests in flight the give-up is checked after each wave of four.
+    dead4 = {r.k: r.r for r in df.select(
+        "k", live.live_reply_column(DeadHost(), give_up_after=5, concurrency=4)(*args).alias("r")).collect()}
+    errors4 = [dead4[k].error for k in range(40)]
+    assert errors4.count("call_failed") == 8 and errors4.count("endpoint_unavailable") == 31
     ok = {r.k: r.r for r in df.select("k", live.live_reply_column(EchoHost())(*args).alias("r")).collect()}
     assert ok[3].reply is None and ok[3].error is None
     assert json.loads(ok[7].reply) == {"model": "chat-x", "max_tokens": 64, "text": "text 7"}
@@ -138,3 +144,26 @@ def test_endpoint_posts_retry_rate_limits_and_server_errors_only():
     assert post_with_retries(t, "e", "{}", retries=3, backoff_s=0.0) == (400, "{}", False) and t.calls == 1
     t = Scripted([500, 500, 500])
     assert post_with_retries(t, "e", "{}", retries=2, backoff_s=0.0) == (500, "{}", True) and t.calls == 3
+
+
+def test_calls_in_waves_keep_order_and_bound_what_is_in_flight():
+    import threading
+    import time
+
+    from batchmind.operators.calls import NOT_SENT, call_in_waves
+
+    lock, live_now, peak = threading.Lock(), [0], [0]
+
+    def slow_square(x):
+        with lock:
+            live_now[0] += 1
+            peak[0] = max(peak[0], live_now[0])
+        time.sleep(0.01)
+        with lock:
+            live_now[0] -= 1
+        return x * x, x % 10 == 9
+
+    out = call_in_waves(list(range(30)), slow_square, concurrency=3)
+    assert [v for v, _ in out] == [x * x for x in range(30)] and peak[0] == 3
+    out = call_in_waves(list(range(10)), lambda x: (x, True), concurrency=2, give_up_after=3)
+    assert out[:4] == [(0, True), (1, True), (2, True), (3, True)] and out[4:] == [NOT_SENT] * 6

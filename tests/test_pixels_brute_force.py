@@ -300,3 +300,26 @@ def test_content_dedupe_groups_identical_bytes(spark, tables, uploads):
     for k, (n, ids, length) in want.items():
         row = got.loc[k]
         assert (row.n_images, list(row.image_ids), row.length) == (n, ids, length), k
+
+
+def test_remote_scoring_matches_definition(spark, tables, uploads):
+    got = img_jobs.detect_objects_remote_job(spark, tables).toPandas().set_index("image_id")
+    want = {k: u for k, u in uploads.items() if u["data"] is not None}
+    assert set(got.index) == set(want)
+    n_failed = 0
+    for k, u in want.items():
+        row = got.loc[k]
+        d = u["decoded"]
+        if d is None:
+            assert row.error == "decode_failed" and len(row.boxes) == 0, k
+            continue
+        h, w, px = d
+        if (sum(px) % 256) % 13 == 0:
+            assert row.error == "endpoint_failed" and len(row.boxes) == 0 and len(row.confidence) == 0, k
+            n_failed += 1
+            continue
+        # pandas reads a NULL threshold as NaN; the tables hold no NaN thresholds.
+        t = u["t"]
+        boxes, scores = detector(h, w, px, 0.2 if t is None or math.isnan(t) else t)
+        assert row.error is None, k
+        assert [list(b) for b in row.boxes] == boxes and list(row.confidence) == scores, k
