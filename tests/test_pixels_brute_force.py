@@ -323,3 +323,114 @@ def test_remote_scoring_matches_definition(spark, tables, uploads):
         boxes, scores = detector(h, w, px, 0.2 if t is None or math.isnan(t) else t)
         assert row.error is None, k
         assert [list(b) for b in row.boxes] == boxes and list(row.confidence) == scores, k
+
+
+def test_geometry_quality_matches_definition(spark, tables, uploads):
+    dets = table(tables, "detections")
+    seen, rows = set(), []
+    for r in dets.itertuples():
+        boxes = None if r.boxes is None else [list(b) for b in r.boxes]
+        conf = None if r.confidence is None else list(r.confidence)
+        sig = (r.image_id, r.endpoint_name, r.scored_at, repr(boxes), repr(conf))
+        if sig not in seen:
+            seen.add(sig)
+            rows.append((r.image_id, r.endpoint_name, boxes, conf))
+    want = {}
+    for image_id, ep, boxes, conf in rows:
+        u = uploads.get(image_id)
+        size = u["size"] if u else None
+        c = want.setdefault(ep, dict(n_scorings=0, n_null_lists=0, n_misaligned=0, n_boxes=0, n_nan=0,
+                                     n_no_area=0, n_unknown_size=0))
+        c["n_scorings"] += 1
+        c["n_null_lists"] += boxes is None or conf is None
+        c["n_misaligned"] += boxes is not None and conf is not None and len(boxes) != len(conf)
+        for b in boxes or []:
+            c["n_boxes"] += 1
+            c["n_nan"] += any(v is not None and math.isnan(v) for v in b)
+            if size is None:
+                c["n_unknown_size"] += 1
+                continue
+            k = corners((list(b) + [None] * 4)[:4], *size)
+            c["n_no_area"] += k is not None and (k[2] <= k[0] or k[3] <= k[1])
+    got = det_jobs.box_geometry_quality_job(spark, tables).toPandas().set_index("endpoint_name")
+    assert set(got.index) == set(want)
+    for ep, c in want.items():
+        assert {k: int(got.loc[ep, k]) for k in c} == c, ep
+
+
+def test_dimension_profile_matches_definition(spark, tables, uploads):
+    imgs = table(tables, "receipt_images").set_index("image_id")
+    want = {}
+    for k, u in uploads.items():
+        data = u["data"]
+        fmt = "none" if data is None else ("png" if data[:8] == b"\x89PNG\r\n\x1a\n" else
+                                           ("ppm" if data[:2] == b"P6" else "unknown"))
+        g = want.setdefault((imgs.at[k, "shop_code"], fmt), dict(n=0, failed=0, dims=[]))
+        g["n"] += 1
+        if data is not None:
+            if u["decoded"] is None:
+                g["failed"] += 1
+            else:
+                g["dims"].append((u["decoded"][1], u["decoded"][0]))
+    got = img_jobs.image_dimension_profile_job(spark, tables).toPandas().set_index(["shop_code", "format"])
+    assert set(got.index) == set(want)
+    for key, g in want.items():
+        row = got.loc[key]
+        assert (row.n_images, row.n_failed) == (g["n"], g["failed"]), key
+        if g["dims"]:
+            ws, hs = [d[0] for d in g["dims"]], [d[1] for d in g["dims"]]
+            assert (row.min_width, row.max_width, row.min_height, row.max_height) == (min(ws), max(ws), min(hs), max(hs))
+            assert abs(row.avg_pixels - sum(a * b for a, b in g["dims"]) / len(g["dims"])) < 1e-9
+        else:
+            assert pd.isna(row.avg_pixels) and pd.isna(row.min_width), key
+
+
+def test_encoded_images_decode_back_to_their_pixels(spark, tables, uploads):
+    got = img_jobs.image_encode_job(spark, tables).toPandas().set_index("image_id")
+    want = {k: u["decoded"] for k, u in uploads.items() if u["data"] is not None and u["decoded"] is not None}
+    assert set(got.index) == set(want)
+    for k, d in want.items():
+        row = got.loc[k]
+        assert row.format == "png" and decode(bytes(row.bytes)) == d, k
+        assert base64.b64decode(row.b64, validate=True) == bytes(row.bytes), k
+
+
+def test_crop_archives_hold_the_crops_and_the_sink_writes_them(spark, tables, uploads):
+    import io
+    import zipfile
+
+    crops = img_jobs.image_crop_job(spark, tables).toPandas()
+    by_scoring = {}
+    for r in crops.itertuples():
+        by_scoring.setdefault((r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at)), []).append(r)
+    archives = img_jobs.crop_archive_job(spark, tables).toPandas()
+    assert len(archives) == len(by_scoring)
+    for r in archives.itertuples():
+        want = sorted(by_scoring[(r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at))], key=lambda c: c.box_index)
+        with zipfile.ZipFile(io.BytesIO(bytes(r.archive))) as zf:
+            names = zf.namelist()
+            assert names == list(r.entry_names) == [f"receipt_{c.box_index + 1}.png" for c in want]
+            for name, c in zip(names, want):
+                h, w, px = decode(zf.read(name))
+                assert (w, h, checksum(px)) == (c.width, c.height, c.checksum)
+    sink = img_jobs.archive_sink_job(spark, tables).toPandas()
+    assert len(sink) == len(archives) and sink.path.is_unique
+    stored = {(r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at)): bytes(r.archive) for r in archives.itertuples()}
+    for r in sink.itertuples():
+        with open(r.path, "rb") as fh:
+            data = fh.read()
+        assert data == stored[(r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at))] and r.size == len(data)
+    folder = os.path.dirname(sink.path.iloc[0]) if len(sink) else None
+    if folder:
+        assert sorted(os.listdir(folder)) == sorted(os.path.basename(p) for p in sink.path)
+
+
+def test_image_files_scan_back_unchanged(spark, tables):
+    imgs = table(tables, "receipt_images")
+    want = {r.image_id: bytes(r.image_data) for r in imgs.itertuples() if r.image_data is not None}
+    got = img_jobs.image_file_scan_job(spark, tables).toPandas().set_index("image_id")
+    assert set(got.index) == set(want)
+    for k, data in want.items():
+        row = got.loc[k]
+        assert bytes(row.content) == data and row.length == len(data), k
+        assert row.ext == ("png" if data[:8] == b"\x89PNG\r\n\x1a\n" else "ppm"), k
