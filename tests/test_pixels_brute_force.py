@@ -434,3 +434,42 @@ def test_image_files_scan_back_unchanged(spark, tables):
         row = got.loc[k]
         assert bytes(row.content) == data and row.length == len(data), k
         assert row.ext == ("png" if data[:8] == b"\x89PNG\r\n\x1a\n" else "ppm"), k
+
+
+def outlined(px, boxes):
+    """The pixels with a green band two pixels wide inside each box's clipped rectangle."""
+    a = np.frombuffer(px, np.uint8).reshape(-1, 3).copy()
+    h, w = boxes[0][0], boxes[0][1]
+    img = a.reshape(h, w, 3)
+    for _, _, (x1, y1, x2, y2) in boxes[1:]:
+        xa, xb, ya, yb = max(0, min(x1, x2)), min(w, max(x1, x2)), max(0, min(y1, y2)), min(h, max(y1, y2))
+        for y in range(ya, yb):
+            for x in range(xa, xb):
+                if min(x - xa, xb - 1 - x, y - ya, yb - 1 - y) < 2:
+                    img[y, x] = (0, 255, 0)
+    return img.tobytes()
+
+
+def test_annotations_outline_kept_boxes_and_place_labels(spark, tables, uploads):
+    got = img_jobs.image_annotate_job(spark, tables).toPandas()
+    per = {}
+    for key, i, box, score in kept_detections(tables, uploads):
+        per.setdefault(key, []).append((i, box, score))
+    n = 0
+    for r in got.itertuples():
+        key = (r.image_id, r.endpoint_name, pd.Timestamp(r.scored_at))
+        items = sorted(next(v for k, v in per.items() if (k[0], k[1], pd.Timestamp(k[2])) == key))
+        h, w, px = uploads[r.image_id]["decoded"]
+        boxes = [(h, w)]
+        labels = []
+        for i, box, score in items:
+            c = corners(box, w, h)
+            if c is not None:
+                boxes.append((i, score, c))
+                labels.append(("%.2f" % score, c[0], c[1] - 10))
+        assert (r.height, r.width, r.mode, r.n_boxes) == (h, w, "BGR", len(items)), key
+        assert bytes(r.data) == outlined(px, boxes), key
+        assert [(lab["text"], lab["x"], lab["y"]) for lab in r.labels] == labels, key
+        n += 1
+    decodable = {k for k, u in uploads.items() if u["decoded"] is not None}
+    assert n == len({k for k in per if k[0] in decodable})
