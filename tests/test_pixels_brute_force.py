@@ -473,3 +473,36 @@ def test_annotations_outline_kept_boxes_and_place_labels(spark, tables, uploads)
         n += 1
     decodable = {k for k, u in uploads.items() if u["decoded"] is not None}
     assert n == len({k for k in per if k[0] in decodable})
+
+
+def test_receipt_extraction_outputs_match_definition(spark, tables, uploads):
+    import io
+    import zipfile
+
+    got = img_jobs.receipt_extraction_job(spark, tables).toPandas().set_index("image_id")
+    assert set(got.index) == set(uploads)
+    for k, u in uploads.items():
+        row = got.loc[k]
+        d = decode(u["data"] if u["kind"] != "path" else u["file"])
+        if u["kind"] is None or d is None:
+            assert row.annotated is None and len(row.crops) == 0 and row.archive is None, k
+            continue
+        h, w, px = d
+        boxes, scores = detector(h, w, px, threshold(u["t"]))
+        drawn = [(h, w)] + [(i, s, c) for i, (b, s) in enumerate(zip(boxes, scores))
+                            if (c := corners(b, w, h)) is not None]
+        ann = row.annotated
+        assert (ann["height"], ann["width"], ann["mode"]) == (h, w, "RGB"), k
+        assert decode(bytes(ann["png"])) == (h, w, outlined(px, drawn)), k
+        a = np.frombuffer(px, np.uint8).reshape(h, w, 3)
+        want = [(i, c) for i, b in enumerate(boxes) if (c := corners(b, w, h)) and c[2] > c[0] and c[3] > c[1]]
+        assert [c["box_index"] for c in row.crops] == [i for i, _ in want], k
+        for crop_row, (i, c) in zip(row.crops, want):
+            assert decode(bytes(crop_row["png"])) == (c[3] - c[1], c[2] - c[0], a[c[1]:c[3], c[0]:c[2]].tobytes()), k
+        if not want:
+            assert row.archive is None and row.archive_path is None, k
+            continue
+        with zipfile.ZipFile(io.BytesIO(bytes(row.archive))) as zf:
+            assert zf.namelist() == [f"receipt_{i + 1}.png" for i, _ in want], k
+        with open(row.archive_path, "rb") as fh:
+            assert fh.read() == bytes(row.archive), k
