@@ -68,11 +68,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers (once per application).
 
-    The package is zipped and added with ``addPyFile``, which copies it to
-    every executor, so UDFs and ``mapInPandas`` functions can import it.
+    The package is zipped in memory, written to the shared folder and added
+    with ``addPyFile``, which copies it to every executor, so UDFs and
+    ``mapInPandas`` functions can import it.
     """
+    import io
+    import posixpath
     import zipfile
 
+    from batchmind import storage
+
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
@@ -80,12 +85,14 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    zpath = os.path.join(tempfile.mkdtemp(prefix="batchmind-py-"), "batchmind.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(zpath)
+    path = posixpath.join(shared_dir(spark), "_python", sc.applicationId, "batchmind.zip")
+    storage.write_bytes(spark, path, buf.getvalue())
+    sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)

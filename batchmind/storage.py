@@ -39,16 +39,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file, such as a run marker."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create (or replace) a small file, such as a run marker or a code archive."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` completed (``_SUCCESS`` is present)."""
     return exists(spark, posixpath.join(folder, "_SUCCESS"))
