@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchmind.session import run_dir
 
@@ -24,3 +25,19 @@ def materialize(df: DataFrame, spark: SparkSession, job: str, name: str = "data"
     path = os.path.join(run_dir(spark, job), name)
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+KEPT, QUARANTINE = "kept", "quarantine"
+
+
+def write_with_quarantine(df: DataFrame, path: str, kept: Column) -> DataFrame:
+    """Write ``df`` once, split by ``kept`` into two partitions of one table.
+
+    Rows where ``kept`` holds go to ``part=kept`` and the others to
+    ``part=quarantine``, in a single pass, so the input is computed once for
+    both. Returns the written table with its ``part`` column; filter on it to
+    read one side (partition pruning skips the other's files).
+    """
+    df.withColumn("part", F.when(kept, F.lit(KEPT)).otherwise(F.lit(QUARANTINE))).write.partitionBy(
+        "part").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -12,7 +12,7 @@ from batchmind.functions.text import has_edge_space, has_non_ascii, is_blank, ut
 from batchmind.operators.dedupe import newest_revisions, pick_per_key
 from batchmind.operators.detections import epoch_micros
 from batchmind.operators.joins import broadcast_if_small
-from batchmind.operators.persist import write_table
+from batchmind.operators.persist import KEPT, write_table, write_with_quarantine
 from batchmind import storage
 from batchmind.session import run_dir
 from batchmind.sources.tables import FEEDBACK, read_table
@@ -22,29 +22,28 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 
 # ---- ingestion -------------------------------------------------------------------
 
-def split_usable(feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows with is_late, quarantined rows with reason), exact repeats once."""
-    rows = feedback.distinct()
+def tag_usable(feedback: DataFrame) -> DataFrame:
+    """Distinct rows with ``reason`` (NULL when usable) and ``is_late``."""
     reason = (F.when(F.col("feedback_text").isNull() | is_blank(F.col("feedback_text")), F.lit("empty_text"))
               .when(F.col("received_at").isNull(), F.lit("no_received_at")))
-    tagged = rows.withColumn("reason", reason)
     late = F.coalesce(epoch_micros(F.col("received_at")) - epoch_micros(F.col("submitted_at")) > DAY_MICROS, F.lit(False))
-    clean = tagged.filter(F.col("reason").isNull()).select(*FEEDBACK.names, late.alias("is_late"))
-    quarantine = tagged.filter(F.col("reason").isNotNull())
-    return clean, quarantine
+    return feedback.distinct().select(*FEEDBACK.names, late.alias("is_late"), reason.alias("reason"))
 
 
-def ingest_feedback(spark: SparkSession, feedback: DataFrame, target: str, quarantine: str) -> DataFrame:
-    clean, bad = split_usable(feedback)
-    write_table(clean, target)
-    write_table(bad, quarantine)
-    return spark.read.parquet(target)
+def ingest_feedback(spark: SparkSession, feedback: DataFrame, target: str) -> DataFrame:
+    """Write usable and quarantined rows in one pass and return the clean rows.
+
+    The table at ``target`` has a ``part=kept`` partition (the clean feedback)
+    and a ``part=quarantine`` partition (unusable rows with their reason).
+    """
+    tagged = tag_usable(feedback)
+    table = write_with_quarantine(tagged, target, F.col("reason").isNull())
+    return table.filter(F.col("part") == KEPT).select(*FEEDBACK.names, "is_late")
 
 
 def feedback_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "feedback_ingest")
-    return ingest_feedback(spark, read_table(spark, tables_dir, "feedback"),
-                           os.path.join(base, "clean"), os.path.join(base, "quarantine"))
+    return ingest_feedback(spark, read_table(spark, tables_dir, "feedback"), os.path.join(base, "feedback"))
 
 
 # ---- current state: merge of deliveries into the newest revision ------------------
