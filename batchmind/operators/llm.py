@@ -53,9 +53,17 @@ def reply_column(spec, endpoint: str, max_tokens: int | None = 500, calls=None):
 
 
 def llm_query(df: DataFrame, spec, endpoint: str, prompt_col: str = "prompt",
-              out: str = "reply", max_tokens: int | None = 500, calls=None) -> DataFrame:
-    """Add the model's reply to each row's prompt as column ``out``."""
+              out: str = "reply", max_tokens: int | None = 500, calls=None,
+              partitions: int | None = None) -> DataFrame:
+    """Add the model's reply to each row's prompt as column ``out``.
+
+    ``partitions`` spreads the rows round-robin over that many tasks first,
+    which sets how many tasks call the model at once when the input arrives
+    in a few large files.
+    """
     fn = reply_column(spec, endpoint, max_tokens, calls)
+    if partitions is not None:
+        df = df.repartition(partitions)
     return df.withColumn(out, fn(F.col(prompt_col)))
 
 

@@ -69,3 +69,18 @@ def test_results_do_not_depend_on_partitions_or_batch_size(spark, sf0001):
                 spark.conf.set(k, v)
     assert before == after
     assert all(len(rows) > 0 for rows in before)
+
+
+def test_model_calls_can_be_spread_over_more_tasks(spark, sf0001):
+    from comparing import rows_of
+
+    from batchmind.plans.images import detection_requests
+
+    fb = feedback_text.with_prompt(read_table(spark, sf0001, "feedback").select("feedback_id", "revision", "feedback_text"))
+    one = llm_query(fb, HashingTextSpec(), "chat-general-v3")
+    spread = llm_query(fb, HashingTextSpec(), "chat-general-v3", partitions=5)
+    assert spread.rdd.getNumPartitions() == 5 and rows_of(one) == rows_of(spread)
+    req = detection_requests(read_table(spark, sf0001, "receipt_images"))
+    a = ex.detect(req, HashingDetectorSpec())
+    b = ex.detect(req, HashingDetectorSpec(), partitions=3)
+    assert b.rdd.getNumPartitions() == 3 and rows_of(a) == rows_of(b)
