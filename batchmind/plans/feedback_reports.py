@@ -13,6 +13,7 @@ from batchmind.operators.dedupe import newest_revisions, pick_per_key
 from batchmind.operators.detections import epoch_micros
 from batchmind.operators.joins import broadcast_if_small
 from batchmind.operators.persist import KEPT, write_table, write_with_quarantine
+from batchmind.plans import load_sql
 from batchmind import storage
 from batchmind.session import run_dir
 from batchmind.sources.tables import FEEDBACK, read_table
@@ -141,6 +142,16 @@ def labelled_current_feedback(feedback: DataFrame, calls: DataFrame, columns: li
     return j.withColumn("label", label).drop("l", "called")
 
 
+# DuckDB statements of what the two labelled reports return, over the labelled-feedback SQL beside the jobs.
+SENTIMENT_DAILY_SQL = ("SELECT shop_code, submitted_at::DATE AS day, label, count(*) AS n_feedback FROM ("
+                       + load_sql("labelled_feedback") + ") GROUP BY ALL")
+CUSTOMER_PROFILE_SQL = (
+    "SELECT customer_id, count(*) AS n_feedback, count(*) FILTER (WHERE label = 'positive') AS n_positive, "
+    "count(*) FILTER (WHERE label = 'negative') AS n_negative, count(*) FILTER (WHERE label = 'neutral') AS n_neutral, "
+    "avg(rating) AS avg_rating, max(submitted_at) AS last_submitted_at FROM ("
+    + load_sql("labelled_feedback") + ") GROUP BY ALL")
+
+
 def sentiment_daily_by_shop(feedback: DataFrame, calls: DataFrame) -> DataFrame:
     lab = labelled_current_feedback(feedback, calls, ["shop_code", "submitted_at"])
     return lab.groupBy("shop_code", utc_date(F.col("submitted_at")).alias("day"), "label").agg(

@@ -156,6 +156,10 @@ def feedback_analysis_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return analyse_feedback_sql(spark, read_table(spark, tables_dir, "feedback"), target)
 
 
+# DuckDB statement of the rows the published view holds.
+PUBLISHED_VIEW_SQL = "SELECT customer_id, feedback_text FROM feedback"
+
+
 def inline_table_view_job(spark: SparkSession, tables_dir: str, view: str = "feedback_view") -> DataFrame:
     """Publish (customer_id, feedback_text) as a replaceable named view and read it back."""
     read_table(spark, tables_dir, "feedback").createOrReplaceTempView("feedback_rows")

@@ -31,6 +31,10 @@ from batchmind.streaming.common import (
 # ---- feedback ingestion: each distinct delivery exactly once ----------------------
 
 
+# DuckDB statement of what the ingested table holds once every file is consumed.
+DISTINCT_FEEDBACK_SQL = "SELECT DISTINCT * FROM feedback"
+
+
 def ingest_feedback(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Append each distinct (feedback_id, revision) row to a Parquet table once.
 

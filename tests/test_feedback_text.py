@@ -66,7 +66,7 @@ def test_sentiment_labels_match_sql(spark, sf001):
 
 def test_inline_view_is_replaced_and_keeps_rows(spark, sf0001):
     out = ft.inline_table_view_job(spark, sf0001, view="fb_view_test")
-    assert_same_rows(out, "SELECT customer_id, feedback_text FROM feedback", sf0001)
+    assert_same_rows(out, ft.PUBLISHED_VIEW_SQL, sf0001)
 
 
 def test_reply_parsing_edge_cases(spark):

@@ -46,14 +46,7 @@ def test_reasoning_matches_sql(spark, sf001):
 
 
 def test_labelled_reports_match_sql(spark, sf001):
-    lab = "(" + load_sql("labelled_feedback") + ")"
     fb = feedback_reports.read_table(spark, sf001, "feedback")
     calls = feedback_reports.read_table(spark, sf001, "llm_calls")
-    assert_same_rows(feedback_reports.sentiment_daily_by_shop(fb, calls),
-                     f"SELECT shop_code, submitted_at::DATE AS day, label, count(*) AS n_feedback FROM {lab} GROUP BY ALL",
-                     sf001)
-    assert_same_rows(feedback_reports.customer_sentiment_profile(fb, calls),
-                     f"""SELECT customer_id, count(*) AS n_feedback, count(*) FILTER (WHERE label = 'positive') AS n_positive,
-                     count(*) FILTER (WHERE label = 'negative') AS n_negative,
-                     count(*) FILTER (WHERE label = 'neutral') AS n_neutral, avg(rating) AS avg_rating,
-                     max(submitted_at) AS last_submitted_at FROM {lab} GROUP BY ALL""", sf001)
+    assert_same_rows(feedback_reports.sentiment_daily_by_shop(fb, calls), feedback_reports.SENTIMENT_DAILY_SQL, sf001)
+    assert_same_rows(feedback_reports.customer_sentiment_profile(fb, calls), feedback_reports.CUSTOMER_PROFILE_SQL, sf001)
