@@ -36,17 +36,24 @@ def strip_ascii_space(text: Column) -> Column:
     return F.regexp_replace(text, "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$", "")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(ts: Column) -> Column:
-    """Calendar date of a UTC wall-clock timestamp (TIMESTAMP_NTZ)."""
-    return F.to_date(ts)
+    """UTC calendar date of a timestamp, whatever the session time zone.
+
+    Stored times are UTC; ``to_date`` would render them in the session zone,
+    so the date is taken from the epoch day instead.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_monday(ts: Column) -> Column:
     """Monday of the ISO week holding the timestamp's UTC date."""
-    d = F.to_date(ts)
+    d = utc_date(ts)
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def utc_month(ts: Column) -> Column:
     """First day of the month of the timestamp's UTC date."""
-    return F.trunc(F.to_date(ts), "month")
+    return F.trunc(utc_date(ts), "month")

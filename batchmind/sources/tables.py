@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Event times are stored as wall-clock times without a zone. They are read as
-# TIMESTAMP in the session time zone, which keeps the wall clock: a date or an
-# hour derived in the same session is the stored one.
+# Event times are stored as UTC times without a zone marker. Read as TIMESTAMP,
+# Spark takes each stored value as the UTC instant; dates are then taken from
+# the epoch day (functions.text.utc_date), so no result depends on the session
+# time zone.
 TS = T.TimestampType()
 
 FEEDBACK = T.StructType([
