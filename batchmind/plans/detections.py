@@ -117,6 +117,35 @@ def endpoint_error_rate_daily_job(spark: SparkSession, tables_dir: str) -> DataF
     return endpoint_error_rate_daily(log)
 
 
+def endpoint_retry_chains(log: DataFrame) -> DataFrame:
+    """Per image: the requests it took to get the first usable endpoint response.
+
+    Requests are ordered by (sent_at, request_id); a response is usable when
+    its status is 200 and its first prediction unpacks. The first usable
+    request is found by one aggregate and the requests up to it are counted by
+    a second, after a join on image_id, so no image's requests are gathered
+    into one list and a much-retried image is combined before each shuffle.
+    """
+    u = unpacked_log(log).select("image_id", "request_id", "sent_at", "elapsed_ms",
+                                 F.col("u.ok").alias("usable"))
+    order = F.struct("sent_at", "request_id")
+    first = u.filter("usable").groupBy("image_id").agg(F.min(order).alias("first"))
+    j = u.join(first, "image_id", "left")
+    upto = F.col("first").isNull() | (order <= F.col("first"))
+    return j.groupBy("image_id").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(upto).alias("n_until_usable"),
+        F.max(F.col("first.request_id")).alias("first_usable_request_id"),
+        F.sum(F.when(upto, F.col("elapsed_ms"))).cast("long").alias("elapsed_ms_until_usable"),
+        F.max(F.col("usable")).alias("usable"),
+    )
+
+
+def endpoint_retry_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (log,) = _tables(spark, tables_dir, "endpoint_log")
+    return endpoint_retry_chains(log)
+
+
 def endpoint_latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     (log,) = _tables(spark, tables_dir, "endpoint_log")
     return log.groupBy("endpoint_name", utc_monday(F.col("sent_at")).alias("week")).agg(

@@ -167,3 +167,27 @@ def test_calls_in_waves_keep_order_and_bound_what_is_in_flight():
     assert [v for v, _ in out] == [x * x for x in range(30)] and peak[0] == 3
     out = call_in_waves(list(range(10)), lambda x: (x, True), concurrency=2, give_up_after=3)
     assert out[:4] == [(0, True), (1, True), (2, True), (3, True)] and out[4:] == [NOT_SENT] * 6
+
+
+def test_retry_chains_stop_at_the_first_usable_response(spark):
+    import datetime as dt
+
+    from batchmind.plans.detections import endpoint_retry_chains
+    from batchmind.sources.tables import ENDPOINT_LOG
+
+    ok = '{"predictions": [{"boxes": [[1, 2, 3, 4]], "confidence": [0.9]}]}'
+    t = [dt.datetime(2025, 6, 1, 10, m) for m in range(6)]
+    # Made-up request log: image 1 succeeds on its third try, image 2 never does,
+    # image 3 sends two requests at the same moment and the lower request id counts first.
+    rows = [
+        (11, 1, "e", 0.2, 504, None, t[0], 100), (12, 1, "e", 0.2, 400, '{"error_code": "x"}', t[1], 10),
+        (13, 1, "e", 0.2, 200, ok, t[2], 30), (14, 1, "e", 0.2, 200, ok, t[3], 40),
+        (21, 2, "e", 0.2, 200, '{"predictions": []}', t[0], 5), (22, 2, "e", 0.2, 500, None, t[1], 6),
+        (32, 3, "e", 0.2, 200, ok, t[4], 7), (31, 3, "e", 0.2, 200, ok, t[4], 8),
+    ]
+    out = {r.image_id: r for r in endpoint_retry_chains(spark.createDataFrame(rows, ENDPOINT_LOG)).collect()}
+    assert (out[1].n_requests, out[1].n_until_usable, out[1].first_usable_request_id,
+            out[1].elapsed_ms_until_usable, out[1].usable) == (4, 3, 13, 140, True)
+    assert (out[2].n_requests, out[2].n_until_usable, out[2].first_usable_request_id,
+            out[2].elapsed_ms_until_usable, out[2].usable) == (2, 2, None, 11, False)
+    assert (out[3].n_until_usable, out[3].first_usable_request_id, out[3].elapsed_ms_until_usable) == (1, 31, 8)

@@ -27,6 +27,7 @@ CASES = [
     (detections.detections_latest_per_image_job, "latest_scoring_per_image"),
     (detections.box_label_job, "detection_score_labels"),
     (detections.receipts_per_shop_daily_job, "receipts_per_shop_day"),
+    (detections.endpoint_retry_chains_job, "endpoint_retry_chains"),
 ]
 
 
