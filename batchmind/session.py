@@ -54,14 +54,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext`` has a checkpoint folder before ``checkpoint()``."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 
