@@ -7,8 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmind.functions.replies import KNOWN_LABELS, json_field, json_fields, normalize_sentiment
-from batchmind.functions.text import has_edge_space, has_non_ascii, is_blank, utc_date, utc_month
+from batchmind.functions.replies import (
+    KNOWN_LABELS,
+    SENTIMENT_SPELLINGS,
+    json_field,
+    json_fields,
+    normalize_sentiment,
+)
+from batchmind.functions.text import has_edge_space, has_non_ascii, is_blank, strip_space, utc_date, utc_month
 from batchmind.operators.dedupe import newest_revisions, pick_per_key
 from batchmind.operators.detections import epoch_micros
 from batchmind.operators.joins import broadcast_if_small
@@ -216,6 +222,41 @@ def sentiment_rating_agreement_job(spark: SparkSession, tables_dir: str) -> Data
                                       read_table(spark, tables_dir, "llm_calls"))
 
 
+# Label spellings by language: the English ones are the canonical labels, the rest Japanese.
+ENGLISH_SPELLINGS = tuple(SENTIMENT_SPELLINGS)
+JAPANESE_SPELLINGS = tuple(s for spellings in SENTIMENT_SPELLINGS.values() for s in spellings
+                           if s not in ENGLISH_SPELLINGS)
+
+
+def reply_language_mismatch(feedback: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per endpoint and UTC day: label spellings by language, against the feedback's language.
+
+    A call is labelled when its reply's sentiment, trimmed and lower-cased, is
+    one of the six known spellings. It mismatches when the spelling's language
+    differs from the lang of its feedback item's newest revision ('ja' or 'en');
+    calls whose item has no lang, or no row, are never mismatches.
+    """
+    key = F.lower(strip_space(json_field(F.col("reply"), "sentiment")))
+    spelled = (F.when(key.isin(*JAPANESE_SPELLINGS), F.lit("ja"))
+               .when(key.isin(*ENGLISH_SPELLINGS), F.lit("en")))
+    c = calls.select("feedback_id", "endpoint_name", utc_date(F.col("requested_at")).alias("day"),
+                     spelled.alias("spelled"))
+    langs = newest_revisions(feedback, ["lang"]).select("feedback_id", "lang")
+    j = c.join(langs, "feedback_id", "left")
+    return j.groupBy("endpoint_name", "day").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count("spelled").alias("n_labelled"),
+        F.count_if(F.col("spelled") == "ja").alias("n_japanese"),
+        F.count_if(F.col("spelled") == "en").alias("n_english"),
+        F.count_if(F.col("lang").isin("ja", "en") & (F.col("spelled") != F.col("lang"))).alias("n_mismatch"),
+    )
+
+
+def reply_language_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reply_language_mismatch(read_table(spark, tables_dir, "feedback"),
+                                   read_table(spark, tables_dir, "llm_calls"))
+
+
 def reply_parse_quality(calls: DataFrame) -> DataFrame:
     s, m = json_fields(F.col("reply"), "sentiment", "summary")
     rows = calls.select("endpoint_name", "status", "reply", s.alias("s"), m.alias("m"))

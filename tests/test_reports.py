@@ -14,6 +14,7 @@ CASES = [
     (feedback_reports.llm_token_usage_daily_job, "token_usage_daily"),
     (feedback_reports.reply_parse_quality_job, "reply_parse_rates"),
     (feedback_reports.sentiment_rating_agreement_job, "rating_label_agreement"),
+    (feedback_reports.reply_language_mismatch_job, "reply_language_mismatch"),
     (chats.chat_turns_ingest_job, "clean_chat_turns"),
     (chats.chat_transcript_assemble_job, "chat_transcripts"),
     (chats.llm_chat_job, "chat_completions"),
