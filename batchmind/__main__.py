@@ -6,8 +6,8 @@
 
 The job is named by its dotted path inside the package; it is called with the
 session and the tables folder, and its result is written to the output path
-(which must not exist yet). The session is the one ``spark-submit`` provides,
-or a local one when run with plain Python.
+(which must not exist yet). The session takes its master and settings from
+``spark-submit``, or runs locally when started with plain Python.
 """
 
 from __future__ import annotations
@@ -39,10 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the result as Parquet")
     args = parser.parse_args(argv)
     fn = resolve(args.job)
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        from batchmind.session import local_session
-        spark = local_session()
+    spark = SparkSession.builder.appName(f"batchmind {args.job}").getOrCreate()
     fn(spark, args.tables_dir).write.parquet(args.output)
 
 
