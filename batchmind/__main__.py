@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -39,7 +40,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the result as Parquet")
     args = parser.parse_args(argv)
     fn = resolve(args.job)
-    spark = SparkSession.builder.appName(f"batchmind {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"batchmind {args.job}")
+    if SparkConf().get("spark.ui.enabled", None) is None:
+        # A batch run needs no web UI unless the submitted settings ask for one.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     fn(spark, args.tables_dir).write.parquet(args.output)
 
 
