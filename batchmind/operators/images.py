@@ -59,6 +59,32 @@ def decode_column(data: Column) -> Column:
     return decode(data)
 
 
+INSPECTED = T.StructType([
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
+
+def inspect_column(data: Column) -> Column:
+    """struct(height, width, error) of PNG or PPM bytes: whether and at what size they decode.
+
+    Makes every check decoding makes but returns no pixels, so profiling an
+    image table never moves decoded images out of the Python workers.
+    """
+    ship_package()
+
+    @pandas_udf(INSPECTED)
+    def inspect(b: pd.Series) -> pd.DataFrame:
+        rows = []
+        for value in b:
+            size = raster.inspect(value) if value is not None else None
+            rows.append((None, None, "decode_failed") if size is None else (size[0], size[1], None))
+        return pd.DataFrame(rows, columns=["height", "width", "error"])
+
+    return inspect(data)
+
+
 def resolved(images: DataFrame) -> DataFrame:
     """Uploads with their resolved source: struct ``src`` of kind, data, path and error."""
     return images.withColumn("src", resolve_source(F.col("image_data"), F.col("image_b64"), F.col("image_path")))

@@ -215,8 +215,9 @@ def image_content_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def image_dimension_profile(images: DataFrame) -> DataFrame:
+    """Per shop and format: uploads, decode failures and decoded sizes (no pixels leave the workers)."""
     r = im.resolved(images)
-    dec = im.decode_column(F.col("src.data"))
+    dec = im.inspect_column(F.col("src.data"))
     rows = r.select("shop_code", image_format(F.col("src.data")).alias("format"),
                     F.when(F.col("src.data").isNotNull(), dec).alias("d"))
     ok = F.col("d.error").isNull() & F.col("d").isNotNull()

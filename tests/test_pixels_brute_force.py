@@ -506,3 +506,12 @@ def test_receipt_extraction_outputs_match_definition(spark, tables, uploads):
             assert zf.namelist() == [f"receipt_{i + 1}.png" for i, _ in want], k
         with open(row.archive_path, "rb") as fh:
             assert fh.read() == bytes(row.archive), k
+
+
+def test_inspection_agrees_with_decoding(uploads):
+    from batchmind.codecs import raster
+
+    for k, u in uploads.items():
+        for data in (u["data"], u["file"]):
+            d = raster.try_decode(data)
+            assert raster.inspect(data) == (None if d is None else (d[0], d[1])), k
