@@ -127,6 +127,52 @@ def encode_images(decoded: DataFrame, fmt: str = "png") -> DataFrame:
     return out.withColumn("b64", base64_one_line(F.col("bytes")))
 
 
+def swapped_images(images: DataFrame) -> DataFrame:
+    """``channel_swap(decode_images(images))`` in one Python step per batch.
+
+    Decoding and swapping happen in the same task, so the BGR pixels are never
+    sent back to the JVM and out again; only the swapped image crosses.
+    """
+    ship_package()
+
+    @pandas_udf(DECODED)
+    def decode_swap(b: pd.Series) -> pd.DataFrame:
+        rows = []
+        for value in b:
+            d = raster.try_decode(value) if value is not None else None
+            if d is None:
+                rows.append((None, None, None, None, "decode_failed"))
+            else:
+                px = raster.swap_channels(d[2])
+                rows.append((d[0], d[1], px, raster.checksum(px), None))
+        return pd.DataFrame(rows, columns=DECODED.names)
+
+    r = resolved(images).filter(F.col("src.data").isNotNull())
+    d = r.select("image_id", decode_swap(F.col("src.data")).alias("d")).filter(F.col("d.error").isNull())
+    return d.select("image_id", "d.height", "d.width", F.lit("RGB").alias("mode"), "d.data", "d.checksum")
+
+
+def encoded_images(images: DataFrame, fmt: str = "png") -> DataFrame:
+    """``encode_images(decode_images(images), fmt)`` in one Python step per batch.
+
+    Each upload is decoded and re-encoded in the same task, so decoded pixels
+    never leave the Python worker.
+    """
+    ship_package()
+
+    @pandas_udf(T.BinaryType())
+    def decode_encode(b: pd.Series) -> pd.Series:
+        out = []
+        for value in b:
+            d = raster.try_decode(value) if value is not None else None
+            out.append(None if d is None else raster.encode(fmt, d[0], d[1], d[2]))
+        return pd.Series(out, dtype=object)
+
+    r = resolved(images).filter(F.col("src.data").isNotNull())
+    out = r.select("image_id", F.lit(fmt).alias("format"), decode_encode(F.col("src.data")).alias("bytes"))
+    return out.filter(F.col("bytes").isNotNull()).withColumn("b64", base64_one_line(F.col("bytes")))
+
+
 def crop(px: np.ndarray, x1: int, y1: int, x2: int, y2: int) -> bytes:
     """Half-open block of columns x1..x2-1 and rows y1..y2-1."""
     return np.ascontiguousarray(px[y1:y2, x1:x2]).tobytes()

@@ -58,11 +58,11 @@ def image_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def image_channel_swap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return im.channel_swap(im.decode_images(_images(spark, tables_dir)))
+    return im.swapped_images(_images(spark, tables_dir))
 
 
 def image_encode_job(spark: SparkSession, tables_dir: str, fmt: str = "png") -> DataFrame:
-    return im.encode_images(im.decode_images(_images(spark, tables_dir)), fmt)
+    return im.encoded_images(_images(spark, tables_dir), fmt)
 
 
 def boxes_per_image(detections: DataFrame, images: DataFrame, with_labels: bool = False) -> DataFrame:

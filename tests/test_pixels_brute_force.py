@@ -515,3 +515,14 @@ def test_inspection_agrees_with_decoding(uploads):
         for data in (u["data"], u["file"]):
             d = raster.try_decode(data)
             assert raster.inspect(data) == (None if d is None else (d[0], d[1])), k
+
+
+def test_fused_swap_and_encode_equal_their_composed_forms(spark, tables):
+    from comparing import rows_of
+
+    from batchmind.operators import images as im
+
+    images = img_jobs.read_table(spark, tables, "receipt_images")
+    decoded = im.decode_images(images)
+    assert rows_of(im.swapped_images(images)) == rows_of(im.channel_swap(decoded))
+    assert rows_of(im.encoded_images(images)) == rows_of(im.encode_images(decoded))
