@@ -191,3 +191,29 @@ def test_retry_chains_stop_at_the_first_usable_response(spark):
     assert (out[2].n_requests, out[2].n_until_usable, out[2].first_usable_request_id,
             out[2].elapsed_ms_until_usable, out[2].usable) == (2, 2, None, 11, False)
     assert (out[3].n_until_usable, out[3].first_usable_request_id, out[3].elapsed_ms_until_usable) == (1, 31, 8)
+
+
+def test_chat_client_keeps_order_with_requests_in_flight():
+    import threading
+    import time
+
+    from batchmind.backends.text import HttpChatModel
+
+    class Offline(HttpChatModel):
+        """The HTTP client with its network step replaced by a made-up, slow echo."""
+
+        lock, now, peak = threading.Lock(), [0], [0]
+
+        def _post(self, body):
+            with self.lock:
+                self.now[0] += 1
+                self.peak[0] = max(self.peak[0], self.now[0])
+            time.sleep(0.01)
+            with self.lock:
+                self.now[0] -= 1
+            return {"choices": [{"message": {"content": body["messages"][0]["content"].upper()}}]}
+
+    client = Offline("http://unused", "UNUSED_KEY", timeout_s=1.0, retries=0, concurrency=3)
+    reqs = [{"model": "m", "max_tokens": 5, "messages": [{"role": "user", "content": f"q{i}"}]} for i in range(12)]
+    assert client.chat(reqs) == [f"Q{i}" for i in range(12)]
+    assert Offline.peak[0] == 3
