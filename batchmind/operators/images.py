@@ -85,6 +85,17 @@ def inspect_column(data: Column) -> Column:
     return inspect(data)
 
 
+def path_bytes_column(path: Column) -> Column:
+    """Bytes of the file each path names, read on the executors; NULL for a NULL path or a missing file."""
+    ship_package()
+
+    @pandas_udf(T.BinaryType())
+    def read(paths: pd.Series) -> pd.Series:
+        return pd.Series([read_path(p) if isinstance(p, str) else None for p in paths], dtype=object)
+
+    return read(path)
+
+
 def resolved(images: DataFrame) -> DataFrame:
     """Uploads with their resolved source: struct ``src`` of kind, data, path and error."""
     return images.withColumn("src", resolve_source(F.col("image_data"), F.col("image_b64"), F.col("image_path")))

@@ -124,10 +124,13 @@ def detect_objects_live(spark: SparkSession, images: DataFrame, endpoints: DataF
     """(image_id, endpoint_name, threshold, boxes, confidence, error) per image with bytes.
 
     The threshold is the image's own, else the endpoint's configured default,
-    else 0.2. Images without usable bytes are not sent.
+    else 0.2. Images named by a path are read on the executors; images without
+    usable bytes (no source, bad base64, a missing file) are not sent.
     """
-    r = im.resolved(images).filter(F.col("src.data").isNotNull())
-    rows = r.select("image_id", F.col("src.data").alias("data"), "conf_threshold").withColumn(
+    r = im.resolved(images)
+    from_path = F.when(F.col("src.source_kind") == "path", im.path_bytes_column(F.col("src.path")))
+    data = F.coalesce(F.col("src.data"), from_path)
+    rows = r.select("image_id", data.alias("data"), "conf_threshold").filter(F.col("data").isNotNull()).withColumn(
         "endpoint_name", F.lit(endpoint)).join(
         endpoints.select("endpoint_name", "default_threshold"), "endpoint_name", "left")
     own = F.when(~F.isnan(F.col("conf_threshold")), F.col("conf_threshold"))

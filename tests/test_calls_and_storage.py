@@ -217,3 +217,26 @@ def test_chat_client_keeps_order_with_requests_in_flight():
     reqs = [{"model": "m", "max_tokens": 5, "messages": [{"role": "user", "content": f"q{i}"}]} for i in range(12)]
     assert client.chat(reqs) == [f"Q{i}" for i in range(12)]
     assert Offline.peak[0] == 3
+
+
+def test_live_detection_sends_path_named_images_too(spark, tmp_path):
+    import datetime as dt
+
+    from batchmind.sources.tables import MODEL_ENDPOINTS, RECEIPT_IMAGES
+
+    spark.conf.unset(live.SERVING_URL_CONF)
+    (tmp_path / "a.png").write_bytes(b"\x89PNG\r\n\x1a\n made-up bytes")
+    t = dt.datetime(2025, 1, 1)
+    # Made-up uploads: inline bytes, a path to an existing file, a missing file, no source.
+    images = spark.createDataFrame([
+        (1, "S", None, b"P6\n1 1\n255\nabc", None, None, t),
+        (2, "S", str(tmp_path / "a.png"), None, None, 0.5, t),
+        (3, "S", str(tmp_path / "gone.png"), None, None, None, t),
+        (4, "S", None, None, None, None, t),
+    ], RECEIPT_IMAGES)
+    endpoints = spark.createDataFrame([("receipt-detector-a", "detection", "m", None, None, None, 0.3, True)],
+                                      MODEL_ENDPOINTS)
+    out = {r.image_id: r for r in live.detect_objects_live(spark, images, endpoints).collect()}
+    assert sorted(out) == [1, 2]
+    assert (out[1].threshold, out[2].threshold) == (0.3, 0.5)
+    assert all(r.error == live.NOT_CONFIGURED for r in out.values())
