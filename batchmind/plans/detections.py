@@ -18,49 +18,59 @@ def _tables(spark, tables_dir, *names):
 
 
 def confidence_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct scoring's detections above its image's threshold, as aligned lists."""
     d, i = _tables(spark, tables_dir, "detections", "receipt_images")
     return det.confidence_filter(d, i)
 
 
 def detections_explode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per box position of each distinct scoring; scorings without boxes keep one empty row."""
     (d,) = _tables(spark, tables_dir, "detections")
     return det.detections_explode(d)
 
 
 def detections_collect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept detections gathered back into ordered, aligned lists per scoring."""
     return det.collect_detections(det.kept_detections(confidence_filter_job(spark, tables_dir)))
 
 
 def detection_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept detections per scoring and a summary sentence when there are any."""
     return det.detection_count(confidence_filter_job(spark, tables_dir))
 
 
 def box_corners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer, clipped corners of every box, with image sizes read from the upload headers."""
     d, i = _tables(spark, tables_dir, "detections", "receipt_images")
     return det.corners_of_exploded(det.detections_explode(d), det.image_sizes(i))
 
 
 def box_label_job(spark: SparkSession, tables_dir: str, class_name: str | None = None) -> DataFrame:
+    """Two-decimal score text and display label of every box."""
     (d,) = _tables(spark, tables_dir, "detections")
     return det.labels_of_exploded(det.detections_explode(d), class_name)
 
 
 def detection_threshold_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes and scorings that would be kept at each threshold k/20, per endpoint."""
     (d,) = _tables(spark, tables_dir, "detections")
     return det.threshold_sweep(d)
 
 
 def detections_latest_per_image_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest distinct scoring of each image, with the number of scorings."""
     (d,) = _tables(spark, tables_dir, "detections")
     return det.latest_per_image(d)
 
 
 def box_geometry_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed detector output per endpoint: NULL or misaligned lists, NaN, empty and unsized boxes."""
     d, i = _tables(spark, tables_dir, "detections", "receipt_images")
     return det.geometry_quality(d, det.image_sizes(i))
 
 
 def receipts_per_shop_daily(images: DataFrame, detections: DataFrame) -> DataFrame:
+    """Images, scored images and kept receipts per shop and UTC upload day."""
     latest = det.latest_per_image(detections).join(det.image_thresholds(images), "image_id", "left")
     kept = det.kept_pairs(F.col("boxes"), F.col("confidence"),
                           F.coalesce(F.col("threshold"), F.lit(det.DEFAULT_THRESHOLD)))
@@ -76,21 +86,25 @@ def receipts_per_shop_daily(images: DataFrame, detections: DataFrame) -> DataFra
 
 
 def receipts_per_shop_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images and detected receipts per shop and upload day, from each image's latest scoring."""
     i, d = _tables(spark, tables_dir, "receipt_images", "detections")
     return receipts_per_shop_daily(i, d)
 
 
 def unpacked_log(log: DataFrame) -> DataFrame:
+    """The endpoint log with its response unpacked into ``u`` (ok, boxes, confidence)."""
     u = unpack_response(F.col("response_json"), F.col("status_code"))
     return log.withColumn("u", u)
 
 
 def response_unpack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes and scores of each logged endpoint response; anything unusable gives empty lists."""
     (log,) = _tables(spark, tables_dir, "endpoint_log")
     return unpacked_log(log).select("request_id", "image_id", "u.ok", "u.boxes", "u.confidence")
 
 
 def request_encode(images: DataFrame) -> DataFrame:
+    """One scoring request per image with inline bytes: one-line base64 in a records envelope."""
     rows = images.filter(F.col("image_data").isNotNull())
     t = F.coalesce(F.col("conf_threshold"), F.lit(REMOTE_DEFAULT_THRESHOLD))
     return rows.select("image_id", base64_one_line(F.col("image_data")).alias("b64"), t.alias("threshold"),
@@ -98,11 +112,13 @@ def request_encode(images: DataFrame) -> DataFrame:
 
 
 def request_encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests for every upload that carries inline bytes."""
     (i,) = _tables(spark, tables_dir, "receipt_images")
     return request_encode(i)
 
 
 def endpoint_error_rate_daily(log: DataFrame) -> DataFrame:
+    """HTTP errors, unusable responses and empty answers per endpoint and UTC day."""
     u = unpacked_log(log)
     return u.groupBy("endpoint_name", utc_date(F.col("sent_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"),
@@ -113,6 +129,7 @@ def endpoint_error_rate_daily(log: DataFrame) -> DataFrame:
 
 
 def endpoint_error_rate_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoint failure rates per endpoint and day, unusable responses counted as failures."""
     (log,) = _tables(spark, tables_dir, "endpoint_log")
     return endpoint_error_rate_daily(log)
 
@@ -142,11 +159,13 @@ def endpoint_retry_chains(log: DataFrame) -> DataFrame:
 
 
 def endpoint_retry_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per image, the endpoint requests it took to get a first usable response."""
     (log,) = _tables(spark, tables_dir, "endpoint_log")
     return endpoint_retry_chains(log)
 
 
 def endpoint_latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th-percentile endpoint latency per endpoint and ISO week."""
     (log,) = _tables(spark, tables_dir, "endpoint_log")
     return log.groupBy("endpoint_name", utc_monday(F.col("sent_at")).alias("week")).agg(
         F.count(F.lit(1)).alias("n_requests"),
@@ -172,5 +191,6 @@ def endpoint_vs_local_agreement(log: DataFrame, detections: DataFrame) -> DataFr
 
 
 def endpoint_vs_local_agreement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection counts of each image's latest endpoint request against its latest local scoring."""
     log, d = _tables(spark, tables_dir, "endpoint_log", "detections")
     return endpoint_vs_local_agreement(log, d)

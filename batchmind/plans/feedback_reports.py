@@ -49,6 +49,7 @@ def ingest_feedback(spark: SparkSession, feedback: DataFrame, target: str) -> Da
 
 
 def feedback_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean feedback without repeat deliveries, with a quarantine of unusable rows written beside it."""
     base = run_dir(spark, "feedback_ingest")
     return ingest_feedback(spark, read_table(spark, tables_dir, "feedback"), os.path.join(base, "feedback"))
 
@@ -78,10 +79,12 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of a table kept by ``upsert_latest``."""
     return spark.read.parquet(storage.current_version(spark, target))
 
 
 def feedback_latest_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All deliveries merged into a fresh current-state table, newest revision per item."""
     target = os.path.join(run_dir(spark, "feedback_current"), "table")
     return upsert_latest(spark, read_table(spark, tables_dir, "feedback"), target)
 
@@ -89,6 +92,7 @@ def feedback_latest_upsert_job(spark: SparkSession, tables_dir: str) -> DataFram
 # ---- profiles --------------------------------------------------------------------
 
 def feedback_text_stats(feedback: DataFrame) -> DataFrame:
+    """Empties, lengths, non-ASCII and edge white space of feedback text per language."""
     t = F.col("feedback_text")
     n = F.length(t)
     return feedback.groupBy("lang").agg(
@@ -104,6 +108,7 @@ def feedback_text_stats(feedback: DataFrame) -> DataFrame:
 
 
 def feedback_text_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A text profile of all feedback rows per language."""
     return feedback_text_stats(read_table(spark, tables_dir, "feedback"))
 
 
@@ -116,6 +121,7 @@ def distinct_customers_approx(feedback: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def distinct_customers_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per shop and month, with exact row counts."""
     return distinct_customers_approx(read_table(spark, tables_dir, "feedback"))
 
 
@@ -131,6 +137,7 @@ def final_replies(calls: DataFrame) -> DataFrame:
 
 
 def llm_calls_final_reply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last model call attempt of every feedback item in the call log."""
     return final_replies(read_table(spark, tables_dir, "llm_calls"))
 
 
@@ -159,12 +166,14 @@ CUSTOMER_PROFILE_SQL = (
 
 
 def sentiment_daily_by_shop(feedback: DataFrame, calls: DataFrame) -> DataFrame:
+    """Current feedback per shop, UTC submission day and final-reply label."""
     lab = labelled_current_feedback(feedback, calls, ["shop_code", "submitted_at"])
     return lab.groupBy("shop_code", utc_date(F.col("submitted_at")).alias("day"), "label").agg(
         F.count(F.lit(1)).alias("n_feedback"))
 
 
 def sentiment_daily_by_shop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current feedback counted per shop, day and normalised sentiment."""
     return sentiment_daily_by_shop(read_table(spark, tables_dir, "feedback"), read_table(spark, tables_dir, "llm_calls"))
 
 
@@ -182,6 +191,7 @@ def customer_sentiment_profile(feedback: DataFrame, calls: DataFrame) -> DataFra
 
 
 def customer_sentiment_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's current feedback by sentiment, with mean rating and latest submission."""
     return customer_sentiment_profile(read_table(spark, tables_dir, "feedback"), read_table(spark, tables_dir, "llm_calls"))
 
 
@@ -218,6 +228,7 @@ def sentiment_rating_agreement(feedback: DataFrame, calls: DataFrame) -> DataFra
 
 
 def sentiment_rating_agreement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model sentiment against star ratings per endpoint of the final call."""
     return sentiment_rating_agreement(read_table(spark, tables_dir, "feedback"),
                                       read_table(spark, tables_dir, "llm_calls"))
 
@@ -253,11 +264,13 @@ def reply_language_mismatch(feedback: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def reply_language_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply label spellings by language per endpoint and day, against the feedback's language."""
     return reply_language_mismatch(read_table(spark, tables_dir, "feedback"),
                                    read_table(spark, tables_dir, "llm_calls"))
 
 
 def reply_parse_quality(calls: DataFrame) -> DataFrame:
+    """Replies, parsed fields and known labels per endpoint and call status."""
     s, m = json_fields(F.col("reply"), "sentiment", "summary")
     rows = calls.select("endpoint_name", "status", "reply", s.alias("s"), m.alias("m"))
     rows = rows.withColumn("label", normalize_sentiment(F.col("s")))
@@ -271,6 +284,7 @@ def reply_parse_quality(calls: DataFrame) -> DataFrame:
 
 
 def reply_parse_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many model replies parse into fields and known labels, per endpoint and status."""
     return reply_parse_quality(read_table(spark, tables_dir, "llm_calls"))
 
 
@@ -289,10 +303,12 @@ def llm_call_retry_stats(calls: DataFrame) -> DataFrame:
 
 
 def llm_call_retry_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call attempts, outcomes and retried items per endpoint and day."""
     return llm_call_retry_stats(read_table(spark, tables_dir, "llm_calls"))
 
 
 def llm_token_usage_daily(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Token sums per endpoint and UTC day, and calls over the endpoint's output limit."""
     limits = broadcast_if_small(endpoints.select("endpoint_name", F.col("max_tokens").alias("limit")))
     j = calls.join(limits, "endpoint_name", "left")
     over = F.col("limit").isNotNull() & (F.col("output_tokens") > F.col("limit"))
@@ -306,10 +322,12 @@ def llm_token_usage_daily(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
 
 
 def llm_token_usage_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token use per endpoint and day against each endpoint's configured limit."""
     return llm_token_usage_daily(read_table(spark, tables_dir, "llm_calls"), read_table(spark, tables_dir, "model_endpoints"))
 
 
 def llm_latency_percentiles(calls: DataFrame) -> DataFrame:
+    """Approximate median and 95th-percentile latency of successful calls per endpoint and UTC day."""
     ok = calls.filter(F.col("status") == "ok")
     return ok.groupBy("endpoint_name", utc_date(F.col("requested_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_calls"),
@@ -319,4 +337,5 @@ def llm_latency_percentiles(calls: DataFrame) -> DataFrame:
 
 
 def llm_latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model call latency percentiles per endpoint and day."""
     return llm_latency_percentiles(read_table(spark, tables_dir, "llm_calls"))

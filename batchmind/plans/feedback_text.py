@@ -45,6 +45,7 @@ def enrich(feedback_current: DataFrame, spec=HashingTextSpec(), endpoint: str =
 
 
 def enriched_columns(replies: DataFrame) -> DataFrame:
+    """The enriched table's columns: item, customer, text and the reply's sentiment and summary."""
     return extract_reply_fields(replies).select(
         "feedback_id", "customer_id", "feedback_text", "sentiment", "summary")
 
@@ -66,11 +67,13 @@ def analyse_feedback(spark: SparkSession, feedback: DataFrame, target: str, spec
 # ---- jobs over the input tables -------------------------------------------------
 
 def feedback_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriches the newest revision of every feedback item and writes the enriched table."""
     target = os.path.join(run_dir(spark, "feedback_enriched"), "table")
     return analyse_feedback(spark, read_table(spark, tables_dir, "feedback"), target)
 
 
 def prompt_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feedback delivery with its prompt; repeats kept, NULL text gives a NULL prompt."""
     fb = read_table(spark, tables_dir, "feedback")
     return with_prompt(fb).select("feedback_id", "revision", "customer_id", "feedback_text", "prompt")
 
@@ -152,6 +155,7 @@ def analyse_feedback_sql(spark: SparkSession, feedback: DataFrame, target: str,
 
 
 def feedback_analysis_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feedback enrichment run as one Spark SQL statement; the result is written."""
     target = os.path.join(run_dir(spark, "feedback_enriched_sql"), "table")
     return analyse_feedback_sql(spark, read_table(spark, tables_dir, "feedback"), target)
 
@@ -169,11 +173,13 @@ def inline_table_view_job(spark: SparkSession, tables_dir: str, view: str = "fee
 
 
 def json_field_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment and summary of every logged reply that is exactly one JSON object."""
     calls = read_table(spark, tables_dir, "llm_calls").select("call_id", "feedback_id", "reply")
     return extract_reply_fields(calls).select("call_id", "feedback_id", "sentiment", "summary")
 
 
 def sentiment_label_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extracted sentiment of every logged reply and its canonical label."""
     calls = read_table(spark, tables_dir, "llm_calls").select("call_id", "reply")
     raw = json_field(F.col("reply"), "sentiment")
     return calls.select("call_id", raw.alias("raw_sentiment")).withColumn(
@@ -214,6 +220,7 @@ def retry_until_parsed(spark: SparkSession, current: DataFrame, spec=HashingText
 
 
 def llm_retry_until_parsed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current feedback re-asked for up to three rounds until its reply parses."""
     return retry_until_parsed(spark, newest_revisions(read_table(spark, tables_dir, "feedback"), ["feedback_text"]))
 
 
@@ -223,6 +230,7 @@ STATE_COLUMNS = ["feedback_id", "revision", "received_at", "customer_id", "feedb
 
 
 def current_enriched(spark: SparkSession, target: str) -> DataFrame | None:
+    """The enriched table's current version at ``target``, or None before the first run."""
     path = storage.current_version(spark, target)
     return None if path is None else spark.read.parquet(path)
 
@@ -260,4 +268,5 @@ def analyse_new_feedback(spark: SparkSession, batch: DataFrame, target: str, run
 
 
 def enriched_view(state: DataFrame) -> DataFrame:
+    """The enriched table's public columns."""
     return state.select("feedback_id", "customer_id", "feedback_text", "sentiment", "summary")

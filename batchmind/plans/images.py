@@ -24,6 +24,7 @@ def _images(spark, tables_dir):
 
 
 def image_source_resolve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload's resolved source: kind, inline bytes, path and error."""
     return im.resolved(_images(spark, tables_dir)).select("image_id", "src.*")
 
 
@@ -48,20 +49,24 @@ def image_ingest(spark: SparkSession, images: DataFrame, target: str, quarantine
 
 
 def image_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload source kinds and thresholds written, with a quarantine of uploads without a source."""
     base = run_dir(spark, "image_ingest")
     return image_ingest(spark, _images(spark, tables_dir), os.path.join(base, "sources"),
                         os.path.join(base, "quarantine"))
 
 
 def image_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BGR pixels, size and checksum of every upload with inline bytes, or 'decode_failed'."""
     return im.decode_images(_images(spark, tables_dir))
 
 
 def image_channel_swap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decodable upload's pixels in red-green-blue order."""
     return im.swapped_images(_images(spark, tables_dir))
 
 
 def image_encode_job(spark: SparkSession, tables_dir: str, fmt: str = "png") -> DataFrame:
+    """Every decodable upload re-encoded (PNG by default) with its one-line base64."""
     return im.encoded_images(_images(spark, tables_dir), fmt)
 
 
@@ -81,21 +86,25 @@ def boxes_per_image(detections: DataFrame, images: DataFrame, with_labels: bool
 
 
 def with_bytes(per_image: DataFrame, images: DataFrame) -> DataFrame:
+    """Per-image box lists joined to the images' resolved inline bytes."""
     data = im.resolved(images).select("image_id", F.col("src.data").alias("data")).filter(F.col("data").isNotNull())
     return per_image.join(data, "image_id")
 
 
 def image_crop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One crop per kept box with area, with its size and pixel checksum."""
     i = _images(spark, tables_dir)
     d = read_table(spark, tables_dir, "detections")
     return ex.crops_from_table(with_bytes(boxes_per_image(d, i), i))
 
 
 def crop_archives(detections: DataFrame, images: DataFrame) -> DataFrame:
+    """One ZIP of crops per scoring that has any, built next to the pixels."""
     return ex.crops_from_table(with_bytes(boxes_per_image(detections, images), images), archive=True)
 
 
 def crop_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scoring, a deterministic ZIP of its crops in box order."""
     return crop_archives(read_table(spark, tables_dir, "detections"), _images(spark, tables_dir))
 
 
@@ -135,6 +144,7 @@ def write_archives(archives_df: DataFrame, folder: str) -> DataFrame:
 
 
 def archive_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scoring's crop archive written as one file, with the written paths and sizes."""
     base = run_dir(spark, "archive_sink")
     written = write_archives(crop_archive_job(spark, tables_dir), os.path.join(base, "archives"))
     write_table(written, os.path.join(base, "manifest"))
@@ -142,12 +152,14 @@ def archive_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def image_annotate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of each decodable image per scoring with its kept boxes outlined, and label placements."""
     i = _images(spark, tables_dir)
     d = read_table(spark, tables_dir, "detections")
     return ex.annotate_from_table(with_bytes(boxes_per_image(d, i, with_labels=True), i))
 
 
 def detection_requests(images: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per upload: source kind, inline bytes, path, threshold (default when NULL or NaN) and resolve error."""
     r = im.resolved(images)
     return r.select("image_id", F.col("src.source_kind").alias("kind"), F.col("src.data").alias("data"),
                     F.col("src.path").alias("path"),
@@ -156,11 +168,13 @@ def detection_requests(images: DataFrame, default: float = DEFAULT_THRESHOLD) ->
 
 
 def detect_objects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload scored by the test detector, loaded once per worker."""
     return ex.detect(detection_requests(_images(spark, tables_dir)), HashingDetectorSpec())
 
 
 def detect_objects_remote_job(spark: SparkSession, tables_dir: str,
                               endpoint: str = "receipt-detector-a") -> DataFrame:
+    """Every upload with inline bytes scored on a remote endpoint through the test transport."""
     r = im.resolved(_images(spark, tables_dir)).filter(F.col("src.data").isNotNull())
     t = F.coalesce(F.col("conf_threshold"), F.lit(REMOTE_DEFAULT_THRESHOLD))
     rows = r.select("image_id", F.col("src.data").alias("data"), t.alias("threshold"))
@@ -176,6 +190,7 @@ def receipt_extraction(spark: SparkSession, images: DataFrame, target: str, arch
 
 
 def receipt_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full receipt extraction per upload: count, summary, annotated image, crops and archive."""
     base = run_dir(spark, "receipt_extraction")
     return receipt_extraction(spark, _images(spark, tables_dir), os.path.join(base, "results"),
                               os.path.join(base, "archives"))
@@ -185,6 +200,7 @@ MANIFEST_COLUMNS = ["image_id", "error", "n_receipts", "summary", "n_crops", "cr
 
 
 def receipt_extraction_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt extraction per upload without the drawn image: counts, checksums and entries."""
     return receipt_extraction_job(spark, tables_dir).select(*MANIFEST_COLUMNS)
 
 
@@ -211,6 +227,7 @@ def image_content_dedupe(images: DataFrame) -> DataFrame:
 
 
 def image_content_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of uploads whose resolved bytes are identical."""
     return image_content_dedupe(_images(spark, tables_dir))
 
 
@@ -233,10 +250,12 @@ def image_dimension_profile(images: DataFrame) -> DataFrame:
 
 
 def image_dimension_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload formats, decode failures and sizes per shop."""
     return image_dimension_profile(_images(spark, tables_dir))
 
 
 def image_file_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inline uploads written as image files and scanned back with a file-name filter."""
     from batchmind.sources.image_files import export_image_files, scan_image_files
 
     folder = os.path.join(run_dir(spark, "image_files"), "images")

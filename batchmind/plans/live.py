@@ -50,6 +50,7 @@ REPLY_OR_ERROR = T.StructType([T.StructField("reply", T.StringType()), T.StructF
 
 
 def serving_url(spark: SparkSession) -> str | None:
+    """The serving host named by the session, or None."""
     url = spark.conf.get(SERVING_URL_CONF, None)
     return url or None
 
@@ -115,6 +116,7 @@ def llm_query_live(spark: SparkSession, feedback: DataFrame, endpoints: DataFram
 
 
 def llm_query_live_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current feedback sent to the hosted chat endpoint; replies and errors written."""
     return llm_query_live(spark, read_table(spark, tables_dir, "feedback"),
                           _endpoints(spark, tables_dir, "chat"))
 
@@ -150,5 +152,6 @@ def detect_objects_live(spark: SparkSession, images: DataFrame, endpoints: DataF
 
 
 def detect_objects_live_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads scored on the hosted receipt detector; boxes, scores and errors written."""
     return detect_objects_live(spark, read_table(spark, tables_dir, "receipt_images"),
                                _endpoints(spark, tables_dir, "detection"))

@@ -48,12 +48,14 @@ def scan_master_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def product_master_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product master written as one CSV file and scanned back unchanged."""
     folder = os.path.join(run_dir(spark, "product_master_csv"), "csv")
     path = write_master_csv(read_table(spark, tables_dir, "product_master"), folder)
     return scan_master_csv(spark, path)
 
 
 def validate_barcodes(master: DataFrame) -> DataFrame:
+    """Each master row with its trimmed barcode when valid, else the reason it is not."""
     c = strip_ascii_space(F.col("jan_code"))
     ok13 = is_13_digits(c)
     reason = (F.when(F.col("jan_code").isNull() | (c == ""), F.lit("missing"))
@@ -64,6 +66,7 @@ def validate_barcodes(master: DataFrame) -> DataFrame:
 
 
 def product_master_validate(spark: SparkSession, master: DataFrame, base: str) -> DataFrame:
+    """Barcode checks written, with valid rows and a quarantine of invalid ones beside them."""
     checked = validate_barcodes(master)
     write_table(checked, os.path.join(base, "checked"))
     checked = spark.read.parquet(os.path.join(base, "checked"))
@@ -73,11 +76,13 @@ def product_master_validate(spark: SparkSession, master: DataFrame, base: str) -
 
 
 def product_master_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Barcode validity of every product master row."""
     return product_master_validate(spark, read_table(spark, tables_dir, "product_master"),
                                    run_dir(spark, "product_master_validate"))
 
 
 def name_conflicts(master: DataFrame) -> DataFrame:
+    """Valid barcodes carrying more than one distinct trimmed name."""
     code = strip_ascii_space(F.col("jan_code"))
     rows = master.select(code.alias("jan_code"), strip_space(F.col("name")).alias("name")).filter(
         is_13_digits(F.col("jan_code")) & F.col("name").isNotNull())
@@ -88,4 +93,5 @@ def name_conflicts(master: DataFrame) -> DataFrame:
 
 
 def product_master_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Barcodes of the product master that carry conflicting names."""
     return name_conflicts(read_table(spark, tables_dir, "product_master"))

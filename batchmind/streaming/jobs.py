@@ -47,6 +47,7 @@ def ingest_feedback(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 def ingested_feedback(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows the ingestion stream has committed so far."""
     return spark.read.schema(FEEDBACK).parquet(sink)
 
 
@@ -68,6 +69,7 @@ def count_feedback_daily(spark: SparkSession, source: str, table: str, checkpoin
 
 
 def daily_feedback_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Rows and distinct items per shop and day from the stream's latest counts."""
     per = latest_by_key(spark, table, ["shop_code", "day", "feedback_id"])
     return per.groupBy("shop_code", "day").agg(F.sum("n").cast("long").alias("n_rows"),
                                                F.count(F.lit(1)).alias("n_feedback"))
@@ -90,6 +92,7 @@ def parse_call_log(spark: SparkSession, source: str, sink: str, checkpoint: str)
 
 
 def track_endpoint_health(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
+    """Requests and failures per endpoint in hourly event-time windows, kept current."""
     log = read_stream(spark, source, ENDPOINT_LOG).withColumn("event_time", F.col("sent_at"))
     u = unpack_response(F.col("response_json"), F.col("status_code"))
     failed = (F.col("status_code") != 200) | ~u["ok"]
@@ -103,6 +106,7 @@ def track_endpoint_health(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def endpoint_health(spark: SparkSession, table: str) -> DataFrame:
+    """Each endpoint's latest hourly counts with the failure share."""
     cur = latest_by_key(spark, table, ["endpoint_name", "window_start"])
     return cur.withColumn("p_failed", F.col("n_failed") / F.col("n_requests"))
 
@@ -169,10 +173,12 @@ def extract_uploads_stream(spark: SparkSession, source: str, table: str, archive
 
 
 def extraction_manifest(spark: SparkSession, table: str) -> DataFrame:
+    """The manifest rows the extraction stream has written so far."""
     from batchmind.plans.images import MANIFEST_COLUMNS
     return spark.read.parquet(table).select(*MANIFEST_COLUMNS)
 
 
 def parsed_calls(spark: SparkSession, sink: str) -> DataFrame:
+    """The parsed calls the stream has appended so far."""
     return spark.read.parquet(sink)
 
