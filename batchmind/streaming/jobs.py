@@ -28,6 +28,16 @@ from batchmind.streaming.common import (
     utc_day_of_instant,
 )
 
+def replay_without_output(batch: DataFrame) -> None:
+    """Run a replayed micro-batch whose output is already written, discarding its rows.
+
+    The batch must still run so that the stateful steps before it (such as
+    deduplication) commit their state for this batch again; its model calls
+    or detections are not repeated, because nothing downstream is computed.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 # ---- feedback ingestion: each distinct delivery exactly once ----------------------
 
 
@@ -131,6 +141,7 @@ def enrich_feedback_stream(spark: SparkSession, source: str, table: str, checkpo
     def process(batch: DataFrame, epoch_id: int) -> None:
         path = os.path.join(table, f"epoch={epoch_id}")
         if storage.committed(spark, path):
+            replay_without_output(batch)
             return
         asked = llm_query(with_prompt(batch.select("feedback_id", "revision", "received_at", "customer_id",
                                                    "feedback_text")), spec, DEFAULT_ENDPOINT, calls=calls)
@@ -165,9 +176,12 @@ def extract_uploads_stream(spark: SparkSession, source: str, table: str, archive
     rows = read_stream(spark, source, RECEIPT_IMAGES).dropDuplicates(["image_id"])
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        path = os.path.join(table, f"epoch={epoch_id}")
+        if storage.committed(spark, path):
+            replay_without_output(batch)
+            return
         out = extract_receipts(detection_requests(batch), spec, archive_dir)
-        out.select(*MANIFEST_COLUMNS, "archive_path").write.mode("overwrite").parquet(
-            os.path.join(table, f"epoch={epoch_id}"))
+        out.select(*MANIFEST_COLUMNS, "archive_path").write.mode("overwrite").parquet(path)
 
     run_until_caught_up(rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 

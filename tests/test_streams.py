@@ -1,0 +1,41 @@
+"""Streaming enrichment survives a replayed micro-batch without calling the model again."""
+
+import datetime as dt
+import os
+
+from batchmind.sources.tables import FEEDBACK
+from batchmind.streaming import jobs
+
+T0 = dt.datetime(2025, 4, 1, 9, 0)
+
+
+def delivery(fid, rev, text):
+    return (fid, rev, "C1", "S1", text, "en", 5, T0, T0 + dt.timedelta(hours=rev))
+
+
+def test_replayed_batch_reuses_its_replies(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / n) for n in ("landing", "replies", "checkpoint"))
+    # Made-up deliveries landing in two files; item 1's second revision arrives later with a repeat.
+    spark.createDataFrame([delivery(1, 1, "first"), delivery(2, 1, "other")], FEEDBACK).coalesce(1).write.parquet(
+        os.path.join(source, "part_a"))
+    calls = spark.sparkContext.accumulator(0)
+    glob = os.path.join(source, "part_*")
+    jobs.enrich_feedback_stream(spark, glob, table, checkpoint, calls=calls)
+    assert calls.value == 2
+
+    spark.createDataFrame([delivery(1, 2, "second"), delivery(1, 2, "second")], FEEDBACK).coalesce(1).write.parquet(
+        os.path.join(source, "part_b"))
+    jobs.enrich_feedback_stream(spark, glob, table, checkpoint, calls=calls)
+    assert calls.value == 3
+
+    # Lose the record that the last micro-batch committed, as a crash before the commit would.
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    jobs.enrich_feedback_stream(spark, glob, table, checkpoint, calls=calls)
+    assert calls.value == 3
+
+    got = {r.feedback_id: r.feedback_text for r in jobs.enriched_feedback(spark, table).collect()}
+    assert got == {1: "second", 2: "other"}
