@@ -60,3 +60,24 @@ def test_incremental_runs_call_only_for_new_revisions_and_reruns_call_nothing(sp
     assert calls.value == 4
     got = {r.feedback_id: r.feedback_text for r in ft.enriched_view(out).collect()}
     assert got == {1: "good", 2: "worse", 3: None, 4: "new"}
+
+
+def test_incremental_rerun_after_a_crash_reuses_committed_replies(spark, tmp_path):
+    import os
+
+    from batchmind import storage
+
+    target = str(tmp_path / "enriched")
+    calls = spark.sparkContext.accumulator(0)
+    first = [delivery(1, 1, "good"), delivery(2, 1, "bad")]
+    second = [delivery(2, 2, "worse", received=T0 + DAY), delivery(3, 1, "new")]
+    ft.analyse_new_feedback(spark, spark.createDataFrame(first, FEEDBACK), target, "r1", calls=calls)
+    ft.analyse_new_feedback(spark, spark.createDataFrame(second, FEEDBACK), target, "r2", calls=calls)
+    assert calls.value == 4
+    # Undo what commits run r2 after its replies were written: its version and its run marker.
+    version = storage.current_version(spark, target)
+    os.remove(os.path.join(version, "_SUCCESS"))
+    os.remove(os.path.join(target, "_runs", "r2.done"))
+    out = ft.analyse_new_feedback(spark, spark.createDataFrame(second, FEEDBACK), target, "r2", calls=calls)
+    assert calls.value == 4
+    assert {r.feedback_id: r.feedback_text for r in ft.enriched_view(out).collect()} == {1: "good", 2: "worse", 3: "new"}
