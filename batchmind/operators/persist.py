@@ -38,6 +38,7 @@ def write_with_quarantine(df: DataFrame, path: str, kept: Column) -> DataFrame:
     both. Returns the written table with its ``part`` column; filter on it to
     read one side (partition pruning skips the other's files).
     """
-    df.withColumn("part", F.when(kept, F.lit(KEPT)).otherwise(F.lit(QUARANTINE))).write.partitionBy(
-        "part").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    tagged = df.withColumn("part", F.when(kept, F.lit(KEPT)).otherwise(F.lit(QUARANTINE)))
+    tagged.write.partitionBy("part").parquet(path)
+    # An empty input writes no partition folders, so the schema is given, not inferred.
+    return df.sparkSession.read.schema(tagged.schema).parquet(path)

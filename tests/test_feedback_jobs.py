@@ -81,3 +81,13 @@ def test_incremental_rerun_after_a_crash_reuses_committed_replies(spark, tmp_pat
     out = ft.analyse_new_feedback(spark, spark.createDataFrame(second, FEEDBACK), target, "r2", calls=calls)
     assert calls.value == 4
     assert {r.feedback_id: r.feedback_text for r in ft.enriched_view(out).collect()} == {1: "good", 2: "worse", 3: "new"}
+
+
+def test_ingesting_an_empty_table_gives_empty_results(spark, tmp_path):
+    from batchmind.plans import chats
+    from batchmind.sources.tables import CHAT_TURNS
+
+    clean = fr.ingest_feedback(spark, spark.createDataFrame([], FEEDBACK), str(tmp_path / "fb"))
+    assert clean.count() == 0 and clean.columns == [*FEEDBACK.names, "is_late"]
+    tagged = chats.tag_turns(spark.createDataFrame([], CHAT_TURNS))
+    assert tagged.count() == 0
