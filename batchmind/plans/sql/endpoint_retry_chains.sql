@@ -1,12 +1,16 @@
 -- Per image: requests until the first usable endpoint response (status 200 and a complete first prediction).
-WITH u AS (
-  SELECT image_id, request_id, sent_at, elapsed_ms,
-         coalesce(status_code = 200 AND json_valid(response_json)
-                  AND json_type(response_json, '$.predictions') = 'ARRAY'
-                  AND json_array_length(response_json, '$.predictions') > 0
-                  AND json_type(response_json, '$.predictions[0].boxes') = 'ARRAY'
-                  AND json_type(response_json, '$.predictions[0].confidence') = 'ARRAY', false) AS usable
+WITH v AS (
+  SELECT image_id, request_id, sent_at, elapsed_ms, status_code,
+         CASE WHEN json_valid(response_json) THEN response_json END AS body
   FROM endpoint_log
+), u AS (
+  SELECT image_id, request_id, sent_at, elapsed_ms,
+         coalesce(status_code = 200
+                  AND json_type(body, '$.predictions') = 'ARRAY'
+                  AND json_array_length(body, '$.predictions') > 0
+                  AND json_type(body, '$.predictions[0].boxes') = 'ARRAY'
+                  AND json_type(body, '$.predictions[0].confidence') = 'ARRAY', false) AS usable
+  FROM v
 ), f AS (
   SELECT image_id, min((sent_at, request_id)) AS first FROM u WHERE usable GROUP BY image_id
 )

@@ -9,9 +9,9 @@ WITH cur AS (
   SELECT feedback_id, trim(reply, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288)) AS body FROM fin
 ), lab AS (
   SELECT feedback_id,
-         lower(trim(json_extract_string(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END, '$.sentiment'),
+         lower(trim(json_extract_string(CASE WHEN json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END, '$.sentiment'),
                     chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288))) AS k,
-         json_extract_string(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END, '$.sentiment') AS s
+         json_extract_string(CASE WHEN json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END, '$.sentiment') AS s
   FROM raw
 )
 SELECT cur.*,

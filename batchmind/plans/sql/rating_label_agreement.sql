@@ -9,7 +9,7 @@ WITH cur AS (
   QUALIFY row_number() OVER (PARTITION BY feedback_id ORDER BY attempt DESC, requested_at DESC, call_id DESC) = 1
 ), lab AS (
   SELECT feedback_id, endpoint_name,
-         json_extract_string(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END, '$.sentiment') AS s
+         json_extract_string(CASE WHEN json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END, '$.sentiment') AS s
   FROM fin
 ), j AS (
   SELECT lab.endpoint_name, lab.s,

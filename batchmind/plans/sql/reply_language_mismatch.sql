@@ -2,14 +2,16 @@
 WITH cur AS (
   SELECT feedback_id, lang FROM feedback
   QUALIFY row_number() OVER (PARTITION BY feedback_id ORDER BY revision DESC, received_at DESC) = 1
-), c AS (
+), t AS (
   SELECT feedback_id, endpoint_name, requested_at::DATE AS day,
-         lower(trim(json_extract_string(
-           CASE WHEN json_valid(trim(reply, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288)))
-                 AND json_type(trim(reply, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288))) = 'OBJECT'
-                THEN trim(reply, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288)) END,
-           '$.sentiment'), chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288))) AS k
+         trim(reply, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288)) AS body
   FROM llm_calls
+), c AS (
+  SELECT feedback_id, endpoint_name, day,
+         lower(trim(json_extract_string(
+           CASE WHEN json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END, '$.sentiment'),
+           chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288))) AS k
+  FROM t
 ), s AS (
   SELECT c.*, CASE WHEN k IN ('ポジティブ', 'ネガティブ', 'ニュートラル') THEN 'ja'
                    WHEN k IN ('positive', 'negative', 'neutral') THEN 'en' END AS spelled

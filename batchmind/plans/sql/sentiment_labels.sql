@@ -4,7 +4,7 @@ WITH t AS (
          trim(reply, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(12288)) AS body
   FROM llm_calls
 ), v AS (
-  SELECT call_id, json_extract_string(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END,
+  SELECT call_id, json_extract_string(CASE WHEN json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END,
                                       '$.sentiment') AS raw_sentiment
   FROM t
 ), k AS (
