@@ -240,3 +240,39 @@ def test_live_detection_sends_path_named_images_too(spark, tmp_path):
     assert sorted(out) == [1, 2]
     assert (out[1].threshold, out[2].threshold) == (0.3, 0.5)
     assert all(r.error == live.NOT_CONFIGURED for r in out.values())
+
+
+def test_chat_client_waits_as_asked_and_does_not_retry_bad_requests(monkeypatch):
+    import email.message
+    import io
+    import urllib.error
+
+    from batchmind.backends import text
+
+    waits, answers = [], []
+
+    def headers(**values):
+        h = email.message.Message()
+        for k, v in values.items():
+            h[k.replace("_", "-")] = v
+        return h
+
+    def fake_urlopen(req, timeout):
+        answer = answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        return io.BytesIO(json.dumps({"choices": [{"message": {"content": answer}}]}).encode())
+
+    # Made-up host answers: rate limited with a wait of 7 s, then a reply; then a plain bad request.
+    monkeypatch.setattr(text.urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(text.time, "sleep", waits.append)
+    client = text.HttpChatModel("http://unused", "UNUSED_KEY", timeout_s=1.0, retries=2, concurrency=1)
+    answers[:] = [urllib.error.HTTPError("u", 429, "slow down", headers(Retry_After="7"), None), "hello"]
+    assert client.chat([{"model": "m", "messages": [{"role": "user", "content": "hi"}]}]) == ["hello"]
+    assert waits == [7.0]
+    answers[:] = [urllib.error.HTTPError("u", 400, "bad", headers(), None)]
+    try:
+        client.chat([{"model": "m", "messages": [{"role": "user", "content": "hi"}]}])
+        raise AssertionError("a bad request must not be retried")
+    except urllib.error.HTTPError as exc:
+        assert exc.code == 400 and waits == [7.0]
