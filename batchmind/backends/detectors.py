@@ -14,6 +14,7 @@ import urllib.error
 import urllib.request
 from dataclasses import dataclass
 
+from batchmind.backends.text import retry_after
 from batchmind.codecs import raster
 
 # Class vocabulary given to open-vocabulary receipt detectors; every match is
@@ -77,6 +78,14 @@ class HashingEndpointSpec:
         return HashingEndpoint()
 
 
+class RateLimited(Exception):
+    """The endpoint asked the caller to slow down; ``retry_after`` is its requested wait in seconds, if any."""
+
+    def __init__(self, retry_after: float | None):
+        super().__init__(f"rate limited, retry after {retry_after}")
+        self.retry_after = retry_after
+
+
 class HttpEndpoint:
     """POSTs records envelopes to ``{base_url}/{endpoint}/invocations``."""
 
@@ -94,6 +103,8 @@ class HttpEndpoint:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as exc:
+            if exc.code == 429:
+                raise RateLimited(retry_after(exc.headers, None)) from exc
             return exc.code, exc.read().decode("utf-8", "replace")
 
 

@@ -31,14 +31,19 @@ def post_with_retries(transport, endpoint: str, body: str, retries: int, backoff
     """(status, body, failed): retries on exceptions, rate limits (429) and 5xx answers, then gives up."""
     status, text = None, None
     for attempt in range(retries + 1):
+        wait = backoff_s * (2 ** attempt)
         try:
             status, text = transport.post(endpoint, body)
             if status < 500 and status != 429:
                 return status, text, False
-        except Exception:
+        except Exception as exc:
             status, text = None, None
+            # A transport may say how long the endpoint asked it to wait.
+            asked = getattr(exc, "retry_after", None)
+            if asked is not None:
+                wait = asked
         if attempt < retries:
-            time.sleep(backoff_s * (2 ** attempt))
+            time.sleep(wait)
     return status, text, True
 
 

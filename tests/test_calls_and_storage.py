@@ -276,3 +276,25 @@ def test_chat_client_waits_as_asked_and_does_not_retry_bad_requests(monkeypatch)
         raise AssertionError("a bad request must not be retried")
     except urllib.error.HTTPError as exc:
         assert exc.code == 400 and waits == [7.0]
+
+
+def test_endpoint_retries_wait_as_long_as_the_endpoint_asks(monkeypatch):
+    from batchmind.backends.detectors import RateLimited
+    from batchmind.operators import remote
+
+    waits = []
+    monkeypatch.setattr(remote.time, "sleep", waits.append)
+
+    class Limited:
+        """A made-up transport: rate limited twice (once asking for 3 s), then an answer."""
+
+        answers = [RateLimited(3.0), RateLimited(None), (200, "{}")]
+
+        def post(self, endpoint, body):
+            answer = self.answers.pop(0)
+            if isinstance(answer, Exception):
+                raise answer
+            return answer
+
+    assert remote.post_with_retries(Limited(), "e", "{}", retries=3, backoff_s=0.5) == (200, "{}", False)
+    assert waits == [3.0, 1.0]
