@@ -21,7 +21,7 @@ their own. Words are what white space separates, in upper and lower case.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_PLACES = 20, 4
 PLACES = BANDS * BAND_PLACES
 #: Bytes of text that are hashed at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 256 << 10
 U64 = np.uint64
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 STEPS = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype="uint64")) | U64(1)
@@ -106,7 +106,7 @@ def sketches(texts: list[bytes]) -> Iterator[tuple[int | None, list, np.ndarray]
             yield int(node), bands[i], np.unique(small[a:b])
 
 
-def blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     """The texts in order, in lists of about BLOCK_BYTES."""
     block, size = [], 0
     for text in texts:
@@ -121,10 +121,12 @@ def blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [s for block in blocks([t.encode("utf-8") for t in batch["text"]]) for s in sketches(block)]
-        made = pd.DataFrame(rows, columns=["node", "bands", "shingles"], index=batch.index)
-        yield batch[[*ROW, "doc_id"]].assign(node=made["node"].astype("Int64"), bands=made["bands"],
-                                             shingles=made["shingles"])
+        at = 0
+        for block in blocks(t.encode("utf-8") for t in batch["text"]):
+            made = pd.DataFrame(sketches(block), columns=["node", "bands", "shingles"]).astype({"node": "Int64"})
+            rows = batch[[*ROW, "doc_id"]].iloc[at:at + len(block)].reset_index(drop=True)
+            at += len(block)
+            yield pd.concat([rows, made], axis=1)
 
 
 def candidate_pairs(sketched: DataFrame) -> DataFrame:
