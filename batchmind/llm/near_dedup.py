@@ -143,14 +143,13 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
 
 def verified_links(sketched: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets of shingles are similar enough."""
-    # One row stands for all with the same shingles.
-    rows = stored(sketched.filter("node is not null").groupBy("node").agg(F.min(F.struct(*ROW)).alias("row")),
-                  "near_dedup").select("node", "row.*")
-    one_each = sketched.select("node", *ROW, "shingles").join(rows, ["node", *ROW], "left_semi").select(
-        "node", "shingles")
     pairs = stored(pairs, "near_dedup")
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(one_each.join(used, "node").dropDuplicates(["node"]), "near_dedup")
+    # One row stands for all with the same shingles. The list of them grows with the corpus, so it is never broadcast.
+    chosen = stored(sketched.filter("node is not null").groupBy("node").agg(F.min(F.struct(*ROW)).alias("row")).join(
+        used, "node"), "near_dedup").select("node", "row.*").hint("merge")
+    sets = stored(sketched.select("node", *ROW, "shingles").join(chosen, ["node", *ROW]).dropDuplicates(["node"]).select(
+        "node", "shingles"), "near_dedup")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
