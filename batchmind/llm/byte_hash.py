@@ -1,16 +1,33 @@
-"""Hashes of any stretches of a byte buffer, from one pass over it."""
+"""Hashes of any stretches of a byte buffer, from one pass over it, and the blocks of texts that one pass takes."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype="uint64") * U64(2) + U64(1)
+#: Bytes of text taken at once; arrays over them stay in the processor's cache.
+BLOCK_BYTES = 128 << 10
 _powers: dict[int, np.ndarray] = {}
 
 
+def blocks(texts: Iterable[bytes], most: int = 1_000) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about BLOCK_BYTES and at most ``most`` texts."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_BYTES or len(block) == most:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _powers_of(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64, kept for the next call."""
     known = _powers.get(base)

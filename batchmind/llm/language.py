@@ -13,7 +13,7 @@ score 0, as is every text when there is nothing to learn from.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchmind.llm.byte_hash import blocks
 from batchmind.session import ship_package
 
 UNKNOWN = "und"
@@ -44,12 +45,11 @@ def _letters() -> np.ndarray:
 LETTERS = _letters()
 
 
-def presence(texts: list[str]) -> np.ndarray:
+def presence(packed: list[bytes]) -> np.ndarray:
     """One row per text, scaled to length 1: which buckets of its n-grams it has."""
-    packed = [t.encode("utf-8") for t in texts]
     codes = LETTERS[np.frombuffer(b"\0".join(packed) + b"\0" * LONGEST, "uint8")]
-    row = np.repeat(np.arange(len(texts)), [len(p) + 1 for p in packed])
-    found = np.zeros((len(texts), 1 << BUCKET_BITS), "float32")
+    row = np.repeat(np.arange(len(packed)), [len(p) + 1 for p in packed])
+    found = np.zeros((len(packed), 1 << BUCKET_BITS), "float32")
     gram, inside = np.zeros(len(row), "uint32"), np.ones(len(row), bool)
     for n in range(LONGEST):
         step = codes[n:n + len(row)]
@@ -60,6 +60,10 @@ def presence(texts: list[str]) -> np.ndarray:
     return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
 
 
+def text_blocks(texts: Iterable[str]) -> Iterator[list[bytes]]:
+    return blocks((t.encode("utf-8") for t in texts), BLOCK_TEXTS)
+
+
 @dataclass
 class KernelClassifier:
     """Landmarks, and for each of them and each language a weight."""
@@ -71,7 +75,7 @@ class KernelClassifier:
     @classmethod
     def fit(cls, texts: list[str], languages: list[str]) -> KernelClassifier:
         names, label = np.unique(np.array(languages, dtype=object), return_inverse=True)
-        x = np.concatenate([presence(texts[i:i + BLOCK_TEXTS]) for i in range(0, len(texts), BLOCK_TEXTS)])
+        x = np.concatenate([presence(b) for b in text_blocks(texts)])
         chosen = np.concatenate([np.flatnonzero(label == k)[:LANDMARKS] for k in range(len(names))])
         z = x[chosen]
         values, vectors = np.linalg.eigh((z @ z.T).astype("float64"))
@@ -83,9 +87,9 @@ class KernelClassifier:
         weights = root @ np.linalg.solve(features.T @ features + ridge, features.T @ target)
         return cls(names.tolist(), np.ascontiguousarray(z.T), weights.astype("float32"))
 
-    def scores(self, texts: list[str]) -> np.ndarray:
+    def scores(self, packed: list[bytes]) -> np.ndarray:
         """For every text and language about 1 if the text is in that language, and 0 if not."""
-        return np.clip((presence(texts) @ self.landmarks @ self.weights + 1) / 2, 0, 1)
+        return np.clip((presence(packed) @ self.landmarks @ self.weights + 1) / 2, 0, 1)
 
 
 def train_language_model(docs: DataFrame, usable: Column | None = None) -> KernelClassifier | None:
@@ -116,10 +120,10 @@ def identify_language(docs: DataFrame, model: KernelClassifier | None, text: str
         for texts, readable in batches:
             names = np.full(len(texts), UNKNOWN, dtype=object)
             scores = np.zeros(len(texts))
-            rows = np.flatnonzero(readable) if model else []
-            for i in range(0, len(rows), BLOCK_TEXTS):
-                at = rows[i:i + BLOCK_TEXTS]
-                found = model.scores(list(texts.iloc[at]))
+            rows = np.flatnonzero(readable) if model else np.empty(0, "int64")
+            for block in text_blocks(texts.iloc[rows]):
+                at, rows = rows[:len(block)], rows[len(block):]
+                found = model.scores(block)
                 names[at] = np.array(model.languages, dtype=object)[found.argmax(1)]
                 scores[at] = found.max(1)
             yield pd.DataFrame({"lang_pred": names, "score": scores})

@@ -21,14 +21,14 @@ their own. Words are what white space separates, in upper and lower case.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmind.llm.byte_hash import ByteHash, mixed
+from batchmind.llm.byte_hash import ByteHash, blocks, mixed
 from batchmind.llm.components import connected_components
 from batchmind.llm.rows import ROW, keyed, stored
 from batchmind.session import ship_package
@@ -36,8 +36,6 @@ from batchmind.session import ship_package
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_PLACES = 20, 4
 PLACES = BANDS * BAND_PLACES
-#: Bytes of text that are hashed at once.
-BLOCK_BYTES = 256 << 10
 U64 = np.uint64
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 STEPS = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype="uint64")) | U64(1)
@@ -106,19 +104,6 @@ def sketches(texts: list[bytes]) -> Iterator[tuple[int | None, list, np.ndarray]
             yield int(node), bands[i], np.unique(small[a:b])
 
 
-def blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The texts in order, in lists of about BLOCK_BYTES."""
-    block, size = [], 0
-    for text in texts:
-        block.append(text)
-        size += len(text)
-        if size >= BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         at = 0

@@ -85,6 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
                              for k, start in enumerate(range(0, len(ids), size))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
                     {"doc_id": "Int64"})
+        encoder.clear()  # the worker may wait a while for its next task
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECE)
 

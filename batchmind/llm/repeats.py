@@ -30,16 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchmind.llm.byte_hash import ByteHash, mixed
+from batchmind.llm.byte_hash import ByteHash, blocks, mixed
 from batchmind.llm.rows import ROW, keyed, stored
 from batchmind.llm.suffix_sort import common_prefixes, deep_shallow_order
 from batchmind.session import ship_package
 
 LENGTH, CORE = 200, 100
 BEFORE = LENGTH - CORE
-BLOCK_BYTES = 2 << 20
 #: Surroundings compared at once, cut at the end of a core's group.
-BATCH = 50_000
+BATCH = 20_000
 WINDOW = LENGTH - CORE + 1
 ANCHORS = T.StructType([T.StructField("pos", T.ArrayType(T.IntegerType())), T.StructField("core", T.ArrayType(
     T.LongType())), T.StructField("around", T.ArrayType(T.LongType()))])
@@ -82,16 +81,11 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 @F.pandas_udf(ANCHORS)
 def anchors_of(texts: pd.Series) -> pd.DataFrame:
     """Positions, cores and surroundings of each text's anchors."""
-    packed = [t.encode("utf-8") for t in texts]
-    rows, block, size = [], [], 0
-    for i, text in enumerate(packed):
-        block.append(text)
-        size += len(text)
-        if size >= BLOCK_BYTES or i == len(packed) - 1:
-            number, *found = find_anchors(block)
-            bounds = np.searchsorted(number, np.arange(len(block) + 1))
-            rows += [tuple(x[a:b] for x in found) for a, b in zip(bounds[:-1], bounds[1:])]
-            block, size = [], 0
+    rows = []
+    for block in blocks(t.encode("utf-8") for t in texts):
+        number, *found = find_anchors(block)
+        bounds = np.searchsorted(number, np.arange(len(block) + 1))
+        rows += [tuple(x[a:b] for x in found) for a, b in zip(bounds[:-1], bounds[1:])]
     return pd.DataFrame(rows, columns=ANCHORS.names)
 
 

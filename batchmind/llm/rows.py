@@ -32,7 +32,9 @@ def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return found.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: free its shuffles afterwards, and hand whole texts to Python in small batches.
+WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+           "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -42,9 +44,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     needs disk for the largest of them only.
     """
     conf = df.sparkSession.conf
-    before = conf.get(FREE_SHUFFLES)
-    conf.set(FREE_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in WRITING}
+    for name, value in WRITING.items():
+        conf.set(name, value)
     try:
         return materialize(df, df.sparkSession, job)
     finally:
-        conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
