@@ -37,30 +37,48 @@ CACHE_ENTRIES = 400_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class TextIds(dict):
+class TextIds:
     """Token ids of texts from the ``tokenizers`` library, remembered by the pieces between blanks.
 
-    The vocabularies meant here drop white space, so those pieces encode on their own.
+    The vocabularies meant here drop white space, so those pieces encode on
+    their own. Many unseen pieces go into one call, with ``JOINT`` between them.
     """
 
+    JOINT = "~"
+
     def __init__(self, spec: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(spec.decode("utf-8"))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.joint_id, = self._encode(self.JOINT)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, pieces: list[str]) -> None:
+        for piece in pieces:
+            if self.JOINT in piece:
+                self.known[piece] = self._encode(piece).tobytes()
+        joined = [p for p in pieces if self.JOINT not in p]
+        for at in range(0, len(joined), 1_000):
+            some = joined[at:at + 1_000]
+            ids = self._encode(f" {self.JOINT} ".join(some))
+            packed, start = ids.tobytes(), 0
+            for piece, end in zip(some, [*np.flatnonzero(ids == self.joint_id).tolist(), len(ids)], strict=True):
+                self.known[piece] = packed[4 * start:4 * end]
+                start = end + 1
 
     def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        new = list(set().union(*split).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+        if len(self.known) >= CACHE_ENTRIES:
+            self.known.clear()
+        self._learn(list(set().union(*split).difference(self.known)))
+        for pieces in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +103,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
                              for k, start in enumerate(range(0, len(ids), size))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
                     {"doc_id": "Int64"})
-        encoder.clear()  # the worker may wait a while for its next task
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECE)
 
