@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def is_13_digits(code: Column) -> Column:
-    return code.rlike("^[0-9]{13}$")
+    return code.rlike("\\A[0-9]{13}\\z")
 
 
 def ean13_check_ok(code: Column) -> Column:

@@ -19,8 +19,12 @@ def threshold_or_default(t: Column, default: float = DEFAULT_THRESHOLD) -> Colum
     return F.when(t.isNull() | F.isnan(t), F.lit(default)).otherwise(t)
 
 
+# Coordinates beyond this lie outside any image, on the same side as this does.
+FARTHEST = 2.0 ** 30
+
+
 def _trunc(x: Column) -> Column:
-    return x.cast("long")
+    return F.greatest(F.least(x, F.lit(FARTHEST)), F.lit(-FARTHEST)).cast("long")
 
 
 def box_corners(xc: Column, yc: Column, w: Column, h: Column,
@@ -29,12 +33,12 @@ def box_corners(xc: Column, yc: Column, w: Column, h: Column,
 
     The four inputs are truncated toward zero, the corners are centre minus and
     plus half the size, truncated again, and then clipped one-sided: x1 and y1
-    are raised to 0, x2 and y2 lowered to the image width and height. A NULL or
-    NaN input, or an unknown image size, gives NULL corners.
+    are raised to 0, x2 and y2 lowered to the image width and height. A NULL,
+    NaN or infinite input, or an unknown image size, gives NULL corners.
     """
     bad = F.lit(False)
     for c in (xc, yc, w, h):
-        bad = bad | c.isNull() | F.isnan(c)
+        bad = bad | c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
     bad = bad | width.isNull() | height.isNull()
     xt, yt, wt, ht = (_trunc(c) for c in (xc, yc, w, h))
     x1 = F.greatest(F.lit(0), _trunc(xt - wt / 2.0).cast("int"))

@@ -33,7 +33,8 @@ def unpack_response(body: Column, status: Column | None = None) -> Column:
     whose first element carries both lists. Anything else, or a non-200
     status, gives ``ok = false`` and empty lists. ``NaN`` is read as a number.
     """
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(RESPONSE))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(RESPONSE),
+                         {"allowSingleQuotes": "false"})
     one = F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
     first = F.try_element_at(one["predictions"], F.lit(1))
     ok = first["boxes"].isNotNull() & first["confidence"].isNotNull()

@@ -37,7 +37,7 @@ def strict_base64_decode(text: Column) -> Column:
     padding, gives NULL. (Spark's own decoder accepts missing padding.)
     """
     compact = F.regexp_replace(text, "\\s+", "")
-    ok = compact.rlike("^[A-Za-z0-9+/]*={0,2}$") & (F.length(compact) % 4 == 0)
+    ok = compact.rlike("\\A[A-Za-z0-9+/]*={0,2}\\z") & (F.length(compact) % 4 == 0)
     return F.when(ok, F.call_function("try_to_binary", compact, F.lit("base64")))
 
 
@@ -56,8 +56,8 @@ def header_size(data: Column) -> Column:
     PNG: big-endian 32-bit width and height after the IHDR tag (bytes 17-24).
     PPM P6: the two decimal numbers after the magic (comments allowed).
     """
-    head = F.decode(F.substring(data, 1, 128), "ISO-8859-1")
-    ppm_re = "^P6(?:\\s+|#[^\\n]*\\n)+(\\d+)(?:\\s+|#[^\\n]*\\n)+(\\d+)\\s"
+    head = F.decode(F.when(is_ppm(data), data), "ISO-8859-1")  # comments may be of any length
+    ppm_re = "\\AP6(?:\\s++|#[^\\n]*+\\n)++(\\d+)(?:\\s++|#[^\\n]*+\\n)++(\\d+)\\s"
     ppm_w = F.regexp_extract(head, ppm_re, 1)
     ppm_h = F.regexp_extract(head, ppm_re, 2)
     png_ok = is_png(data) & (F.length(data) >= 24)

@@ -13,12 +13,12 @@ _BLANK_CLASS = "[ \\t\\r\\n\\u3000]"
 
 def is_blank(text: Column) -> Column:
     """True when the text is empty or only white space; NULL stays NULL."""
-    return text.rlike(f"^{_BLANK_CLASS}*$")
+    return text.rlike(f"\\A{_BLANK_CLASS}*\\z")
 
 
 def has_edge_space(text: Column) -> Column:
     """True when the text starts or ends with white space."""
-    return text.rlike(f"^{_BLANK_CLASS}|{_BLANK_CLASS}$")
+    return text.rlike(f"\\A{_BLANK_CLASS}|{_BLANK_CLASS}\\z")
 
 
 def has_non_ascii(text: Column) -> Column:
@@ -28,12 +28,12 @@ def has_non_ascii(text: Column) -> Column:
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space, ideographic space included."""
-    return F.regexp_replace(text, "^[\\s\\u3000]+|[\\s\\u3000]+$", "")
+    return F.regexp_replace(text, "\\A[\\s\\u3000]+|[\\s\\u3000]+\\z", "")
 
 
 def strip_ascii_space(text: Column) -> Column:
     """Remove leading and trailing ASCII white space only."""
-    return F.regexp_replace(text, "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$", "")
+    return F.regexp_replace(text, "\\A[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+\\z", "")
 
 
 MICROS_PER_DAY = 86_400_000_000

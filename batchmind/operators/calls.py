@@ -3,9 +3,7 @@
 Requests go out in waves of at most ``concurrency`` at once from a small
 thread pool, so a task keeps a bounded number of requests in flight and the
 cluster-wide total is running tasks times ``concurrency``. Results keep the
-input order. After ``give_up_after`` failures in a row (in input order), the
-remaining items of the batch are not sent, so a task facing a dead service
-does not wait out every timeout and retry.
+input order, and every item is sent, whatever became of those before it.
 """
 
 from __future__ import annotations
@@ -16,34 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 # Requests in flight per task.
 DEFAULT_CONCURRENCY = 4
 
-# Marks an item that was not sent because the service was given up on. It is
-# None, a singleton that survives pickling into Python workers; results of
-# calls are always tuples.
-NOT_SENT = None
 
-
-def call_in_waves(items: Sequence, fn: Callable, concurrency: int = DEFAULT_CONCURRENCY,
-                  give_up_after: int | None = None) -> list:
-    """``fn`` applied to every item, in order; ``fn`` returns ``(value, failed)``.
-
-    Items after the service was given up on get ``NOT_SENT`` instead.
-    """
-    out: list = []
-    streak = 0
-    pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
-    try:
-        i = 0
-        while i < len(items):
-            if give_up_after is not None and streak >= give_up_after:
-                out.extend([NOT_SENT] * (len(items) - i))
-                break
-            wave = items[i:i + concurrency]
-            results = list(pool.map(fn, wave)) if pool is not None else [fn(x) for x in wave]
-            for result in results:
-                streak = streak + 1 if result[1] else 0
-            out.extend(results)
-            i += len(wave)
-    finally:
-        if pool is not None:
-            pool.shutdown(wait=True)
-    return out
+def call_in_waves(items: Sequence, fn: Callable, concurrency: int = DEFAULT_CONCURRENCY) -> list:
+    """``fn`` applied to every item, in order."""
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        return [result for i in range(0, len(items), concurrency) for result in pool.map(fn, items[i:i + concurrency])]

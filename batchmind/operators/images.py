@@ -159,7 +159,7 @@ def swapped_images(images: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=DECODED.names)
 
     r = resolved(images).filter(F.col("src.data").isNotNull())
-    d = r.select("image_id", decode_swap(F.col("src.data")).alias("d")).filter(F.col("d.error").isNull())
+    d = r.select("image_id", decode_swap.asNondeterministic()(F.col("src.data")).alias("d")).filter(F.col("d.error").isNull())
     return d.select("image_id", "d.height", "d.width", F.lit("RGB").alias("mode"), "d.data", "d.checksum")
 
 
@@ -180,7 +180,7 @@ def encoded_images(images: DataFrame, fmt: str = "png") -> DataFrame:
         return pd.Series(out, dtype=object)
 
     r = resolved(images).filter(F.col("src.data").isNotNull())
-    out = r.select("image_id", F.lit(fmt).alias("format"), decode_encode(F.col("src.data")).alias("bytes"))
+    out = r.select("image_id", F.lit(fmt).alias("format"), decode_encode.asNondeterministic()(F.col("src.data")).alias("bytes"))
     return out.filter(F.col("bytes").isNotNull()).withColumn("b64", base64_one_line(F.col("bytes")))
 
 

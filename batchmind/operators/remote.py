@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from batchmind.backends import cached
-from batchmind.operators.calls import DEFAULT_CONCURRENCY, NOT_SENT, call_in_waves
+from batchmind.operators.calls import DEFAULT_CONCURRENCY, call_in_waves
 from batchmind.functions.envelopes import encode_request, unpack_response
 from batchmind.session import ship_package
 
@@ -48,13 +48,11 @@ def post_with_retries(transport, endpoint: str, body: str, retries: int, backoff
 
 
 def call_endpoint(spec, endpoint: str, retries: int = 2, backoff_s: float = 0.01,
-                  give_up_after: int | None = None, concurrency: int = DEFAULT_CONCURRENCY):
+                  concurrency: int = DEFAULT_CONCURRENCY):
     """A column function ``request_json -> struct(status, body, failed)``.
 
-    Up to ``concurrency`` requests per task are in flight at once. With
-    ``give_up_after`` set, a batch stops calling once that many requests in a
-    row have failed and marks its remaining rows failed, so a task facing a
-    dead endpoint does not wait out every timeout and retry.
+    Up to ``concurrency`` requests per task are in flight at once. Every row is
+    sent; a failed request marks only its own row.
     """
     ship_package()
 
@@ -63,18 +61,15 @@ def call_endpoint(spec, endpoint: str, retries: int = 2, backoff_s: float = 0.01
         transport = cached(spec)
 
         def send(body):
-            res = post_with_retries(transport, endpoint, body, retries, backoff_s)
-            return res, res[2]
+            return post_with_retries(transport, endpoint, body, retries, backoff_s)
 
-        results = call_in_waves(list(requests), send, concurrency, give_up_after)
-        out = [(None, None, True) if r is NOT_SENT else r[0] for r in results]
-        return pd.DataFrame(out, columns=["status", "body", "failed"])
+        return pd.DataFrame(call_in_waves(list(requests), send, concurrency), columns=["status", "body", "failed"])
 
     return call.asNondeterministic()
 
 
 def score_remote(rows: DataFrame, spec, endpoint: str, retries: int = 2,
-                 backoff_s: float = 0.01, give_up_after: int | None = None,
+                 backoff_s: float = 0.01,
                  keep: tuple[str, ...] = ("image_id",)) -> DataFrame:
     """Boxes and scores per image from a remote endpoint; failures give empty lists.
 
@@ -83,7 +78,7 @@ def score_remote(rows: DataFrame, spec, endpoint: str, retries: int = 2,
     endpoint rejected the image as unreadable (HTTP 400), else NULL.
     """
     req = rows.select(*keep, encode_request(F.col("data"), F.col("threshold")).alias("request"))
-    caller = call_endpoint(spec, endpoint, retries, backoff_s, give_up_after)
+    caller = call_endpoint(spec, endpoint, retries, backoff_s)
     called = req.select(*keep, caller(F.col("request")).alias("r"))
     u = unpack_response(F.col("r.body"), F.col("r.status"))
     error = (F.when(F.col("r.failed"), F.lit("endpoint_failed"))

@@ -260,7 +260,10 @@ def analyse_new_feedback(spark: SparkSession, batch: DataFrame, target: str, run
         asked = llm_query(with_prompt(newest), spec, endpoint, max_tokens=DEFAULT_MAX_TOKENS, calls=calls)
         asked.drop("prompt").write.mode("overwrite").parquet(replies_path)
     fresh = extract_reply_fields(spark.read.parquet(replies_path)).select(*STATE_COLUMNS)
-    merged = fresh if state is None else state.join(fresh.select("feedback_id"), "feedback_id", "left_anti").unionByName(fresh)
+    # A run that is repeated late may hold older revisions than the table does by now.
+    both = fresh if state is None else state.select(*STATE_COLUMNS).unionByName(fresh)
+    merged = both.groupBy("feedback_id").agg(F.max_by(
+        F.struct(*STATE_COLUMNS), F.struct("revision", "received_at")).alias("newest")).select("newest.*")
     version = storage.next_version(spark, target)
     write_table(merged, version)
     storage.write_text(spark, done_marker, version)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +109,9 @@ def crop_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crop_archives(read_table(spark, tables_dir, "detections"), _images(spark, tables_dir))
 
 
-def archive_file_name(image_id, endpoint_name, scored_at) -> str:
-    """File name of a scoring's archive, derived from its key only."""
-    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in endpoint_name)
-    return f"{image_id}_{safe}_{scored_at.strftime('%Y%m%dT%H%M%S%f')}.zip"
+def archive_file_name(image_id: int, endpoint_name: str, scored_micros: int) -> str:
+    """File name of a scoring's archive, another one for every key: the time counts microseconds since 1970 (UTC)."""
+    return f"{image_id}_{quote(endpoint_name, safe='')}_{scored_micros}.zip"
 
 
 def write_archives(archives_df: DataFrame, folder: str) -> DataFrame:
@@ -129,18 +129,20 @@ def write_archives(archives_df: DataFrame, folder: str) -> DataFrame:
     ship_package()
     schema = T.StructType([
         T.StructField("image_id", T.LongType()), T.StructField("endpoint_name", T.StringType()),
-        T.StructField("scored_at", T.TimestampType()), T.StructField("path", T.StringType()),
+        T.StructField("micros", T.LongType()), T.StructField("path", T.StringType()),
         T.StructField("size", T.LongType())])
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for image_id, ep, ts, data in zip(pdf["image_id"], pdf["endpoint_name"], pdf["scored_at"], pdf["archive"]):
-                path = write_atomic(folder, archive_file_name(image_id, ep, ts), bytes(data))
-                rows.append((image_id, ep, ts, path, len(data)))
+            for image_id, ep, micros, data in zip(pdf["image_id"], pdf["endpoint_name"], pdf["micros"], pdf["archive"]):
+                path = write_atomic(folder, archive_file_name(image_id, ep, micros), bytes(data))
+                rows.append((image_id, ep, micros, path, len(data)))
             yield pd.DataFrame(rows, columns=schema.names)
 
-    return archives_df.select("image_id", "endpoint_name", "scored_at", "archive").mapInPandas(run, schema)
+    written = archives_df.select("image_id", "endpoint_name", F.unix_micros("scored_at").alias("micros"), "archive")
+    return written.mapInPandas(run, schema).select(
+        "image_id", "endpoint_name", F.timestamp_micros("micros").alias("scored_at"), "path", "size")
 
 
 def archive_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from batchmind.backends.detectors import HttpEndpointSpec
 from batchmind.backends.text import HttpChatSpec
 from batchmind.functions.boxes import REMOTE_DEFAULT_THRESHOLD
 from batchmind.operators import images as im
-from batchmind.operators.calls import DEFAULT_CONCURRENCY, NOT_SENT, call_in_waves
+from batchmind.operators.calls import DEFAULT_CONCURRENCY, call_in_waves
 from batchmind.operators.dedupe import newest_revisions
 from batchmind.operators.joins import broadcast_if_small
 from batchmind.operators.persist import materialize
@@ -36,8 +36,6 @@ from batchmind.sources.tables import read_table
 SERVING_URL_CONF = "spark.batchmind.serving.url"
 KEY_ENV = "MODEL_API_KEY"
 NOT_CONFIGURED = "endpoint_not_configured"
-# Consecutive failed rows after which a batch stops calling a host.
-GIVE_UP_AFTER = 5
 
 # The instruction put before each feedback text for a hosted model.
 LIVE_INSTRUCTION = (
@@ -55,8 +53,7 @@ def serving_url(spark: SparkSession) -> str | None:
     return url or None
 
 
-def live_reply_column(spec: HttpChatSpec | None, give_up_after: int = GIVE_UP_AFTER,
-                      concurrency: int = DEFAULT_CONCURRENCY):
+def live_reply_column(spec: HttpChatSpec | None, concurrency: int = DEFAULT_CONCURRENCY):
     """A column function ``(endpoint, prompt, max_tokens) -> struct(reply, error)``.
 
     NULL prompts make no call. ``spec`` None means no host is configured. Up
@@ -84,12 +81,9 @@ def live_reply_column(spec: HttpChatSpec | None, give_up_after: int = GIVE_UP_AF
             except Exception:
                 return None, True
 
-        for i, result in zip(todo, call_in_waves(todo, ask, concurrency, give_up_after)):
-            if result is NOT_SENT:
-                errors[i] = "endpoint_unavailable"
-            else:
-                replies[i] = result[0]
-                errors[i] = "call_failed" if result[1] else None
+        for i, result in zip(todo, call_in_waves(todo, ask, concurrency)):
+            replies[i] = result[0]
+            errors[i] = "call_failed" if result[1] else None
         return pd.DataFrame({"reply": replies, "error": errors})
 
     return call.asNondeterministic()
@@ -141,7 +135,7 @@ def detect_objects_live(spark: SparkSession, images: DataFrame, endpoints: DataF
     url = serving_url(spark)
     if url:
         out = score_remote(rows, HttpEndpointSpec(url.rstrip("/"), KEY_ENV), endpoint, retries=2,
-                           backoff_s=1.0, give_up_after=GIVE_UP_AFTER,
+                           backoff_s=1.0,
                            keep=("image_id", "endpoint_name", "threshold"))
     else:
         empty_boxes = F.array().cast("array<array<double>>")

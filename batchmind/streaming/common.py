@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from batchmind import storage
 
-# Lateness allowed before state is dropped: longer than any data span we hold,
-# so no row is ever dropped for arriving late.
-NO_DROP_DELAY = "36500 days"
+# Lateness allowed before state is dropped: longer than from the first to the
+# last timestamp there is, so no row is ever dropped for arriving late, not even
+# after one with an end-of-time date.
+NO_DROP_DELAY = "3700000 days"
 
 # Files taken per micro-batch: large enough that per-batch costs (state
 # commits, sink commits) are paid rarely, small enough that a backlog after a

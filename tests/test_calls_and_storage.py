@@ -33,7 +33,7 @@ def test_live_detection_job_without_host_gives_empty_lists(spark, sf0001):
     assert all(0 <= r.threshold for r in rows)
 
 
-def test_live_replies_stop_calling_a_dead_host(spark):
+def test_live_replies_ask_for_every_prompt(spark):
     # In-process stand-ins for a hosted model, made up for the test.
     class DeadHost:
         def create(self):
@@ -42,6 +42,12 @@ def test_live_replies_stop_calling_a_dead_host(spark):
         def chat(self, requests):
             raise ConnectionError("host down")
 
+    class PickyHost(DeadHost):
+        def chat(self, requests):
+            if not requests[0]["messages"][0]["content"].startswith("text 3"):
+                raise ValueError("rejected")
+            return ["ok"]
+
     class EchoHost:
         def create(self):
             return self
@@ -53,17 +59,10 @@ def test_live_replies_stop_calling_a_dead_host(spark):
     prompts = [(i, None if i == 3 else f"text {i}") for i in range(40)]
     df = spark.createDataFrame(prompts, "k int, prompt string").repartition(1).sortWithinPartitions("k")
     args = (F.lit("chat-x"), F.col("prompt"), F.lit(64))
-    dead = {r.k: r.r for r in df.select(
-        "k", live.live_reply_column(DeadHost(), give_up_after=5, concurrency=1)(*args).alias("r")).collect()}
-    errors = [dead[k].error for k in range(40)]
-    assert errors[3] is None
-    assert errors.count("call_failed") == 5
-    assert errors.count("endpoint_unavailable") == 34
-    # With four requests in flight the give-up is checked after each wave of four.
-    dead4 = {r.k: r.r for r in df.select(
-        "k", live.live_reply_column(DeadHost(), give_up_after=5, concurrency=4)(*args).alias("r")).collect()}
-    errors4 = [dead4[k].error for k in range(40)]
-    assert errors4.count("call_failed") == 8 and errors4.count("endpoint_unavailable") == 31
+    dead = {r.k: r.r for r in df.select("k", live.live_reply_column(DeadHost())(*args).alias("r")).collect()}
+    assert [dead[k].error for k in range(40)] == [None if k == 3 else "call_failed" for k in range(40)]
+    picky = {r.k: r.r for r in df.select("k", live.live_reply_column(PickyHost())(*args).alias("r")).collect()}
+    assert [k for k in range(40) if picky[k].reply] == list(range(30, 40))
     ok = {r.k: r.r for r in df.select("k", live.live_reply_column(EchoHost())(*args).alias("r")).collect()}
     assert ok[3].reply is None and ok[3].error is None
     assert json.loads(ok[7].reply) == {"model": "chat-x", "max_tokens": 64, "text": "text 7"}
@@ -150,7 +149,7 @@ def test_calls_in_waves_keep_order_and_bound_what_is_in_flight():
     import threading
     import time
 
-    from batchmind.operators.calls import NOT_SENT, call_in_waves
+    from batchmind.operators.calls import call_in_waves
 
     lock, live_now, peak = threading.Lock(), [0], [0]
 
@@ -165,8 +164,6 @@ def test_calls_in_waves_keep_order_and_bound_what_is_in_flight():
 
     out = call_in_waves(list(range(30)), slow_square, concurrency=3)
     assert [v for v, _ in out] == [x * x for x in range(30)] and peak[0] == 3
-    out = call_in_waves(list(range(10)), lambda x: (x, True), concurrency=2, give_up_after=3)
-    assert out[:4] == [(0, True), (1, True), (2, True), (3, True)] and out[4:] == [NOT_SENT] * 6
 
 
 def test_retry_chains_stop_at_the_first_usable_response(spark):
@@ -298,3 +295,39 @@ def test_endpoint_retries_wait_as_long_as_the_endpoint_asks(monkeypatch):
 
     assert remote.post_with_retries(Limited(), "e", "{}", retries=3, backoff_s=0.5) == (200, "{}", False)
     assert waits == [3.0, 1.0]
+
+
+def test_awkward_values_keep_their_rows(spark):
+    """Made-up values at the edges of what the parsers read."""
+    from batchmind.codecs import raster
+    from batchmind.functions.barcodes import is_13_digits
+    from batchmind.functions.boxes import box_corners
+    from batchmind.functions.envelopes import unpack_response
+    from batchmind.functions.images import header_size
+    from batchmind.functions.text import is_blank
+
+    ppm = b"P6\n#" + b"c" * 300 + b"\n2 1\n255\n" + bytes(6)
+    import time
+
+    started = time.monotonic()
+    assert raster.try_decode(b"P6" + b" " * 1000 + b"x") is None and time.monotonic() - started < 1
+    assert raster.try_decode(ppm)[:2] == (1, 2)
+    row = spark.range(1).select(
+        header_size(F.lit(ppm)).alias("size"), is_13_digits(F.lit("4901234567894\u0085")).alias("digits"),
+        is_blank(F.lit(" \u2028")).alias("blank"),
+        unpack_response(F.lit("{'predictions': [{'boxes': [], 'confidence': []}]}"))["ok"].alias("ok"),
+        box_corners(*(F.lit(x) for x in (1e300, 5.0, 4.0, 4.0)), F.lit(20), F.lit(10)).alias("far"),
+        box_corners(*(F.lit(x) for x in (float("inf"), 5.0, 4.0, 4.0)), F.lit(20), F.lit(10)).alias("endless")).first()
+    assert tuple(row["size"]) == (2, 1) and not row["digits"] and not row["blank"] and not row["ok"]
+    assert row["far"]["x2"] == 20 and row["endless"]["x1"] is None
+
+
+def test_archives_refuse_a_folder_that_is_not_mounted():
+    import pytest
+
+    from batchmind.operators.archives import write_atomic
+    from batchmind.plans.images import archive_file_name
+
+    with pytest.raises(ValueError, match="mounted folder"):
+        write_atomic("hdfs://store/archives", "1.zip", b"")
+    assert archive_file_name(1, "a/b", 5) != archive_file_name(1, "a_b", 5)

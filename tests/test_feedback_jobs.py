@@ -81,6 +81,10 @@ def test_incremental_rerun_after_a_crash_reuses_committed_replies(spark, tmp_pat
     out = ft.analyse_new_feedback(spark, spark.createDataFrame(second, FEEDBACK), target, "r2", calls=calls)
     assert calls.value == 4
     assert {r.feedback_id: r.feedback_text for r in ft.enriched_view(out).collect()} == {1: "good", 2: "worse", 3: "new"}
+    # The first run is repeated last: its older revision of item 2 must not come back.
+    os.remove(os.path.join(target, "_runs", "r1.done"))
+    out = ft.analyse_new_feedback(spark, spark.createDataFrame(first, FEEDBACK), target, "r1", calls=calls)
+    assert {r.feedback_id: r.feedback_text for r in ft.enriched_view(out).collect()} == {1: "good", 2: "worse", 3: "new"}
 
 
 def test_ingesting_an_empty_table_gives_empty_results(spark, tmp_path):
