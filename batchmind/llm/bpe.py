@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from batchmind.session import ship_package
 
 #: Word-level results that a worker keeps before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 ID = np.dtype("<u4")
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
@@ -56,6 +56,7 @@ class BpeCodec(dict):
         self.merges = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b])
                        for rank, (a, b) in enumerate(pairs)}
         self.symbols = byte_symbols()
+        self.known_words: dict[str, tuple[int, ...]] = {}
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
@@ -68,14 +69,13 @@ class BpeCodec(dict):
         ids = [self.vocab[c] for c in chars]
         n = len(ids)
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-        queue: list[tuple[int, int, int]] = []
+        queue = [(merge[0], i, merge[1]) for i, pair in enumerate(zip(ids, ids[1:])) if (merge := self.merges.get(pair))]
+        heapq.heapify(queue)
 
         def offer(left: int) -> None:
             if left >= 0 and after[left] >= 0 and (merge := self.merges.get((ids[left], ids[after[left]]))):
                 heapq.heappush(queue, (merge[0], left, merge[1]))
 
-        for i in range(n - 1):
-            offer(i)
         while queue:
             _, left, merged = heapq.heappop(queue)
             right = after[left]
@@ -98,7 +98,12 @@ class BpeCodec(dict):
             # Each character is lower-cased by itself, so a capital sigma has one form everywhere.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.words.findall(plain):
-                ids += self.word_ids(word)
+                found = self.known_words.get(word)
+                if found is None:
+                    if len(self.known_words) >= CACHE_ENTRIES:
+                        self.known_words.clear()
+                    found = self.known_words[word] = tuple(self.word_ids(word))
+                ids += found
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         packed = self[piece] = np.array(ids, ID).tobytes()

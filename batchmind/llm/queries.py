@@ -16,6 +16,7 @@ from batchmind.llm.line_dedup import drop_common_lines
 from batchmind.llm.near_dedup import near_duplicates
 from batchmind.llm.packing import pack_sequences, token_pieces
 from batchmind.llm.repeats import remove_repeats
+from batchmind.llm.rows import stored
 from batchmind.sources.tables import read_table
 
 WORD_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -35,8 +36,9 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text's token ids and what they decode to, as digests, with the number of tokens."""
     codec = bpe.BpeColumns(spark, bpe.tokenizer_path(WORD_VOCABULARY))
     ids = documents(spark, tables_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      sha256("ids").alias("ids_sha256"), sha256(codec.decode("ids")).alias("decoded_sha256"))
+    digests = ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                         sha256("ids").alias("ids_sha256"), sha256(codec.decode("ids")).alias("decoded_sha256"))
+    return stored(digests, "bpe")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

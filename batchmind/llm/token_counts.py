@@ -73,7 +73,8 @@ def frequent_pre_tokens(docs: DataFrame, text: str = "text") -> list[str]:
     words = docs.select(F.explode(F.split(text, " ")).alias("word"))
     sketches = words.groupBy((F.spark_partition_id() / SKETCHES_PER_MERGE).cast("long").alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
-    top = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(
+    # One group, named by a column: without a group, Spark can't merge sketches where a task has none.
+    top = sketches.groupBy((F.col("part") >= 0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(
         F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top"))
     words_found = [x["item"] for row in top.collect() for x in row["top"] or []]
     return [unit for w in words_found if w for unit in PRE_TOKEN.findall(" " + w)]
