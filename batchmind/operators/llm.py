@@ -52,6 +52,18 @@ def reply_column(spec, endpoint: str, max_tokens: int | None = 500, calls=None):
     return reply.asNondeterministic()
 
 
+def choice_column(spec, endpoint: str, max_tokens: int | None = 500):
+    """A column function ``(prompt, options) -> reply`` asking the model of ``spec`` to pick an option."""
+    params = {"endpoint": endpoint, "max_tokens": max_tokens}
+    ship_package()
+
+    @pandas_udf("string")
+    def choice(prompts: pd.Series, options: pd.Series) -> pd.Series:
+        return pd.Series(cached(spec).choose(list(prompts), [list(o) for o in options], params), dtype=object)
+
+    return choice.asNondeterministic()
+
+
 def llm_query(df: DataFrame, spec, endpoint: str, prompt_col: str = "prompt",
               out: str = "reply", max_tokens: int | None = 500, calls=None,
               partitions: int | None = None) -> DataFrame:
@@ -84,8 +96,3 @@ def register_sql_function(spark: SparkSession, spec, name: str = "llm_query", ca
         return out
 
     spark.udf.register(name, query.asNondeterministic())
-
-
-def reply_fields(reply: Column, *fields: str) -> list[Column]:
-    from batchmind.functions.replies import json_fields
-    return json_fields(reply, *fields)

@@ -98,13 +98,46 @@ MODEL_ENDPOINTS = T.StructType([
     T.StructField("scale_to_zero", T.BooleanType()),
 ])
 
+CHAT_CALLS = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("chat_id", T.LongType()),
+    T.StructField("endpoint_name", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("sent_max_tokens", T.IntegerType()),
+    T.StructField("sent_thinking_budget", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("requested_at", TS),
+    T.StructField("latency_ms", T.IntegerType()),
+    T.StructField("input_tokens", T.IntegerType()),
+    T.StructField("output_tokens", T.IntegerType()),
+])
+
+ENDPOINT_PRICES = T.StructType([
+    T.StructField("price_id", T.LongType()),
+    T.StructField("endpoint_name", T.StringType()),
+    T.StructField("valid_from", TS),
+    T.StructField("input_price", T.DoubleType()),
+    T.StructField("output_price", T.DoubleType()),
+])
+
+RECEIPT_PHOTOS = T.StructType([
+    T.StructField("photo_id", T.LongType()),
+    T.StructField("shop_code", T.StringType()),
+    T.StructField("photo", T.BinaryType()),
+    T.StructField("uploaded_at", TS),
+])
+
 SCHEMAS = {
     "feedback": FEEDBACK,
     "llm_calls": LLM_CALLS,
     "chat_turns": CHAT_TURNS,
     "receipt_images": RECEIPT_IMAGES,
     "detections": DETECTIONS,
+    "shadow_detections": DETECTIONS,
     "endpoint_log": ENDPOINT_LOG,
+    "chat_calls": CHAT_CALLS,
+    "endpoint_prices": ENDPOINT_PRICES,
+    "receipt_photos": RECEIPT_PHOTOS,
     "product_master": PRODUCT_MASTER,
     "model_endpoints": MODEL_ENDPOINTS,
 }

@@ -3,7 +3,9 @@
 import pytest
 from comparing import assert_same_rows
 
-from batchmind.plans import chats, detections, feedback_reports, images, load_sql, products
+from batchmind.plans import (
+    chats, detections, detector_reports, feedback_reports, images, load_sql, products, usage_reports,
+)
 
 CASES = [
     (feedback_reports.feedback_ingest_job, "clean_feedback"),
@@ -20,6 +22,7 @@ CASES = [
     (chats.llm_chat_job, "chat_completions"),
     (products.product_master_validate_job, "barcode_checks"),
     (products.product_master_conflicts_job, "barcode_name_conflicts"),
+    (products.product_name_unify_job, "settled_product_names"),
     (images.image_ingest_job, "image_sources"),
     (detections.detections_explode_job, "exploded_detections"),
     (detections.confidence_filter_job, "kept_detections"),
@@ -29,6 +32,11 @@ CASES = [
     (detections.box_label_job, "detection_score_labels"),
     (detections.receipts_per_shop_daily_job, "receipts_per_shop_day"),
     (detections.endpoint_retry_chains_job, "endpoint_retry_chains"),
+    (usage_reports.enrichment_lag_daily_job, "revision_lags_daily"),
+    (usage_reports.chat_token_budget_report_job, "chat_limit_changes"),
+    (usage_reports.llm_cost_daily_job, "model_cost_daily"),
+    (detector_reports.detection_score_drift_weekly_job, "detector_scores_weekly"),
+    (detector_reports.detector_switch_comparison_job, "detector_switch"),
 ]
 
 
