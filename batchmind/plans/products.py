@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmind import storage
+from batchmind.backends.text import HashingChoiceSpec
 from batchmind.functions.barcodes import ean13_check_ok, is_13_digits
 from batchmind.functions.text import strip_ascii_space, strip_space
+from batchmind.operators.llm import choice_column
 from batchmind.operators.persist import write_table
 from batchmind.session import run_dir
 from batchmind.sources.tables import read_table
@@ -95,3 +97,36 @@ def name_conflicts(master: DataFrame) -> DataFrame:
 def product_master_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Barcodes of the product master that carry conflicting names."""
     return name_conflicts(read_table(spark, tables_dir, "product_master"))
+
+
+CHOICE_INSTRUCTION = "Choose: "
+
+
+def unify_names(spark: SparkSession, master: DataFrame, base: str, spec=HashingChoiceSpec(),
+                endpoint: str = "chat-general-v3") -> DataFrame:
+    """One name per valid barcode; the model of ``spec`` settles barcodes with several.
+
+    Names are compared without white space around them, and empty ones do not
+    count. Each barcode with several names is one model call, whose prompt lists
+    them; only a reply equal to one of the names settles it. The outcomes are
+    written to ``settled`` under ``base`` before use, and the barcodes left
+    open, with their names, to ``review``.
+    """
+    valid = validate_barcodes(master).filter(F.col("reason").isNull())
+    rows = valid.select(F.col("jan_code_clean").alias("jan_code"), strip_space(F.col("name")).alias("name"))
+    names = rows.filter(F.col("name") != "").groupBy("jan_code").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    single = names.filter(F.size("names") == 1).withColumn("reply", F.col("names")[0])
+    prompt = F.concat(F.lit(CHOICE_INSTRUCTION), F.array_join("names", "\n"))
+    asked = names.filter(F.size("names") > 1).withColumn("reply", choice_column(spec, endpoint)(prompt, F.col("names")))
+    settled = single.unionByName(asked).withColumn("name", F.when(F.array_contains("names", F.col("reply")), F.col("reply")))
+    write_table(settled, os.path.join(base, "settled"))
+    settled = spark.read.parquet(os.path.join(base, "settled"))
+    write_table(settled.filter(F.col("name").isNull()).select("jan_code", "names", "reply"), os.path.join(base, "review"))
+    outcome = (F.when(F.size("names") == 1, F.lit("single")).when(F.col("name").isNotNull(), F.lit("chosen"))
+               .otherwise(F.lit("unsettled")))
+    return settled.select("jan_code", F.size("names").cast("long").alias("n_names"), "name", outcome.alias("outcome"))
+
+
+def product_name_unify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid barcode with the one product name it goes by, where that can be settled."""
+    return unify_names(spark, read_table(spark, tables_dir, "product_master"), run_dir(spark, "product_names"))
