@@ -83,6 +83,14 @@ def test_reply_parsing_edge_cases(spark):
         ('{"sentiment": null}', None),
         ('{"sentiment": 3}', "3"),
         ('{"sentiment": true}', "true"),
+        ('{"sentiment": 1.0}', "1.0"),
+        ('{"n": [1, "\\"2"], "sentiment": -0.50}', "-0.50"),
+        ('{"sentiment": 1e5, "n": 2}', "1e5"),
+        ('{"sentiment": "0.50"}', "0.50"),
+        ('{"sentiment": "a", "sentiment": "b"}', "b"),
+        ('{"sentiment": 01}', None),
+        ("{'sentiment': 'a'}", None),
+        ('{"sentiment": "x"}] bye', None),
         ('{"sentiment": "x"} bye', None),
         ('{"sentiment": "x"}, {"sentiment": "y"}', None),
         ('{"sentiment": "\\u307c"}', "ぼ"),
