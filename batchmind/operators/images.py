@@ -7,6 +7,7 @@ the task that needs their pixels, and decoded pixels are never shuffled.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,27 +37,50 @@ def read_path(path: str | None) -> bytes | None:
         return fh.read()
 
 
-def _decode_frame(data: pd.Series) -> pd.DataFrame:
-    rows = []
-    for b in data:
-        d = raster.try_decode(b) if b is not None else None
-        if d is None:
-            rows.append((None, None, None, None, "decode_failed"))
-        else:
-            h, w, px = d
-            rows.append((h, w, px, raster.checksum(px), None))
-    return pd.DataFrame(rows, columns=["height", "width", "data", "checksum", "error"])
+#: Bytes of output after which a Python task hands its rows on.
+OUTPUT_BYTES = 64 << 20
+
+
+def _weight(value) -> int:
+    if isinstance(value, (list, tuple)):
+        return sum(map(_weight, value))
+    return len(value) if isinstance(value, bytes) else 0
 
 
-def decode_column(data: Column) -> Column:
-    """struct(height, width, data, checksum, error) of PNG or PPM bytes, in BGR."""
+def frames(rows: Iterable[tuple], columns: list[str], size: int = OUTPUT_BYTES) -> Iterator[pd.DataFrame]:
+    """All ``rows`` as data frames, a new one whenever the last has reached ``size`` bytes of binary values.
+
+    Small uploads can hold large pictures, so a batch of input may decode to
+    more than memory, or one Arrow column, can hold.
+    """
+    held, weight = [], 0
+    for row in rows:
+        held.append(row)
+        weight += _weight(row)
+        if weight >= size:
+            yield pd.DataFrame(held, columns=columns)
+            held, weight = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
+def decoded_pixels(images: DataFrame, swap: bool = False) -> DataFrame:
+    """image_id and DECODED of each upload with inline bytes, in BGR or, with ``swap``, in RGB order."""
     ship_package()
 
-    @pandas_udf(DECODED)
-    def decode(b: pd.Series) -> pd.DataFrame:
-        return _decode_frame(b)
+    def decode(image_id, data):
+        d = raster.try_decode(data)
+        if d is None:
+            return image_id, None, None, None, None, "decode_failed"
+        pixels = raster.swap_channels(d[2]) if swap else d[2]
+        return image_id, d[0], d[1], pixels, raster.checksum(pixels), None
 
-    return decode(data)
+    def run(batches):
+        for pdf in batches:
+            yield from frames(map(decode, pdf["image_id"], pdf["data"]), ["image_id", *DECODED.names])
+
+    sources = resolved(images).filter(F.col("src.data").isNotNull()).select("image_id", "src.data")
+    return sources.mapInPandas(run, T.StructType([T.StructField("image_id", T.LongType()), *DECODED]))
 
 
 INSPECTED = T.StructType([
@@ -103,11 +127,9 @@ def resolved(images: DataFrame) -> DataFrame:
 
 def decode_images(images: DataFrame) -> DataFrame:
     """One row per upload with resolved inline bytes: decoded BGR pixels or 'decode_failed'."""
-    r = resolved(images).filter(F.col("src.data").isNotNull())
-    d = r.select("image_id", decode_column(F.col("src.data")).alias("d"))
-    return d.select("image_id", "d.height", "d.width", F.lit(3).alias("n_channels"),
-                    F.when(F.col("d.error").isNull(), F.lit("BGR")).alias("mode"),
-                    "d.data", "d.checksum", "d.error")
+    return decoded_pixels(images).select(
+        "image_id", "height", "width", F.lit(3).alias("n_channels"),
+        F.when(F.col("error").isNull(), F.lit("BGR")).alias("mode"), "data", "checksum", "error")
 
 
 def channel_swap(decoded: DataFrame) -> DataFrame:
@@ -144,23 +166,8 @@ def swapped_images(images: DataFrame) -> DataFrame:
     Decoding and swapping happen in the same task, so the BGR pixels are never
     sent back to the JVM and out again; only the swapped image crosses.
     """
-    ship_package()
-
-    @pandas_udf(DECODED)
-    def decode_swap(b: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value in b:
-            d = raster.try_decode(value) if value is not None else None
-            if d is None:
-                rows.append((None, None, None, None, "decode_failed"))
-            else:
-                px = raster.swap_channels(d[2])
-                rows.append((d[0], d[1], px, raster.checksum(px), None))
-        return pd.DataFrame(rows, columns=DECODED.names)
-
-    r = resolved(images).filter(F.col("src.data").isNotNull())
-    d = r.select("image_id", decode_swap.asNondeterministic()(F.col("src.data")).alias("d")).filter(F.col("d.error").isNull())
-    return d.select("image_id", "d.height", "d.width", F.lit("RGB").alias("mode"), "d.data", "d.checksum")
+    return decoded_pixels(images, swap=True).filter(F.col("error").isNull()).select(
+        "image_id", "height", "width", F.lit("RGB").alias("mode"), "data", "checksum")
 
 
 def encoded_images(images: DataFrame, fmt: str = "png") -> DataFrame:
@@ -171,17 +178,18 @@ def encoded_images(images: DataFrame, fmt: str = "png") -> DataFrame:
     """
     ship_package()
 
-    @pandas_udf(T.BinaryType())
-    def decode_encode(b: pd.Series) -> pd.Series:
-        out = []
-        for value in b:
-            d = raster.try_decode(value) if value is not None else None
-            out.append(None if d is None else raster.encode(fmt, d[0], d[1], d[2]))
-        return pd.Series(out, dtype=object)
+    def encode(image_id, data):
+        d = raster.try_decode(data)
+        return image_id, fmt, None if d is None else raster.encode(fmt, *d)
 
-    r = resolved(images).filter(F.col("src.data").isNotNull())
-    out = r.select("image_id", F.lit(fmt).alias("format"), decode_encode.asNondeterministic()(F.col("src.data")).alias("bytes"))
-    return out.filter(F.col("bytes").isNotNull()).withColumn("b64", base64_one_line(F.col("bytes")))
+    def run(batches):
+        for pdf in batches:
+            rows = map(encode, pdf["image_id"], pdf["data"])
+            yield from frames((r for r in rows if r[2] is not None), ["image_id", "format", "bytes"])
+
+    sources = resolved(images).filter(F.col("src.data").isNotNull()).select("image_id", "src.data")
+    out = sources.mapInPandas(run, "image_id long, format string, bytes binary")
+    return out.withColumn("b64", base64_one_line(F.col("bytes")))
 
 
 def crop(px: np.ndarray, x1: int, y1: int, x2: int, y2: int) -> bytes:
@@ -205,3 +213,28 @@ def draw_outline(px: np.ndarray, x1: int, y1: int, x2: int, y2: int, thickness:
     px[max(ya, yb - thickness):yb, xa:xb] = c
     px[ya:yb, xa:min(xb, xa + thickness)] = c
     px[ya:yb, max(xa, xb - thickness):xb] = c
+
+
+# Score characters as rows of three pixels, lit where there is a '#'.
+GLYPHS = {
+    "0": ("###", "#.#", "#.#", "#.#", "###"), "1": (".#.", "##.", ".#.", ".#.", "###"),
+    "2": ("###", "..#", "###", "#..", "###"), "3": ("###", "..#", "###", "..#", "###"),
+    "4": ("#.#", "#.#", "###", "..#", "..#"), "5": ("###", "#..", "###", "..#", "###"),
+    "6": ("###", "#..", "###", "#.#", "###"), "7": ("###", "..#", "..#", "..#", "..#"),
+    "8": ("###", "#.#", "###", "#.#", "###"), "9": ("###", "#.#", "###", "..#", "###"),
+    ".": ("...", "...", "...", "...", ".#."), "-": ("...", "...", "###", "...", "..."),
+}
+GLYPH_SCALE = 2
+#: Height of a drawn label, which stands right above its box.
+LABEL_HEIGHT = 5 * GLYPH_SCALE
+
+
+def draw_score(px: np.ndarray, text: str | None, x: int, y: int, color=GREEN_BGR) -> None:
+    """Write a score in place with its top left corner at (x, y); what lies outside the image is cut off."""
+    if not text:
+        return
+    lit = np.array([[c == "#" for glyph in text for c in GLYPHS.get(glyph, GLYPHS["-"])[row] + "."] for row in range(5)])
+    mask = lit.repeat(GLYPH_SCALE, axis=0).repeat(GLYPH_SCALE, axis=1)
+    top, left = max(0, -y), max(0, -x)
+    part = px[max(0, y):max(0, y + mask.shape[0]), max(0, x):max(0, x + mask.shape[1])]
+    part[mask[top:top + part.shape[0], left:left + part.shape[1]]] = color

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from batchmind.operators.images import draw_score
 from batchmind.plans import detections as det_jobs
 from batchmind.plans import images as img_jobs
 
@@ -437,7 +438,7 @@ def test_image_files_scan_back_unchanged(spark, tables):
 
 
 def outlined(px, boxes):
-    """The pixels with a green band two pixels wide inside each box's clipped rectangle."""
+    """The pixels with a green band two pixels wide inside each box's clipped rectangle, and its score above."""
     a = np.frombuffer(px, np.uint8).reshape(-1, 3).copy()
     h, w = boxes[0][0], boxes[0][1]
     img = a.reshape(h, w, 3)
@@ -447,6 +448,8 @@ def outlined(px, boxes):
             for x in range(xa, xb):
                 if min(x - xa, xb - 1 - x, y - ya, yb - 1 - y) < 2:
                     img[y, x] = (0, 255, 0)
+    for _, score, (x1, y1, _, _) in boxes[1:]:
+        draw_score(img, "%.2f" % score, x1, y1 - 10)
     return img.tobytes()
 
 
