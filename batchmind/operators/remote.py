@@ -51,8 +51,8 @@ def call_endpoint(spec, endpoint: str, retries: int = 2, backoff_s: float = 0.01
                   concurrency: int = DEFAULT_CONCURRENCY):
     """A column function ``request_json -> struct(status, body, failed)``.
 
-    Up to ``concurrency`` requests per task are in flight at once. Every row is
-    sent; a failed request marks only its own row.
+    Up to ``concurrency`` requests per task are in flight at once. Every request
+    that is not NULL is sent; a failed one marks only its own row.
     """
     ship_package()
 
@@ -63,7 +63,11 @@ def call_endpoint(spec, endpoint: str, retries: int = 2, backoff_s: float = 0.01
         def send(body):
             return post_with_retries(transport, endpoint, body, retries, backoff_s)
 
-        return pd.DataFrame(call_in_waves(list(requests), send, concurrency), columns=["status", "body", "failed"])
+        rows = [(None, None, False)] * len(requests)
+        todo = [i for i, body in enumerate(requests) if isinstance(body, str)]
+        for i, answer in zip(todo, call_in_waves([requests.iat[i] for i in todo], send, concurrency)):
+            rows[i] = answer
+        return pd.DataFrame(rows, columns=["status", "body", "failed"])
 
     return call.asNondeterministic()
 
@@ -75,13 +79,16 @@ def score_remote(rows: DataFrame, spec, endpoint: str, retries: int = 2,
 
     ``rows`` has image_id, data (image bytes) and threshold. ``error`` is
     'endpoint_failed' when no usable answer came back, 'decode_failed' when the
-    endpoint rejected the image as unreadable (HTTP 400), else NULL.
+    endpoint rejected the image as unreadable (HTTP 400), 'no_bytes' for a row
+    without data, which is not sent, else NULL.
     """
-    req = rows.select(*keep, encode_request(F.col("data"), F.col("threshold")).alias("request"))
+    request = F.when(F.col("data").isNotNull(), encode_request(F.col("data"), F.col("threshold")))
+    req = rows.select(*keep, request.alias("request"))
     caller = call_endpoint(spec, endpoint, retries, backoff_s)
-    called = req.select(*keep, caller(F.col("request")).alias("r"))
+    called = req.select(*keep, F.col("request").isNotNull().alias("sent"), caller(F.col("request")).alias("r"))
     u = unpack_response(F.col("r.body"), F.col("r.status"))
-    error = (F.when(F.col("r.failed"), F.lit("endpoint_failed"))
+    error = (F.when(~F.col("sent"), F.lit("no_bytes"))
+             .when(F.col("r.failed"), F.lit("endpoint_failed"))
              .when(F.col("r.status") == 400, F.lit("decode_failed"))
              .when(~u["ok"], F.lit("endpoint_failed")))
     return called.select(*keep, u["boxes"].alias("boxes"), u["confidence"].alias("confidence"),

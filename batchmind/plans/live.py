@@ -5,8 +5,7 @@ The serving host is named by the session setting ``spark.batchmind.serving.url``
 ``{url}/{endpoint}/invocations``); the credential is read on the executors from
 the environment variable ``MODEL_API_KEY``, so it never enters a column or a
 plan. Without the setting no call is made and every row says so in ``error``.
-A failed call stays on its own row, and a batch stops calling after a run of
-consecutive failures rather than waiting out every timeout of a dead host.
+Every row is sent, and a failed call stays on its own row.
 
 Replies are written once and read back: a hosted call costs money and is not
 reproducible, so nothing downstream may trigger it again.
@@ -117,16 +116,17 @@ def llm_query_live_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_objects_live(spark: SparkSession, images: DataFrame, endpoints: DataFrame,
                         endpoint: str = "receipt-detector-a") -> DataFrame:
-    """(image_id, endpoint_name, threshold, boxes, confidence, error) per image with bytes.
+    """(image_id, endpoint_name, threshold, boxes, confidence, error) per upload.
 
     The threshold is the image's own, else the endpoint's configured default,
     else 0.2. Images named by a path are read on the executors; images without
-    usable bytes (no source, bad base64, a missing file) are not sent.
+    usable bytes (no source, bad base64, a missing file) are not sent and say
+    'no_bytes' in ``error``.
     """
     r = im.resolved(images)
     from_path = F.when(F.col("src.source_kind") == "path", im.path_bytes_column(F.col("src.path")))
     data = F.coalesce(F.col("src.data"), from_path)
-    rows = r.select("image_id", data.alias("data"), "conf_threshold").filter(F.col("data").isNotNull()).withColumn(
+    rows = r.select("image_id", data.alias("data"), "conf_threshold").withColumn(
         "endpoint_name", F.lit(endpoint)).join(
         endpoints.select("endpoint_name", "default_threshold"), "endpoint_name", "left")
     own = F.when(~F.isnan(F.col("conf_threshold")), F.col("conf_threshold"))
@@ -141,7 +141,7 @@ def detect_objects_live(spark: SparkSession, images: DataFrame, endpoints: DataF
         empty_boxes = F.array().cast("array<array<double>>")
         out = rows.select("image_id", "endpoint_name", "threshold", empty_boxes.alias("boxes"),
                           F.array().cast("array<double>").alias("confidence"),
-                          F.lit(NOT_CONFIGURED).alias("error"))
+                          F.when(F.col("data").isNull(), F.lit("no_bytes")).otherwise(F.lit(NOT_CONFIGURED)).alias("error"))
     return materialize(out, spark, "detect_objects_live")
 
 

@@ -29,7 +29,9 @@ def test_live_detection_job_without_host_gives_empty_lists(spark, sf0001):
     spark.conf.unset(live.SERVING_URL_CONF)
     out = live.detect_objects_live_job(spark, sf0001)
     rows = out.collect()
-    assert rows and all(r.boxes == [] and r.confidence == [] and r.error == live.NOT_CONFIGURED for r in rows)
+    assert len(rows) == read_table(spark, sf0001, "receipt_images").count()
+    assert all(r.boxes == [] and r.confidence == [] for r in rows)
+    assert {r.error for r in rows} == {live.NOT_CONFIGURED, "no_bytes"}
     assert all(0 <= r.threshold for r in rows)
 
 
@@ -234,9 +236,9 @@ def test_live_detection_sends_path_named_images_too(spark, tmp_path):
     endpoints = spark.createDataFrame([("receipt-detector-a", "detection", "m", None, None, None, 0.3, True)],
                                       MODEL_ENDPOINTS)
     out = {r.image_id: r for r in live.detect_objects_live(spark, images, endpoints).collect()}
-    assert sorted(out) == [1, 2]
     assert (out[1].threshold, out[2].threshold) == (0.3, 0.5)
-    assert all(r.error == live.NOT_CONFIGURED for r in out.values())
+    assert {k: r.error for k, r in out.items()} == {
+        1: live.NOT_CONFIGURED, 2: live.NOT_CONFIGURED, 3: "no_bytes", 4: "no_bytes"}
 
 
 def test_chat_client_waits_as_asked_and_does_not_retry_bad_requests(monkeypatch):
