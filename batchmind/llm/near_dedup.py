@@ -9,11 +9,16 @@ shingle that arrived first, and a shingle stops once its arrivals come later tha
 all places have. Signatures are cut into bands; documents that agree in a band
 are candidates, and each candidate pair is verified with all shingles.
 
-Documents with the same shingles are one node, however many they are. In a band
-that nodes share, each is compared with a few of them, not with all: with the
-smallest node and with one drawn anew for each band. Since bands differ in whom
-they draw, links that one band leaves out show up in others. Classes are the
-connected components of the verified links.
+Documents with the same shingles are one node, however many they are. Every two
+nodes that share a band are compared, unless links found before already join
+them; classes are the connected components of the verified links.
+
+1. In each band all nodes are compared with the smallest node and with a drawn one.
+2. In bands that still hold several classes, all nodes are compared with the one
+   that has most links: where many documents were made from one, each edited on
+   its own, that is the original, which may be the only one they are all close to.
+3. What is left is compared pair by pair. Large bands are split into parts, and
+   each two parts meet in a group of their own, so no task holds a whole band.
 
 Texts under five words are one shingle. Texts without words are in no class but
 their own. Words are what white space separates, in upper and lower case.
@@ -36,6 +41,8 @@ from batchmind.session import ship_package
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_PLACES = 20, 4
 PLACES = BANDS * BAND_PLACES
+#: The most nodes and shingles, on average, in each part of a band that is compared pair by pair.
+PART_NODES, PART_SHINGLES = 500, 1_000_000
 U64 = np.uint64
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 STEPS = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype="uint64")) | U64(1)
@@ -114,31 +121,111 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.concat([rows, made], axis=1)
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
+def candidate_pairs(banded: DataFrame) -> DataFrame:
     """Pairs of nodes (a, b) that share a band, each node with two of those in the band."""
-    banded = stored(sketched.filter("node is not null").select("node", F.explode("bands").alias("band")).distinct(),
-                    "near_dedup")
     drawn = F.struct(F.xxhash64("node", "band"), "node")
     pivots = stored(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("smallest"),
                                                F.min(drawn)["node"].alias("drawn")).filter("n > 1"), "near_dedup")
-    pairs = banded.join(pivots, "band").select("node", F.explode(F.array("smallest", "drawn")).alias("other"))
-    return pairs.filter("node != other").select(
+    return _pairs(banded.join(pivots, "band").select("node", F.explode(F.array("smallest", "drawn")).alias("other")))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.filter("node != other").select(
         F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
-def verified_links(sketched: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets of shingles are similar enough."""
-    pairs = stored(pairs, "near_dedup")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def undecided(banded: DataFrame, roots: DataFrame) -> DataFrame:
+    """(band, node, root) of the bands whose nodes are not all in one class yet; of bands with equal nodes, one.
+
+    Two nodes alone in a band have been compared already.
+    """
+    rooted = stored(banded.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")),
+                    "near_dedup")
+    bands = rooted.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"), F.min("root").alias("low"),
+        F.max("root").alias("high")).filter("n > 2 and low < high").groupBy("n", "nodes").agg(F.min("band").alias("band"))
+    return stored(rooted.join(bands.select("band"), "band"), "near_dedup")
+
+
+def pairs_with_hubs(open_bands: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node with the node of its band that has most links, if their classes differ."""
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    hubs = open_bands.join(degree, "node").groupBy("band").agg(F.max(F.struct("degree", "node", "root")).alias("hub"))
+    return _pairs(open_bands.join(hubs, "band").filter(F.col("root") != F.col("hub")["root"]).select(
+        "node", F.col("hub")["node"].alias("other")))
+
+
+def shingle_sets(sketched: DataFrame, used: DataFrame) -> DataFrame:
+    """node and shingles of the nodes in ``used``."""
     # One row stands for all with the same shingles. The list of them grows with the corpus, so it is never broadcast.
     chosen = stored(sketched.filter("node is not null").groupBy("node").agg(F.min(F.struct(*ROW)).alias("row")).join(
         used, "node"), "near_dedup").select("node", "row.*").hint("merge")
-    sets = stored(sketched.select("node", *ROW, "shingles").join(chosen, ["node", *ROW]).dropDuplicates(["node"]).select(
+    return stored(sketched.select("node", *ROW, "shingles").join(chosen, ["node", *ROW]).dropDuplicates(["node"]).select(
         "node", "shingles"), "near_dedup")
+
+
+def verified_links(sketched: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets of shingles are similar enough."""
+    pairs = stored(pairs, "near_dedup")
+    sets = shingle_sets(sketched, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    return stored(both.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"),
+                  "near_dedup")
+
+
+def joining_pairs(sets: list[np.ndarray], root: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Numbers of similar sets, as few pairs as join all classes (``root``) that any similar pair joins."""
+    size, root = np.array([len(x) for x in sets]), root.copy()
+    start = np.cumsum(size) - size
+    values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(values), bool)
+    for i in range(len(sets) - 1):
+        if (root[i + 1:] == root[i]).all():
+            continue
+        rest, mine = start[i + 1], flat[start[i]:start[i + 1]]
+        held[mine] = True
+        shared = np.add.reduceat(held[flat[rest:]], start[i + 1:] - rest, dtype="int64")
+        held[mine] = False
+        alike = (shared >= similarity * (size[i] + size[i + 1:] - shared)) & (root[i + 1:] != root[i])
+        joined, first = np.unique(root[i + 1:][alike], return_index=True)
+        yield from ((i, int(j)) for j in (np.flatnonzero(alike) + i + 1)[first])
+        root[np.isin(root, joined)] = root[i]
+
+
+def remaining_links(sketched: DataFrame, open_bands: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all classes with a similar pair of nodes in one of the bands."""
+    sized = stored(open_bands.join(shingle_sets(sketched, open_bands.select("node").distinct()), "node"), "near_dedup")
+    parts = sized.groupBy("band").agg(F.ceil(F.greatest(
+        F.count("*") / PART_NODES, F.sum(F.size("shingles")) / PART_SHINGLES)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: (x != F.col("part")) | (F.col("parts") == 1))
+    met = sized.join(parts, "band").withColumn("part", part).withColumn("other", F.explode(others)).select(
+        "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "root", "shingles")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        node = group["node"].to_numpy()
+        pairs = joining_pairs(list(group["shingles"]), group["root"].to_numpy(), similarity)
+        return pd.DataFrame([(node[i], node[j]) for i, j in pairs], columns=["a", "b"], dtype="int64")
+
+    return stored(met.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long"), "near_dedup")
+
+
+def near_classes(sketched: DataFrame, similarity: float) -> DataFrame:
+    """(node, root) for every node that is linked to another."""
+    banded = stored(sketched.filter("node is not null").select("node", F.explode("bands").alias("band")).distinct(),
+                    "near_dedup")
+    links = verified_links(sketched, candidate_pairs(banded), similarity)
+    roots = connected_components(links)
+    for more in (lambda bands: verified_links(sketched, pairs_with_hubs(bands, links), similarity),
+                 lambda bands: remaining_links(sketched, bands, similarity)):
+        open_bands = undecided(banded, roots)
+        if open_bands.isEmpty():
+            break
+        roots = connected_components(more(open_bands).unionByName(
+            roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    return roots
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -146,8 +233,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     ship_package(docs.sparkSession)
     kept_columns = f"{ROW[0]} long, {ROW[1]} long, doc_id long, node long, bands array<long>, shingles array<int>"
     sketched = stored(keyed(docs).mapInPandas(_sketch, kept_columns), "near_dedup")
-    links = verified_links(sketched, candidate_pairs(sketched), similarity)
-    roots = connected_components(links)
+    roots = near_classes(sketched, similarity)
     members = stored(sketched.select(*ROW, "doc_id", "node").join(roots, "node", "left").select(
         "doc_id", *ROW, F.coalesce("root", "node").alias("class"), F.monotonically_increasing_id().alias("place")),
         "near_dedup")

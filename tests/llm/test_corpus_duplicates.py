@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 from corpora import WORDS, documents, made_up_documents
+from pyspark.sql import functions as F
 
+from batchmind.llm import near_dedup
 from batchmind.llm.components import connected_components
 from batchmind.llm.exact_dedup import equal_text_groups
 from batchmind.llm.line_dedup import drop_common_lines
@@ -55,6 +57,32 @@ def test_near_duplicates(spark):
     assert Counter(r.class_size for r in got if r.kept) == Counter(sizes.values())
 
 
+def test_copies_that_are_close_to_their_original_only(spark):
+    rng = random.Random(4)
+    original = [f"w{rng.randrange(5_000)}" for _ in range(604)]
+    rows = [(0, " ".join(original), None, None, None, None)]
+    for i in range(1, 1_001):
+        copy = list(original)
+        for at in range(rng.randrange(60), 604, 61):
+            copy[at] = f"new{i}"
+        rows.append((i, " ".join(copy), None, None, None, None))
+    rng.shuffle(rows)
+    got = near_duplicates(documents(spark, rows)).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(0, 1_001)}
+    assert sum(r.kept for r in got) == 1
+
+
+def test_every_pair_in_a_band_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART_NODES", 4)
+    # Node i is similar to node i + 20 only.
+    sets = [[1_000 * (i % 20) + k for k in range(10)] for i in range(40)]
+    sketched = spark.createDataFrame([(i, i, i, x) for i, x in enumerate(sets)],
+                                     "_row_id long, _row_hash long, node long, shingles array<int>")
+    bands = sketched.select(F.lit(7).alias("band"), "node", F.col("node").alias("root"))
+    links = near_dedup.remaining_links(sketched, bands, 0.8).collect()
+    assert {(min(r), max(r)) for r in links} == {(i, i + 20) for i in range(20)}
+
+
 def test_common_lines(spark):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(SPACES))
