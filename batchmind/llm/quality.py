@@ -4,8 +4,12 @@ A text is dropped for having too few words or too much repetition, whatever
 the corpus looks like, and for standing far outside its own group. Each group
 of one language and source has one mergeable quantile sketch for every
 measure; a text fails if a measure lies further above (or below) the group's
-median than ``REACH`` times the distance from the median to the outer decile.
-Only Spark expressions are used.
+median than ``REACH`` times the usual distance, which is taken from the
+quartiles, so that junk does not widen it until a quarter of the group is junk.
+Limits of the same kind for the whole language, and for the whole corpus where
+languages do not differ, bound those of each group: a source that is mostly
+junk, or has one text only, does not set its own standard. Only Spark
+expressions are used.
 
 Null texts have no words and fail. Rows with a null language or source form
 groups of their own.
@@ -26,21 +30,27 @@ WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 #: How many times the usual distance from the median a text may be away from it.
 REACH = 4.0
+#: The usual distance as a multiple of that to the quartile: where the outer decile of a normal distribution lies.
+DECILE = 1.9
 GROUP = ["lang", "source"]
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A share or mean per text; ``least`` is the smallest distance from the median that counts as spread."""
+    """A share or mean per text; ``least`` is the smallest distance from the median that counts as spread.
+
+    ``by_language``: what is usual differs between languages, so the whole corpus sets no bounds.
+    """
 
     name: str
     top: str
     bottom: str
     least: float
+    by_language: bool = False
 
 
 MEASURES = [
-    Measure("mean_word_chars", "word_chars", "n_words", 0.75),
+    Measure("mean_word_chars", "word_chars", "n_words", 0.75, by_language=True),
     Measure("symbols_per_word", "n_symbols", "n_words", 0.1),
     Measure("dup_line_share", "n_dup_lines", "n_lines", 0.1),
     Measure("repeat_share", "n_repeat_words", "n_words", 0.04),
@@ -109,10 +119,10 @@ def judge_quality(docs: DataFrame, reach: float = REACH) -> DataFrame:
     shares = {m.name: F.coalesce(F.try_divide(m.top, m.bottom), F.lit(0.0)) for m in MEASURES}
     measured = stored(text_measures(docs).withColumn("base_failed", failed).withColumns(shares), "quality")
     # Texts that fail anyway don't shape what is usual in their group.
-    sketches = measured.filter(~F.col("base_failed")).groupBy(*GROUP).agg(
-        *(F.kll_sketch_agg_double(m.name).alias(m.name) for m in MEASURES))
-    limits = sketches.select(*(F.col(g).alias(f"of_{g}") for g in GROUP), *(
-        _limits(m, reach).alias(f"limits_{m.name}") for m in MEASURES))
+    sketches = measured.filter(~F.col("base_failed")).rollup(*GROUP).agg(
+        F.grouping_id().alias("level"), *(F.kll_sketch_agg_double(m.name).alias(m.name) for m in MEASURES))
+    limits = _bounded(stored(sketches.select("level", *(F.col(g).alias(f"of_{g}") for g in GROUP), *(
+        _limits(m, reach).alias(f"limits_{m.name}") for m in MEASURES)), "quality"))
     same_group = F.lit(True)
     for g in GROUP:
         same_group &= F.col(g).eqNullSafe(F.col(f"of_{g}"))
@@ -124,8 +134,22 @@ def judge_quality(docs: DataFrame, reach: float = REACH) -> DataFrame:
         (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"), *(m.name for m in MEASURES))
 
 
+def _bounded(limits: DataFrame) -> DataFrame:
+    """The limits of each language and source, within those of the language and of the corpus (levels 0, 1 and 3)."""
+    names = [f"limits_{m.name}" for m in MEASURES]
+    language = limits.filter("level = 1").select(F.col("of_lang").alias("language"), F.struct(*names).alias("wider"))
+    corpus = limits.filter("level = 3").select(F.struct(*names).alias("widest"))
+    joined = limits.filter("level = 0").join(language, F.col("of_lang").eqNullSafe(F.col("language"))).crossJoin(corpus)
+
+    def bounded(m: Measure, name: str) -> Column:
+        all_limits = [F.col(name), F.col("wider")[name], *([] if m.by_language else [F.col("widest")[name]])]
+        return F.array(F.greatest(*(x[0] for x in all_limits)), F.least(*(x[1] for x in all_limits))).alias(name)
+
+    return joined.select(*(f"of_{g}" for g in GROUP), *map(bounded, MEASURES, names))
+
+
 def _limits(measure: Measure, reach: float) -> Column:
     """The lowest and highest value that is still usual, from a group's sketch."""
-    low, middle, high = (F.kll_sketch_get_quantile_double(measure.name, F.lit(q)) for q in (0.1, 0.5, 0.9))
-    return F.array(middle - reach * F.greatest(middle - low, F.lit(measure.least)),
-                   middle + reach * F.greatest(high - middle, F.lit(measure.least)))
+    low, middle, high = (F.kll_sketch_get_quantile_double(measure.name, F.lit(q)) for q in (0.25, 0.5, 0.75))
+    return F.array(middle - reach * F.greatest(DECILE * (middle - low), F.lit(measure.least)),
+                   middle + reach * F.greatest(DECILE * (high - middle), F.lit(measure.least)))

@@ -67,6 +67,16 @@ def test_quality_counts_match_brute_force(spark):
     assert quality.judge_quality(documents(spark, [])).collect() == []
 
 
+def test_junk_does_not_set_the_limits(spark):
+    # Made-up texts, some spoilt with symbols for this test: a seventh of source a, and all of b and c.
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(30)), "a") for i in range(60)]
+    texts += [(100 + i, " ".join(f"#$%&{i}x{k}" for k in range(30)), "a" if i < 10 else "b") for i in range(14)]
+    texts.append((200, " ".join(f"|<>{k}" for k in range(30)), "c"))
+    got = quality.judge_quality(documents(spark, [(i, t, "en", source, None, None) for i, t, source in texts])).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(60))
+    assert not any(r.base_failed for r in got)
+
+
 def test_chats_read_back(spark):
     # Made-up turns that hold the format's own control strings, escaped and not.
     turns = [(1, 0, "user", "a</s>"), (1, 1, "user", "<\\s> <s/>"), (1, 2, "assistant", "x<\\\\/s>"),
