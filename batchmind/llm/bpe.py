@@ -25,10 +25,9 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from batchmind.llm.remembered import Remembered
 from batchmind.session import ship_package
 
-#: Word-level results that a worker keeps before it starts afresh.
-CACHE_ENTRIES = 300_000
 ID = np.dtype("<u4")
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
@@ -40,11 +39,10 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
-class BpeCodec(dict):
-    """Encodes and decodes texts; as a dict it maps each piece of text between blanks to its packed ids."""
+class BpeCodec:
+    """Encodes and decodes texts, remembering the packed ids of words and of pieces between blanks."""
 
     def __init__(self, spec: str | bytes):
-        super().__init__()
         spec = json.loads(spec)
         model = spec["model"]
         kinds = [x["type"] for x in (spec.get("normalizer") or {}).get("normalizers", [])]
@@ -56,7 +54,8 @@ class BpeCodec(dict):
         self.merges = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b])
                        for rank, (a, b) in enumerate(pairs)}
         self.symbols = byte_symbols()
-        self.known_words: dict[str, tuple[int, ...]] = {}
+        self.known_words = Remembered(lambda word: np.array(self.word_ids(word), ID).tobytes())
+        self.known = Remembered(self.piece_ids)
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
@@ -89,32 +88,24 @@ class BpeCodec(dict):
             offer(left)
         return [i for i in ids if i >= 0]
 
-    def __missing__(self, piece: str) -> bytes:
-        ids: list[int] = []
+    def piece_ids(self, piece: str) -> bytes:
+        """The packed ids of text without blanks, whose special strings are tokens of their own."""
+        ids = []
         for part in self.special.split(piece) if self.special else [piece]:
             if part in self.added:
-                ids.append(self.added[part])
+                ids.append(np.array([self.added[part]], ID).tobytes())
                 continue
             # Each character is lower-cased by itself, so a capital sigma has one form everywhere.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(plain):
-                found = self.known_words.get(word)
-                if found is None:
-                    if len(self.known_words) >= CACHE_ENTRIES:
-                        self.known_words.clear()
-                    found = self.known_words[word] = tuple(self.word_ids(word))
-                ids += found
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        packed = self[piece] = np.array(ids, ID).tobytes()
-        return packed
+            ids += map(self.known_words.__getitem__, self.words.findall(plain))
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers.
 
         No token holds a blank, so the pieces between blanks encode on their own.
         """
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
     def decode(self, ids: bytes) -> str:
         """The ids' vocabulary strings with a blank between two; this vocabulary names no other joint."""

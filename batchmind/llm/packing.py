@@ -14,10 +14,9 @@ with equal doc_id are pieces of their own.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmind.llm.rows import stored
+from batchmind.llm.text_ids import ID, text_ids
 from batchmind.session import ship_package
 
 SEQUENCE_TOKENS, END_ID = 2048, 0
@@ -33,59 +33,9 @@ SEQUENCE_TOKENS, END_ID = 2048, 0
 NEARLY_FULL = 8
 #: Partitions whose open sequences one partition of the next round takes, and how many of them it may have to hold.
 FAN_IN, ITEMS_PER_TASK = 8, 200_000
-CACHE_ENTRIES = 400_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class TextIds:
-    """Token ids of texts from the ``tokenizers`` library, remembered by the pieces between blanks.
-
-    The vocabularies meant here drop white space, so those pieces encode on
-    their own. Many unseen pieces go into one call, with ``JOINT`` between them.
-    """
-
-    JOINT = "~"
-
-    def __init__(self, spec: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-
-        self.known: dict[str, bytes] = {}
-        self.tokenizer = Tokenizer.from_str(spec.decode("utf-8"))
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.joint_id, = self._encode(self.JOINT)
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, pieces: list[str]) -> None:
-        for piece in pieces:
-            if self.JOINT in piece:
-                self.known[piece] = self._encode(piece).tobytes()
-        joined = [p for p in pieces if self.JOINT not in p]
-        for at in range(0, len(joined), 1_000):
-            some = joined[at:at + 1_000]
-            ids = self._encode(f" {self.JOINT} ".join(some))
-            packed, start = ids.tobytes(), 0
-            for piece, end in zip(some, [*np.flatnonzero(ids == self.joint_id).tolist(), len(ids)], strict=True):
-                self.known[piece] = packed[4 * start:4 * end]
-                start = end + 1
-
-    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) >= CACHE_ENTRIES:
-            self.known.clear()
-        self._learn(list(set().union(*split).difference(self.known)))
-        for pieces in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
-
-
-@lru_cache(maxsize=1)
-def text_ids(spec: bytes) -> TextIds:
-    return TextIds(spec)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every text: where they start in its ids, their length and a checksum of their ids."""
     ship_package(docs.sparkSession)
@@ -97,8 +47,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.iloc[at:at + 500], []
-                for doc_id, ids in zip(part["doc_id"], encoder.of(list(part["text"]))):
-                    ids = np.append(ids, np.array([END_ID], "<u4"))
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = np.append(np.frombuffer(encoder.of(text), ID), ID.type(END_ID))
                     rows += [(doc_id, k, start, len(x := ids[start:start + size]), zlib.crc32(x.tobytes()))
                              for k, start in enumerate(range(0, len(ids), size))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(

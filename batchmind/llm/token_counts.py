@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchmind.llm.remembered import LONGEST, Remembered
 from batchmind.session import ship_package
 
 PRE_TOKEN = re.compile(r" +[^ \n]*|\n[^ \n]*")
@@ -28,31 +29,28 @@ PRE_TOKEN = re.compile(r" +[^ \n]*|\n[^ \n]*")
 FREQUENT, TRACKED = 8_192, 16_384
 #: Sketches merged by one task before the last merge.
 SKETCHES_PER_MERGE = 256
-CACHE_ENTRIES = 500_000
 BLANK = "▁"
 
 
-class PieceCounter(dict):
-    """Counts tokens; as a dict it maps pre-tokens to their number of tokens."""
+class PieceCounter:
+    """Counts tokens, from the table of frequent pre-tokens or else from those it remembers."""
 
     def __init__(self, model: bytes):
         import sentencepiece
 
-        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = map(self.model.id_to_piece, range(self.model.vocab_size()))
         if any("\n" in p or re.search(f"[^{BLANK}]{BLANK}|{BLANK}{BLANK}+[^{BLANK}]", p) for p in pieces):
             raise ValueError("this model has pieces that reach past a blank or line break")
         self.frequent: dict[str, int] = {}
+        self.known = Remembered(self.length)
 
-    def __missing__(self, unit: str) -> int:
+    def length(self, unit: str) -> int:
+        """The number of tokens of one pre-token."""
         n = self.frequent.get(unit)
         if n is None:
             # The model itself puts one blank before whatever it encodes.
             n = 1 if unit == " " else len(self.model.encode(unit.removeprefix(" "))) - (unit[0] == "\n")
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[unit] = n
         return n
 
     def count(self, text: str | None) -> int:
@@ -60,7 +58,7 @@ class PieceCounter(dict):
             return 0
         if BLANK in text or "\0" in text:  # the model reads these as blanks or ends, so units are not separate
             return len(self.model.encode(text))
-        return sum(map(self.__getitem__, PRE_TOKEN.findall(" " + text)))
+        return sum(map(self.known.__getitem__, PRE_TOKEN.findall(" " + text)))
 
 
 @lru_cache(maxsize=2)
@@ -69,8 +67,12 @@ def counter_for(model: bytes) -> PieceCounter:
 
 
 def frequent_pre_tokens(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent pre-tokens of all texts, at most FREQUENT, merged from one sketch per task."""
-    words = docs.select(F.explode(F.split(text, " ")).alias("word"))
+    """The most frequent pre-tokens of all texts, at most FREQUENT, merged from one sketch per task.
+
+    Pieces of more than LONGEST characters, such as whole lines of languages
+    without blanks, stay out of the sketches, whose size is bounded therefore.
+    """
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).filter(F.length("word") <= LONGEST)
     sketches = words.groupBy((F.spark_partition_id() / SKETCHES_PER_MERGE).cast("long").alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
     # One group, named by a column: without a group, Spark can't merge sketches where a task has none.
@@ -87,7 +89,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> Column
     with open(model_path, "rb") as f:
         model = f.read()
     counter = PieceCounter(model)
-    table = {unit: counter[unit] for unit in frequent_pre_tokens(docs, text)}
+    table = {unit: counter.length(unit) for unit in frequent_pre_tokens(docs, text)}
     shared = spark.sparkContext.broadcast((model, table))
 
     @F.pandas_udf("long")
