@@ -10,16 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmind.llm import bpe, chat_format, quality, token_counts
+from batchmind.llm.balanced_packing import pack_balanced
 from batchmind.llm.exact_dedup import equal_text_groups
 from batchmind.llm.language import identify_language, train_language_model
 from batchmind.llm.line_dedup import drop_common_lines
 from batchmind.llm.near_dedup import near_duplicates
 from batchmind.llm.packing import pack_sequences, token_pieces
+from batchmind.llm.phrases import collocations
 from batchmind.llm.repeats import remove_repeats
 from batchmind.llm.rows import stored
 from batchmind.sources.tables import read_table
 
-WORD_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_VOCABULARY, BYTE_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
 
@@ -104,3 +106,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = token_pieces(documents(spark, tables_dir), bpe.tokenizer_path(WORD_VOCABULARY))
     return pack_sequences(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def ranked_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases that stand together most beyond chance."""
+    return collocations(documents(spark, tables_dir))
+
+
+def cost_balanced_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in full training sequences that cost about the same."""
+    return stored(pack_balanced(documents(spark, tables_dir), bpe.tokenizer_path(BYTE_VOCABULARY)), "balanced_packing")

@@ -33,19 +33,19 @@ def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 #: Settings while a table is written: free its shuffles afterwards, and hand whole texts to Python in small batches.
-WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-           "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", BATCH: "1000"}
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, batch_rows: int = 1_000) -> DataFrame:
     """``df`` written to the shared folder and read back, which survives lost executors.
 
     What was shuffled to make it is freed at once, so that a job of many steps
-    needs disk for the largest of them only.
+    needs disk for the largest of them only. Python gets ``batch_rows`` rows at a time.
     """
     conf = df.sparkSession.conf
     before = {name: conf.get(name) for name in WRITING}
-    for name, value in WRITING.items():
+    for name, value in (WRITING | {BATCH: str(batch_rows)}).items():
         conf.set(name, value)
     try:
         return materialize(df, df.sparkSession, job)

@@ -1,12 +1,15 @@
 """Tokens, languages, quality, chat formatting and packing on made-up texts."""
 
+import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from corpora import WORDS, documents, made_up_documents
 from pyspark.sql import functions as F
 
-from batchmind.llm import bpe, chat_format, language, packing, quality, token_counts
+from batchmind.llm import balanced_packing, bpe, chat_format, language, packing, quality, remembered, text_ids, token_counts
 
 ROWS = [(r[0], r[1] or "") for r in made_up_documents()]
 TRICKY = ["ΑΣ ΟΔΟΣ", "İstanbul don't", "<|endoftext|>a b<|END", "á ́x", "日本語😀 ４５", "a  b \n c", "▁a ▁", " ", "~ a~b"]
@@ -24,6 +27,29 @@ def test_bpe_matches_the_library_and_decodes(spark):
         assert r.back == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_packed_ids_match_the_library(name):
+    from tokenizers import Tokenizer
+
+    path = bpe.tokenizer_path(name)
+    library, ids = Tokenizer.from_file(path), text_ids.text_ids(open(path, "rb").read())
+    rng = random.Random(6)
+    parts = [*TRICKY, "Hello", "hello", "HELLO,", "don't", "'s", "we'll", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u3000",
+             "123", "x=1;", "é", "e\u0301", "Σ", "ΑΣ", "\x00", "😀", "日本語の文", "~", "<|startoftext|>", "<s>", "\u200b", "İ", "ǅ"]
+    texts = [*parts, *(t for _, t in ROWS), " " * 3_000 + "a" + " \n" * 2_000,
+             *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4_000))]
+    for text in texts:
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
+
+
+def test_remembered_pieces_have_a_limit(monkeypatch):
+    monkeypatch.setattr(remembered, "MOST_BYTES", 5_000)
+    known = remembered.Remembered(len)
+    for i in range(1_000):
+        assert known[f"piece {i}"] == len(f"piece {i}") and known["日" * 500] == 500
+        assert known.bytes <= 5_000 and "日" * 500 not in known
+
+
 def test_token_counts_match_the_library(spark):
     import sentencepiece
 
@@ -35,8 +61,6 @@ def test_token_counts_match_the_library(spark):
 
 
 def test_languages_are_learnt(spark):
-    import random
-
     rng = random.Random(3)
     kinds = {"xx": "abc dé", "yy": "uvw ß"}  # two made-up languages with letters of their own
     rows = [(i, "".join(rng.choices(letters, k=80)), lang, None, None, None)
@@ -107,3 +131,34 @@ def test_packing_is_whole_and_dense(spark):
     assert len(sequences) <= sum(r.length for r in got) // 2048 + 2
     assert packing.pack_sequences(packing.token_pieces(documents(spark, []), bpe.tokenizer_path(
         "word_bpe_49k.json"))).collect() == []
+
+
+def test_balanced_packing_is_whole_and_even(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(balanced_packing, "LOT_TOKENS", 9_000)
+    path = bpe.tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    got = balanced_packing.pack_balanced(documents(spark).repartition(3), path).collect()
+    texts = {text: np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4") for _, text in ROWS}
+    # Each text's ids are cut into pieces without a gap; rows with one doc_id are told apart by their length.
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in got:
+        pieces[r.doc_id, r.doc_tokens].append((r.start, r.length, r.ids_crc32))
+        sequences[r.sequence_id, r.sequence_tokens].append((r.offset, r.length))
+    found = Counter((doc_id, len(texts[text])) for doc_id, text in ROWS)
+    assert {k: sum(length for _, length, _ in v) for k, v in pieces.items()} == {k: k[1] * n for k, n in found.items()}
+    for doc_id, text in ROWS:
+        if found[doc_id, len(texts[text])] == 1:
+            for start, length, crc in pieces[doc_id, len(texts[text])]:
+                assert zlib.crc32(texts[text][start:start + length].tobytes()) == crc
+    for (_, size), parts in sequences.items():
+        ends = np.cumsum([length for _, length in sorted(parts)])
+        assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1].tolist()] and ends[-1] == size
+        assert size == 2048 or size < 2048 and size & (size - 1) == 0
+    assert balanced_packing.pack_balanced(documents(spark, []), path).collect() == []
+
+
+def test_the_cheapest_sequence_comes_first():
+    placed, left = balanced_packing.balance([(0, 0, 6), (1, 0, 5), (2, 0, 3), (3, 0, 2), (4, 0, 1)], [8, 8])
+    assert {(text, s) for text, *_, s, _ in placed} == {(0, 0), (1, 1), (2, 1), (3, 0)} and left == [(4, 0, 1)]
