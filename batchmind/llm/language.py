@@ -29,6 +29,8 @@ LONGEST = 3
 BUCKET_BITS = 14
 #: Labelled texts per language, on average, that the model learns from, and how many of them are landmarks.
 TRAINING_TEXTS, LANDMARKS = 300, 30
+#: The most frequent labels are learnt, and no text with more characters than this.
+MOST_LANGUAGES, LONGEST_TEXT = 100, 20_000
 RIDGE = 1e-2
 BLOCK_TEXTS = 128
 HAS_LETTER = r"\p{L}"
@@ -93,24 +95,30 @@ class KernelClassifier:
 
 
 def train_language_model(docs: DataFrame, usable: Column | None = None) -> KernelClassifier | None:
-    """Learn from about TRAINING_TEXTS texts of each language in ``lang``, chosen by a hash of doc_id.
+    """Learn from about TRAINING_TEXTS texts of each language in ``lang``, chosen by a hash of doc_id and text.
 
     ``usable`` says which rows may be learnt from, by default all with a label.
+    Null or repeated ids change nothing, and rows that repeat are learnt from
+    once. At most twice as many texts as asked for, none longer than
+    LONGEST_TEXT, ever come to the driver.
     """
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER))
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER) & (F.length("text") <= LONGEST_TEXT))
     if usable is not None:
         labelled = labelled.filter(usable)
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(
+        MOST_LANGUAGES).collect()}
     if not sizes:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, TRAINING_TEXTS / n)))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]
-    sample = labelled.filter(drawn).select("text", "lang").toPandas().sort_values(["lang", "text"])
+    place = F.xxhash64(F.coalesce("doc_id", F.lit(0)), "text", "lang")
+    drawn = F.pmod(place, F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]
+    sample = labelled.filter(drawn).select(place.alias("place"), "text", "lang").dropDuplicates(["place"]).orderBy(
+        "place").limit(2 * TRAINING_TEXTS * len(sizes)).toPandas()
     return KernelClassifier.fit(list(sample["text"]), list(sample["lang"])) if len(sample) else None
 
 
 def identify_language(docs: DataFrame, model: KernelClassifier | None, text: str = "text") -> Column:
-    """A column with the struct (lang_pred, score) of each text."""
+    """A column with the struct (lang_pred, score) of each text, which a filter on it does not compute anew."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -128,4 +136,4 @@ def identify_language(docs: DataFrame, model: KernelClassifier | None, text: str
                 scores[at] = found.max(1)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return language_of(F.col(text), F.coalesce(F.col(text).rlike(HAS_LETTER), F.lit(False)))
+    return language_of.asNondeterministic()(F.col(text), F.coalesce(F.col(text).rlike(HAS_LETTER), F.lit(False)))

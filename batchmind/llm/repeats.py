@@ -15,7 +15,10 @@ anchor whose core is repeated.
    them read backwards; neighbours' common prefixes tell which strings agree.
 
 So copies are combined before they meet, and a task holds different
-surroundings of a core only. Null texts count as empty, and rows that repeat
+surroundings of a core only. A core with more than ``CROWD`` of them, such as one
+near the edge of a passage that very many texts quote, has no task of its own:
+there, all strings of LENGTH bytes through the core are counted by hash, which
+tasks do for their own texts first. Null texts count as empty, and rows that repeat
 are texts of their own. What is left of a text is bytes, since a repeated string
 may end inside a character.
 """
@@ -39,6 +42,8 @@ LENGTH, CORE = 200, 100
 BEFORE = LENGTH - CORE
 #: Surroundings compared at once, cut at the end of a core's group.
 BATCH = 20_000
+#: The most surroundings of one core that are sorted in one task.
+CROWD = 20_000
 WINDOW = LENGTH - CORE + 1
 ANCHORS = T.StructType([T.StructField("pos", T.ArrayType(T.IntegerType())), T.StructField("core", T.ArrayType(
     T.LongType())), T.StructField("around", T.ArrayType(T.LongType()))])
@@ -104,6 +109,26 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=[*ROW, "pos", "core", "before", "after"])
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each string of LENGTH bytes through one of the marked cores starts, with its hash."""
+    for batch in batches:
+        for row_id, row_hash, text, marks in zip(batch[ROW[0]], batch[ROW[1]], batch["text"], batch["marks"]):
+            data = np.frombuffer(text.encode("utf-8"), "uint8")
+            start = np.unique(np.array([m["pos"] for m in marks])[:, None] - np.arange(BEFORE + 1))
+            start = start[(start >= 0) & (start + LENGTH <= len(data))]
+            string = ByteHash(data).between(start, start + LENGTH).view("int64")
+            yield pd.DataFrame({ROW[0]: row_id, ROW[1]: row_hash, "start": start, "string": string})
+
+
+def _repeated_strings(sized: DataFrame, marked: DataFrame) -> DataFrame:
+    """Repeated stretches of ``sized`` texts that run through the cores of ``marked``, however many each core has."""
+    marks = marked.groupBy(*ROW).agg(F.collect_list(F.struct("pos")).alias("marks"))
+    strings = stored(sized.select(*ROW, "text").join(marks, ROW).mapInPandas(
+        _strings, f"{ROW[0]} long, {ROW[1]} long, start long, string long"), "repeats")
+    repeated = strings.groupBy("string").count().filter("count > 1").select("string")
+    return strings.join(repeated, "string").select(*ROW, "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def repeated_stretches(before: list[bytes], after: list[bytes]) -> Iterator[tuple[np.ndarray, int]]:
     """Which anchors have a repeated string of LENGTH bytes that starts ``k`` bytes before them, for each k."""
     n = len(before)
@@ -192,7 +217,9 @@ def remove_repeats(docs: DataFrame, *columns: str) -> DataFrame:
     marked = stored(each.join(cores, "core").join(copied, ["core", "around"], "left").select(
         *ROW, "size", "pos", "core", F.col("chosen").isNotNull().alias("whole"),
         (F.col("chosen").isNull() | (F.col("chosen") == place)).alias("compared")), "repeats")
-    to_compare = marked.filter("compared").groupBy(*ROW).agg(F.collect_list(F.struct("pos", "core")).alias("marks"))
+    compared = marked.filter("compared")
+    crowded = stored(compared.groupBy("core").count().filter(F.col("count") > CROWD).select("core"), "repeats")
+    to_compare = compared.join(crowded, "core", "left_anti").groupBy(*ROW).agg(F.collect_list(F.struct("pos", "core")).alias("marks"))
     surroundings = sized.select(*ROW, "text").join(to_compare, ROW).mapInPandas(
         _surroundings, f"{ROW[0]} long, {ROW[1]} long, pos int, core long, before binary, after binary")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -202,7 +229,10 @@ def remove_repeats(docs: DataFrame, *columns: str) -> DataFrame:
     wholly = marked.filter("whole").select(
         *ROW, F.greatest(F.col("pos") - BEFORE, F.lit(0)).cast("long").alias("start"),
         F.least(F.col("pos") + LENGTH, "size").cast("long").alias("end")).filter(F.col("end") - F.col("start") >= LENGTH)
-    stretches = partly.unionByName(wholly).groupBy(*ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = partly.unionByName(wholly)
+    if not crowded.isEmpty():
+        found = found.unionByName(_repeated_strings(sized, compared.join(crowded, "core")))
+    stretches = found.groupBy(*ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(stretches, ROW, "left").select(
         "doc_id", *columns, F.octet_length("text").cast("long").alias("n_bytes"),
         _cut("text", F.col("spans")["start"], F.col("spans")["end"]).alias("cut")).select(

@@ -8,7 +8,7 @@ import pytest
 from corpora import WORDS, documents, made_up_documents
 from pyspark.sql import functions as F
 
-from batchmind.llm import near_dedup
+from batchmind.llm import near_dedup, repeats
 from batchmind.llm.components import connected_components
 from batchmind.llm.exact_dedup import equal_text_groups
 from batchmind.llm.line_dedup import drop_common_lines
@@ -97,7 +97,9 @@ def test_common_lines(spark):
     assert sum(r.n_dropped for r in got) >= 11
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("crowd", [0, 3, 20_000])
+def test_repeated_passages(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     texts = [t.encode() for _, t in ROWS]
     found = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
     want = Counter()

@@ -9,7 +9,7 @@ import pytest
 from corpora import WORDS, documents, made_up_documents
 from pyspark.sql import functions as F
 
-from batchmind.llm import balanced_packing, bpe, chat_format, language, packing, quality, remembered, text_ids, token_counts
+from batchmind.llm import balanced_packing, bpe, chat_format, language, packing, quality, queries, remembered, text_ids, token_counts
 
 ROWS = [(r[0], r[1] or "") for r in made_up_documents()]
 TRICKY = ["ΑΣ ΟΔΟΣ", "İstanbul don't", "<|endoftext|>a b<|END", "á ́x", "日本語😀 ４５", "a  b \n c", "▁a ▁", " ", "~ a~b"]
@@ -75,6 +75,38 @@ def test_languages_are_learnt(spark):
     assert nothing.select(language.identify_language(nothing, None)["lang_pred"]).first()[0] == "und"
 
 
+def test_kernel_is_the_cosine_of_shared_ngrams():
+    texts = ["Eins, zwei!", "zwei eins", "uno dos", "x", "日本"]
+
+    def grams(text):
+        plain = [b + 32 if 65 <= b < 91 else b if b > 127 or chr(b).isalpha() else 32 for b in text.encode()]
+        return {tuple(plain[i:i + n]) for n in (1, 2, 3) for i in range(len(plain) - n + 1)}
+
+    found = language.presence([t.encode() for t in texts])
+    want = [[len(grams(a) & grams(b)) / (len(grams(a)) * len(grams(b))) ** 0.5 for b in texts] for a in texts]
+    assert np.allclose(found @ found.T, want, atol=0.05)  # n-grams may share a bucket
+
+
+def test_held_out_labels_are_never_learnt(spark, tmp_path):
+    rows = [(i, random.Random(i).choice(["abc def ", "uvw xyz "]) * 9, "en", None, None, None) for i in range(80)]
+    rows = [(i, t, "secret" if zlib.crc32(str(i).encode()) % 4 == 2 else "en" if t < "b" else "fr", *rest) for i, t, _, *rest in rows]
+    documents(spark, rows).withColumn("n_chars", F.lit(1).cast("long")).write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.document_languages(spark, str(tmp_path)).collect()
+    labels = {i: lang for i, _, lang, *_ in rows}
+    assert {r.doc_id for r in got if r.held_out} == {i for i, lang in labels.items() if lang == "secret"}
+    assert {r.lang_pred for r in got} == {"en", "fr"}
+    assert all(r.held_out or r.lang_pred == labels[r.doc_id] for r in got)
+
+
+def test_null_and_repeated_ids_do_not_crowd_the_sample(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language.KernelClassifier, "fit", lambda texts, langs: sizes.append((len(texts), len(set(texts)))))
+    rows = [(None if i % 2 else 7, f"text {'abcdefghij'[i % 10]} {i}", "en", None, None, None) for i in range(6_000)]
+    language.train_language_model(documents(spark, [*rows, *rows[:2_000]]))
+    language.train_language_model(documents(spark, [rows[0]] * 3_000))
+    assert 200 < sizes[0][0] < 600 and sizes[0][0] == sizes[0][1] and all(n <= 1 for n, _ in sizes[1:])
+
+
 def test_quality_counts_match_brute_force(spark):
     want = Counter()
     for doc_id, text in ROWS:
