@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchmind.llm.bpe import tokenizer_path
 from batchmind.llm.exact_dedup import equal_text_groups
-from batchmind.llm.language import UNKNOWN, identify_language, train_language_model
+from batchmind.llm.language import HAS_LETTER, UNKNOWN, identify_language, train_language_model
 from batchmind.llm.near_dedup import near_duplicates
 from batchmind.llm.packing import pack_sequences, token_pieces
 from batchmind.llm.queries import WORD_VOCABULARY, documents
@@ -19,35 +19,49 @@ from batchmind.llm.repeats import as_text, remove_repeats
 from batchmind.llm.rows import only_rows, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Characters from which on a text's language score says something, the share of labelled texts that score unusually
+#: low, and the part of their score below which a text is in no language.
+LEAST_JUDGED, UNUSUAL, MARGIN = 100, 0.001, 0.85
 
 
 def readable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language, and fill in the language of those without a label."""
-    model = train_language_model(docs)
-    if model is None:  # no label to learn from
-        return docs.select(COLUMNS)
-    found = docs.withColumn("found", identify_language(docs, model)["lang_pred"]).filter(F.col("found") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "found")).select(COLUMNS)
+    """Drop documents in no language, and fill in the language of those without a label.
+
+    Null texts and those without a letter go. Of the others, those go that are
+    less like any language than labelled texts ever are: a quarter of these is
+    held out, and the limit lies well below the scores of nearly all of them.
+    Texts too short to tell stay, and so do all with letters where no text has a label.
+    """
+    held_out = F.pmod(F.xxhash64("doc_id", "text"), F.lit(4)) == 0
+    model = train_language_model(docs, ~held_out)
+    if model is None:
+        return docs.filter(F.col("text").rlike(HAS_LETTER)).select(COLUMNS)
+    long = F.length("text") >= LEAST_JUDGED
+    scored = stored(docs.select(*COLUMNS, (held_out & long & F.col("lang").isNotNull()).alias("tests"),
+                                identify_language(docs, model).alias("found")), "corpus_language_scores")
+    usual = scored.filter("tests").agg(F.percentile_approx("found.score", F.lit(UNUSUAL), F.lit(10_000))).first()[0] or 0.0
+    kept = scored.filter((F.col("found.lang_pred") != UNKNOWN) & (~long | (F.col("found.score") >= MARGIN * usual)))
+    return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(COLUMNS)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts; null texts equal empty ones."""
     return only_rows(docs, equal_text_groups(docs).filter("kept")).select(COLUMNS)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates; texts without words are in none."""
     return only_rows(docs, near_duplicates(docs).filter("kept")).select(COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of all texts."""
+    """Cut passages that occur more than once out of all texts; null texts become empty."""
     cut = remove_repeats(docs, "lang", "source")
     return cut.withColumn("text", as_text("kept")).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place all texts in sequences of equal size."""
+    """Place all texts in sequences of equal size; a null or empty text is its end mark alone."""
     return pack_sequences(token_pieces(docs, tokenizer_path(WORD_VOCABULARY)))
 
 
