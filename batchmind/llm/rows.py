@@ -7,7 +7,7 @@ by this key gives every row its own exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmind.operators.persist import materialize
@@ -16,18 +16,20 @@ ROW = ["_row_id", "_row_hash"]
 NO_ID = -(2**63)
 
 
-def keyed(docs: DataFrame, *columns: str, text: str = "text") -> DataFrame:
+def row_key(text: str = "text") -> list[Column]:
+    """The columns of ROW."""
+    return [F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias(ROW[0]),
+            F.xxhash64(F.coalesce(text, F.lit(""))).alias(ROW[1])]
+
+
+def keyed(docs: DataFrame, *columns: str | Column, text: str = "text") -> DataFrame:
     """ROW, doc_id and ``text`` (null: empty), with ``columns`` kept; other columns are left out."""
-    plain = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias(ROW[0]), F.xxhash64(plain).alias(ROW[1]),
-                       "doc_id", plain.alias("text"), *columns)
+    return docs.select(*row_key(text), "doc_id", F.coalesce(text, F.lit("")).alias("text"), *columns)
 
 
 def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ROW is in ``kept``, with all their columns; of rows that repeat, one."""
-    key = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias(ROW[0]),
-                   F.xxhash64(F.coalesce("text", F.lit(""))).alias(ROW[1]))
-    found = docs.select(key.alias("key"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    found = docs.select(F.struct(*row_key()).alias("key"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
     keys = kept.select(F.struct(*ROW).alias("key")).distinct()
     return found.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 

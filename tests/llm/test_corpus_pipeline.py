@@ -73,10 +73,10 @@ def test_cut_characters_leave_no_trace(spark):
 
 def test_each_text_is_classified_once(spark, monkeypatch):
     plans = []
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, job: plans.append(df) or df.limit(0))
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, job: plans.append(df) or df)
     rows = [(i, "abc" * 9, "xx", None, None, None) for i in range(40)]
     corpus_pipeline.readable(spark, as_documents(spark, rows), "")
-    assert plans[0].filter("found.score > 0")._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert len(plans) == 1 and plans[0].filter("found.score > 0")._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
