@@ -16,7 +16,7 @@ from batchmind.llm.near_dedup import near_duplicates
 from batchmind.llm.packing import pack_sequences, token_pieces
 from batchmind.llm.queries import WORD_VOCABULARY, documents
 from batchmind.llm.repeats import as_text, remove_repeats
-from batchmind.llm.rows import only_rows, stored
+from batchmind.llm.rows import ROW, keyed, only_rows, row_key, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Characters from which on a text's language score says something, the share of labelled texts that score unusually
@@ -36,12 +36,17 @@ def readable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     model = train_language_model(docs, ~held_out)
     if model is None:
         return docs.filter(F.col("text").rlike(HAS_LETTER)).select(COLUMNS)
-    long = F.length("text") >= LEAST_JUDGED
-    scored = stored(docs.select(*COLUMNS, (held_out & long & F.col("lang").isNotNull()).alias("tests"),
-                                identify_language(docs, model).alias("found")), "corpus_language_scores")
-    usual = scored.filter("tests").agg(F.percentile_approx("found.score", F.lit(UNUSUAL), F.lit(10_000))).first()[0] or 0.0
-    kept = scored.filter((F.col("found.lang_pred") != UNKNOWN) & (~long | (F.col("found.score") >= MARGIN * usual)))
-    return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(COLUMNS)
+    # Only what was found is written, not the texts; rows with one key have one text.
+    found = stored(keyed(docs, held_out.alias("held_out"), "lang").select(
+        *ROW, "lang", "held_out", (F.length("text") >= LEAST_JUDGED).alias("long"), identify_language(docs, model).alias("found")),
+        "corpus_language")
+    usual = found.filter("held_out and long and lang is not null").agg(
+        F.percentile_approx("found.score", F.lit(UNUSUAL), F.lit(10_000))).first()[0] or 0.0
+    gone = (F.col("found.lang_pred") == UNKNOWN) | F.col("long") & (F.col("found.score") < MARGIN * usual)
+    changed = found.withColumn("gone", gone).filter("gone or lang is null").groupBy(*ROW).agg(
+        F.any_value("gone").alias("gone"), F.any_value("found.lang_pred").alias("lang_pred"))
+    return docs.select(*COLUMNS, *row_key()).join(changed, ROW, "left").filter(
+        ~F.coalesce("gone", F.lit(False))).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
