@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmind.backends.detectors import HashingDetectorSpec, HashingEndpointSpec
@@ -17,6 +16,7 @@ from batchmind.operators import images as im
 from batchmind.operators.persist import materialize, write_table
 from batchmind.operators.remote import score_remote
 from batchmind.session import run_dir
+from batchmind.sources.named_files import write_named_files
 from batchmind.sources.tables import read_table
 
 
@@ -109,48 +109,27 @@ def crop_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crop_archives(read_table(spark, tables_dir, "detections"), _images(spark, tables_dir))
 
 
-def archive_file_name(image_id: int, endpoint_name: str, scored_micros: int) -> str:
+def archive_file_name(image_id: Column, endpoint_name: Column, scored_at: Column) -> Column:
     """File name of a scoring's archive, another one for every key: the time counts microseconds since 1970 (UTC)."""
-    return f"{image_id}_{quote(endpoint_name, safe='')}_{scored_micros}.zip"
+    return F.concat_ws("_", image_id, F.url_encode(endpoint_name), F.concat(F.unix_micros(scored_at), F.lit(".zip")))
 
 
-def write_archives(archives_df: DataFrame, folder: str) -> DataFrame:
+def write_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write each archive as one file in ``folder``; rows of key, path and size.
 
-    Each file is committed by an atomic rename, so a retried or rerun task
-    leaves exactly one complete file per key.
+    Either all files appear, each complete, or the job fails and leaves none. A
+    rerun replaces them. ``archives`` is read twice, so it should be a written table.
     """
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    from batchmind.operators.archives import write_atomic
-    from batchmind.session import ship_package
-
-    ship_package()
-    schema = T.StructType([
-        T.StructField("image_id", T.LongType()), T.StructField("endpoint_name", T.StringType()),
-        T.StructField("micros", T.LongType()), T.StructField("path", T.StringType()),
-        T.StructField("size", T.LongType())])
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for image_id, ep, micros, data in zip(pdf["image_id"], pdf["endpoint_name"], pdf["micros"], pdf["archive"]):
-                path = write_atomic(folder, archive_file_name(image_id, ep, micros), bytes(data))
-                rows.append((image_id, ep, micros, path, len(data)))
-            yield pd.DataFrame(rows, columns=schema.names)
-
-    written = archives_df.select("image_id", "endpoint_name", F.unix_micros("scored_at").alias("micros"), "archive")
-    return written.mapInPandas(run, schema).select(
-        "image_id", "endpoint_name", F.timestamp_micros("micros").alias("scored_at"), "path", "size")
+    name = archive_file_name(F.col("image_id"), F.col("endpoint_name"), F.col("scored_at"))
+    write_named_files(archives.select(name.alias("name"), F.col("archive").alias("content")), folder)
+    return archives.select("image_id", "endpoint_name", "scored_at", F.concat(F.lit(folder.rstrip("/") + "/"), name).alias("path"),
+                           F.col("archive_size").alias("size"))
 
 
 def archive_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scoring's crop archive written as one file, with the written paths and sizes."""
-    base = run_dir(spark, "archive_sink")
-    written = write_archives(crop_archive_job(spark, tables_dir), os.path.join(base, "archives"))
-    write_table(written, os.path.join(base, "manifest"))
-    return spark.read.parquet(os.path.join(base, "manifest"))
+    archives = crop_archive_job(spark, tables_dir).withColumn("archive_size", F.octet_length("archive").cast("long"))
+    return write_archives(materialize(archives, spark, "archive_sink"), os.path.join(run_dir(spark, "archive_sink"), "archives"))
 
 
 def image_annotate_job(spark: SparkSession, tables_dir: str) -> DataFrame:

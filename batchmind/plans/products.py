@@ -12,6 +12,7 @@ from batchmind.backends.text import HashingChoiceSpec
 from batchmind.functions.barcodes import ean13_check_ok, is_13_digits
 from batchmind.functions.text import strip_ascii_space, strip_space
 from batchmind.operators.llm import choice_column
+from batchmind.operators.name_matching import most_similar_names
 from batchmind.operators.persist import write_table
 from batchmind.session import run_dir
 from batchmind.sources.tables import read_table
@@ -130,3 +131,24 @@ def unify_names(spark: SparkSession, master: DataFrame, base: str, spec=HashingC
 def product_name_unify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid barcode with the one product name it goes by, where that can be settled."""
     return unify_names(spark, read_table(spark, tables_dir, "product_master"), run_dir(spark, "product_names"))
+
+
+#: How alike a title and a name must be to mean the same product.
+SAME_PRODUCT = 0.5
+
+
+def listing_barcodes(listings: DataFrame, master: DataFrame) -> DataFrame:
+    """Each listing's most similar product of the master: its barcode, if it is similar enough and the only one."""
+    valid = validate_barcodes(master).filter(F.col("reason").isNull())
+    found = most_similar_names(listings.select(F.col("listing_id").alias("id"), F.col("title").alias("text")),
+                               valid.select(F.col("jan_code_clean").alias("label"), F.col("name").alias("text")))
+    outcome = (F.when(F.col("similarity") < SAME_PRODUCT, F.lit("unmatched"))
+               .when(F.col("first_label") != F.col("last_label"), F.lit("ambiguous")).otherwise(F.lit("matched")))
+    return found.withColumn("outcome", outcome).select(
+        F.col("id").alias("listing_id"), F.when(F.col("outcome") == "matched", F.col("first_label")).alias("jan_code"),
+        "similarity", "outcome")
+
+
+def listing_barcode_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The barcode of the product that each shop listing's title names, where one product is the most similar."""
+    return listing_barcodes(read_table(spark, tables_dir, "shop_listings"), read_table(spark, tables_dir, "product_master"))

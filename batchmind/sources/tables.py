@@ -127,6 +127,20 @@ RECEIPT_PHOTOS = T.StructType([
     T.StructField("uploaded_at", TS),
 ])
 
+RECEIPT_CLAIMS = T.StructType([
+    T.StructField("claim_id", T.LongType()),
+    T.StructField("shop_code", T.StringType()),
+    T.StructField("receipt", T.BinaryType()),
+    T.StructField("claimed_at", TS),
+])
+
+SHOP_LISTINGS = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("shop_code", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("listed_at", TS),
+])
+
 SCHEMAS = {
     "feedback": FEEDBACK,
     "llm_calls": LLM_CALLS,
@@ -138,6 +152,8 @@ SCHEMAS = {
     "chat_calls": CHAT_CALLS,
     "endpoint_prices": ENDPOINT_PRICES,
     "receipt_photos": RECEIPT_PHOTOS,
+    "receipt_claims": RECEIPT_CLAIMS,
+    "shop_listings": SHOP_LISTINGS,
     "product_master": PRODUCT_MASTER,
     "model_endpoints": MODEL_ENDPOINTS,
 }

@@ -71,11 +71,15 @@ def epoch_sink(path: str):
     return write
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key in an epoch table."""
-    if not any(n.startswith("epoch=") for n in storage.list_names(spark, path)):
-        return None
-    rows = spark.read.parquet(path)
+def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: str) -> DataFrame:
+    """The newest version of every key in an epoch table, which is empty before the first batch.
+
+    ``values`` are the names and types of all columns, keys included.
+    """
+    if any(n.startswith("epoch=") for n in storage.list_names(spark, path)):
+        rows = spark.read.schema(f"{values}, epoch long").parquet(path)
+    else:
+        rows = spark.createDataFrame([], f"{values}, epoch long")
     rest = [c for c in rows.columns if c not in keys and c != "epoch"]
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("epoch")).alias("b"))
     return best.select(*keys, "b.*")

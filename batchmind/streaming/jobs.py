@@ -80,7 +80,8 @@ def count_feedback_daily(spark: SparkSession, source: str, table: str, checkpoin
 
 def daily_feedback_counts(spark: SparkSession, table: str) -> DataFrame:
     """Rows and distinct items per shop and day from the stream's latest counts."""
-    per = latest_by_key(spark, table, ["shop_code", "day", "feedback_id"])
+    per = latest_by_key(spark, table, ["shop_code", "day", "feedback_id"],
+                        "shop_code string, day date, feedback_id long, n long")
     return per.groupBy("shop_code", "day").agg(F.sum("n").cast("long").alias("n_rows"),
                                                F.count(F.lit(1)).alias("n_feedback"))
 
@@ -117,7 +118,8 @@ def track_endpoint_health(spark: SparkSession, source: str, table: str, checkpoi
 
 def endpoint_health(spark: SparkSession, table: str) -> DataFrame:
     """Each endpoint's latest hourly counts with the failure share."""
-    cur = latest_by_key(spark, table, ["endpoint_name", "window_start"])
+    cur = latest_by_key(spark, table, ["endpoint_name", "window_start"],
+                        "endpoint_name string, window_start timestamp, n_requests long, n_failed long")
     return cur.withColumn("p_failed", F.col("n_failed") / F.col("n_requests"))
 
 

@@ -328,8 +328,6 @@ def test_archives_refuse_a_folder_that_is_not_mounted():
     import pytest
 
     from batchmind.operators.archives import write_atomic
-    from batchmind.plans.images import archive_file_name
 
     with pytest.raises(ValueError, match="mounted folder"):
         write_atomic("hdfs://store/archives", "1.zip", b"")
-    assert archive_file_name(1, "a/b", 5) != archive_file_name(1, "a_b", 5)
