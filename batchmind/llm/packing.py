@@ -1,7 +1,7 @@
 """Packing token sequences of fixed size by hierarchical best fit.
 
 Texts become token ids with an end id after each; only those longer than a
-sequence are cut, into whole sequences and a rest. Every partition packs its
+sequence are cut, into whole sequences and a rest. Every task packs its
 own pieces, the longest first, each into the fullest sequence that still has
 room. Sequences with hardly any room left are done. The others go on as single
 items to fewer partitions, which pack them again, until one partition has seen
@@ -110,8 +110,11 @@ def pack_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece with its sequence_id and its offset there; sequences have no gaps before their end."""
     spark = pieces.sparkSession
     ship_package(spark)
-    packed = stored(_pack_round(pieces, 0, size, last=False), "packing")
-    tasks, done = packed.select(F.shiftright("sequence_id", 32).alias("task")).distinct().count(), []
+    # Written first: a task that cuts and packs at once would need two Python workers.
+    pieces = stored(pieces, "packing")
+    tasks, done = pieces.count() // ITEMS_PER_TASK + 1, []
+    dealt = pieces.repartition(tasks, "doc_id", "piece", "ids_crc32").sortWithinPartitions("doc_id", "piece", "ids_crc32")
+    packed = stored(_pack_round(dealt, 0, size, last=tasks == 1), "packing")
     for depth in range(1, 100):
         done.append(packed.filter("not open"))
         left = packed.filter("open").drop("open")

@@ -14,15 +14,17 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import regex
 
 from batchmind.llm.bpe import NORMALIZERS, byte_symbols
-from batchmind.llm.remembered import Remembered
+from batchmind.llm.remembered import LONGEST
 
 ID = np.dtype("<u4")
+#: Bytes that the ids of all remembered pieces may take, and what Python needs for one besides its characters and ids.
+MOST_BYTES, PIECE_BYTES = 96 << 20, 200
 END = "\0"
 #: How byte-level vocabularies with blanks split text before they merge.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -74,16 +76,12 @@ class TextIds:
     """Encodes texts to packed little-endian 32-bit ids under one vocabulary file."""
 
     def __init__(self, spec: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(spec.decode("utf-8"))
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.spec = spec
         content = json.loads(spec)
         model, suffix = content["model"], content["model"].get("end_of_word_suffix")
         self.special = re.compile("|".join(re.escape(x["content"]) for x in content["added_tokens"]) or r"(?!)")
-        self.known = Remembered()
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         kinds = [x["type"] for x in (content.get("normalizer") or {}).get("normalizers", [])]
         self.by_word = bool(suffix)
         if self.by_word and kinds == NORMALIZERS:
@@ -95,6 +93,17 @@ class TextIds:
         else:
             raise ValueError("expected a byte-level BPE vocabulary, either plain or of lower-cased words")
 
+    @cached_property
+    def library(self):
+        """The library's own tokenizer, which only few texts need."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.spec.decode("utf-8"))
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID).tobytes()
 
@@ -106,7 +115,7 @@ class TextIds:
         """The ids of each piece's lower-cased words, all encoded at once."""
         # Each character is lower-cased by itself, so a capital sigma has one form everywhere.
         plain = unicodedata.normalize("NFC", " ".join(pieces)).replace("Σ", "σ").lower().split(" ")
-        words = list(map(self.words.findall, plain))
+        words = [[p] if p.isalpha() else self.words.findall(p) for p in plain]
         ranks = self.merged.ranks("".join([w + END for found in words for w in found]))
         ends = np.r_[0, np.flatnonzero(self.merged.limits[ranks]) + 1]
         return _cut(self.merged.ids[ranks].tobytes(), ends[np.cumsum(list(map(len, words)))].tolist())
@@ -123,15 +132,26 @@ class TextIds:
         return _cut(self.merged.ids[ranks].tobytes(), [*starts[1:].tolist(), len(ranks)])
 
     def _joined(self, pieces: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.get, pieces))
-        except TypeError:  # some are not known
-            new = [p for p in set(pieces) if p not in self.known]
-            found = dict(zip(new, self._of_words(new) if self.by_word else self._after_blanks(new)))
-            ids = b"".join([found[p] if p in found else self.known[p] for p in pieces])
-            for piece, packed in found.items():
-                self.known.keep(piece, packed)
-            return ids
+        new = list(set(pieces).difference(self.known))
+        if not new:
+            return b"".join(map(self.known.__getitem__, pieces))
+        found = self._of_words(new) if self.by_word else self._after_blanks(new)
+        self.known.update(zip(new, found))
+        ids = b"".join(map(self.known.__getitem__, pieces))
+        self._forget(new, found)
+        return ids
+
+    def _forget(self, new: list[str], found: list[bytes]) -> None:
+        """Keep what is known within MOST_BYTES: long pieces go at once, and all others when there are too many."""
+        size = sum(map(len, new))
+        if size > LONGEST:
+            for piece in [p for p in new if len(p) > LONGEST]:
+                size -= len(piece)
+                del self.known[piece]
+        self.known_bytes += len(new) * PIECE_BYTES + size * 4 + sum(map(len, found))
+        if self.known_bytes > MOST_BYTES:
+            self.known.clear()
+            self.known_bytes = 0
 
     def of(self, text: str | None) -> bytes:
         """The text's packed ids; null has none."""

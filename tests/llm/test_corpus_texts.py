@@ -28,11 +28,13 @@ def test_bpe_matches_the_library_and_decodes(spark):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_packed_ids_match_the_library(name):
+@pytest.mark.parametrize("most_bytes", [30_000, 48 << 20])
+def test_packed_ids_match_the_library(monkeypatch, name, most_bytes):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(text_ids, "MOST_BYTES", most_bytes)
     path = bpe.tokenizer_path(name)
-    library, ids = Tokenizer.from_file(path), text_ids.text_ids(open(path, "rb").read())
+    library, ids = Tokenizer.from_file(path), text_ids.TextIds(open(path, "rb").read())
     rng = random.Random(6)
     parts = [*TRICKY, "Hello", "hello", "HELLO,", "don't", "'s", "we'll", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u3000",
              "123", "x=1;", "é", "e\u0301", "Σ", "ΑΣ", "\x00", "😀", "日本語の文", "~", "<|startoftext|>", "<s>", "\u200b", "İ", "ǅ"]
@@ -40,6 +42,7 @@ def test_packed_ids_match_the_library(name):
              *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4_000))]
     for text in texts:
         assert np.frombuffer(ids.of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
+        assert ids.known_bytes <= most_bytes and all(len(p) <= remembered.LONGEST for p in ids.known)
 
 
 def test_remembered_pieces_have_a_limit(monkeypatch):
