@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,6 @@ CROWD = 20_000
 WINDOW = LENGTH - CORE + 1
 ANCHORS = T.StructType([T.StructField("pos", T.ArrayType(T.IntegerType())), T.StructField("core", T.ArrayType(
     T.LongType())), T.StructField("around", T.ArrayType(T.LongType()))])
-CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
-                    T.StructField("n_spans", T.LongType())])
 
 
 def _slide(x: np.ndarray, pick, back: bool) -> np.ndarray:
@@ -177,31 +175,41 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found(pd.concat(waiting, ignore_index=True))
 
 
-@F.pandas_udf(CUT)
-def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, start, end in zip(texts, starts, ends):
-        data = text.encode("utf-8")
-        if start is None or not len(start):
-            rows.append((data, 0, 0))
-            continue
-        order = np.argsort(start, kind="stable")
-        start, reach = np.asarray(start)[order], np.maximum.accumulate(np.asarray(end)[order])
-        fresh = np.r_[True, start[1:] > reach[:-1]]
-        start, end = start[fresh], reach[np.r_[fresh[1:], True]]
-        kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)]))
-        rows.append((kept, len(data) - len(kept), len(start)))
-    return pd.DataFrame(rows, columns=CUT.names)
-
-
-@F.pandas_udf(T.StringType())
-def as_text(kept: pd.Series) -> pd.Series:
+def _without(text: str, start: np.ndarray | None, end: np.ndarray | None) -> tuple[bytes, int, int]:
+    """What is left of a text without these stretches, its removed bytes and the number of gaps."""
+    data = text.encode("utf-8")
+    if start is None or not len(start):
+        return data, 0, 0
+    order = np.argsort(start, kind="stable")
+    start, reach = np.asarray(start)[order], np.maximum.accumulate(np.asarray(end)[order])
+    fresh = np.r_[True, start[1:] > reach[:-1]]
+    start, end = start[fresh], reach[np.r_[fresh[1:], True]]
+    kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)]))
+    return kept, len(data) - len(kept), len(start)
+
+
+def as_text(kept: bytes) -> str:
     """The bytes as text, without what is left of characters that were cut."""
-    return kept.map(lambda x: bytes(x).decode("utf-8", "ignore"))
+    return kept.decode("utf-8", "ignore")
+
+
+def cut_column(text: bool, *columns: str | Column) -> Column:
+    """struct(kept, n_removed, n_spans) of texts, starts and ends; ``kept`` is bytes or, with ``text``, a string."""
+
+    @F.pandas_udf(f"kept {'string' if text else 'binary'}, n_removed long, n_spans long")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        kept, n_removed, n_spans = zip(*map(_without, texts, starts, ends)) if len(texts) else ((), (), ())
+        return pd.DataFrame({"kept": pd.Series(map(as_text, kept) if text else kept, dtype=object),
+                             "n_removed": np.array(n_removed, "int64"), "n_spans": np.array(n_spans, "int64")})
+
+    return cut(*columns)
+
 
+def remove_repeats(docs: DataFrame, *columns: str, text: bool = False) -> DataFrame:
+    """doc_id and ``columns`` with ``kept``, n_bytes, n_removed and n_spans (removed stretches).
 
-def remove_repeats(docs: DataFrame, *columns: str) -> DataFrame:
-    """doc_id and ``columns`` with ``kept`` (bytes), n_bytes, n_removed and n_spans (removed stretches)."""
+    ``kept`` is bytes or, with ``text``, a string without the rest of characters that were cut.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     texts = keyed(docs, *columns)
@@ -235,5 +243,5 @@ def remove_repeats(docs: DataFrame, *columns: str) -> DataFrame:
     stretches = found.groupBy(*ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(stretches, ROW, "left").select(
         "doc_id", *columns, F.octet_length("text").cast("long").alias("n_bytes"),
-        _cut("text", F.col("spans")["start"], F.col("spans")["end"]).alias("cut")).select(
+        cut_column(text, "text", F.col("spans")["start"], F.col("spans")["end"]).alias("cut")).select(
         "doc_id", *columns, "n_bytes", "cut.*")

@@ -66,9 +66,8 @@ def test_one_of_the_rows_that_repeat_is_kept(spark):
     assert len(got) == len({(r[0], r[1] or "") for r in made_up_documents()})
 
 
-def test_cut_characters_leave_no_trace(spark):
-    cut = spark.createDataFrame([(1, "é".encode()[1:] + b"ab" + "日".encode()[:2]), (2, b"")], "doc_id long, kept binary")
-    assert [r[0] for r in cut.orderBy("doc_id").select(as_text("kept")).collect()] == ["ab", ""]
+def test_cut_characters_leave_no_trace():
+    assert as_text("é".encode()[1:] + b"ab" + "日".encode()[:2]) == "ab" and as_text(b"") == ""
 
 
 def test_each_text_is_classified_once(spark, monkeypatch):
