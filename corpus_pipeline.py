@@ -15,7 +15,7 @@ from batchmind.llm.language import HAS_LETTER, UNKNOWN, identify_language, train
 from batchmind.llm.near_dedup import near_duplicates
 from batchmind.llm.packing import pack_sequences, token_pieces
 from batchmind.llm.queries import WORD_VOCABULARY, documents
-from batchmind.llm.repeats import as_text, remove_repeats
+from batchmind.llm.repeats import remove_repeats
 from batchmind.llm.rows import ROW, keyed, only_rows, row_key, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -61,8 +61,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of all texts; null texts become empty."""
-    cut = remove_repeats(docs, "lang", "source")
-    return cut.withColumn("text", as_text("kept")).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    cut = remove_repeats(docs, "lang", "source", text=True)
+    return cut.withColumnRenamed("kept", "text").withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
