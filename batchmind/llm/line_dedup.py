@@ -132,9 +132,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     shards = max(4 * tasks, counts.count() // SHARD_KEYS + 1)
     shard = F.pmod(F.shiftright("line", 20), F.lit(shards)).alias("shard")
     rare = lines.select(*ROW, F.explode(less_common("lines")).alias("line"))
-    none = F.lit(None).cast("long")
-    entries = counts.select(shard, "line", "n_docs", *(none.alias(c) for c in ROW)).unionByName(
-        rare.select(shard, "line", none.alias("n_docs"), *ROW))
+    # Only n_docs may be null: pandas turns integers beside nulls into floats, which can't hold 64-bit keys.
+    entries = counts.select(shard, "line", "n_docs", *(F.lit(0).cast("long").alias(c) for c in ROW)).unionByName(
+        rare.select(shard, "line", F.lit(None).cast("long").alias("n_docs"), *ROW))
     hits = entries.repartition(tasks, "shard").sortWithinPartitions("shard", F.col("n_docs").isNull()).mapInPandas(
         _look_up, f"{ROW[0]} long, {ROW[1]} long, line long")
     found = hits.groupBy(*ROW).agg(F.collect_set("line").alias("found"))

@@ -8,7 +8,7 @@ import pytest
 from corpora import WORDS, documents, made_up_documents
 from pyspark.sql import functions as F
 
-from batchmind.llm import near_dedup, repeats
+from batchmind.llm import line_dedup, near_dedup, repeats
 from batchmind.llm.components import connected_components
 from batchmind.llm.exact_dedup import equal_text_groups
 from batchmind.llm.line_dedup import drop_common_lines
@@ -83,7 +83,10 @@ def test_every_pair_in_a_band_is_compared(spark, monkeypatch):
     assert {(min(r), max(r)) for r in links} == {(i, i + 20) for i in range(20)}
 
 
-def test_common_lines(spark):
+@pytest.mark.parametrize("common", [0, 10_000])
+def test_common_lines(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
+
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(SPACES))
 
