@@ -59,6 +59,15 @@ def test_crowded_boxes_and_equal_pictures(spark, monkeypatch):
     assert lookalikes.first_lookalikes(spark.createDataFrame([], "id long, at long, data binary")).collect() == []
 
 
+def test_areas_hold_few_pictures_and_lose_no_lookalike():
+    places = np.random.default_rng(4).normal(0, 15, (4_000, 5))
+    areas = lookalikes.divide(places, 250)
+    home = [x[0] for x in lookalikes.areas_within(areas, places, 0.0)]
+    assert max(home.count(i) for i in set(home)) <= 250
+    near = lookalikes.areas_within(areas, places + 5.9, lookalikes.ALIKE)
+    assert all(i in x for i, x in zip(home, near)) and sum(map(len, near)) < len(places) * len(set(home)) / 2
+
+
 def pairs(text):
     plain = "".join(unicodedata.normalize("NFKC", text or "").lower().split())
     return {plain[i:i + 2] for i in range(len(plain) - 1)}
