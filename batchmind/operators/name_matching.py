@@ -5,7 +5,9 @@ texts share, over the number that either has. Texts as similar as some threshold
 share at least one of their rarest pairs, however these are ordered, if enough of
 them are taken (a prefix filter). So texts and names are joined on their rarest
 pairs, first for a high threshold; only texts that find no name go on to lower
-ones, and the last round joins on all pairs.
+ones, and the last round joins on all pairs. Where two sets meet, what comes after
+that pair on either side limits how many they can share, so most that are not
+similar enough are dropped before they are compared.
 
 Characters are compared after NFKC normalisation, in lower case and without white space.
 """
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from batchmind.operators.persist import materialize
 from batchmind.session import ship_package
 
-THRESHOLDS = (0.5, 0.25, 0.1, 0.0)
+#: Fractions that binary numbers hold exactly, and so their products with sizes.
+THRESHOLDS = (0.75, 0.625, 0.5, 0.375, 0.25, 0.125, 0.0)
 CODE_POINTS = 1 << 21
 
 
@@ -72,14 +75,16 @@ def most_similar_names(texts: DataFrame, names: DataFrame) -> DataFrame:
                           spark, "name_matching", "ordered_texts")
     done = None
     for threshold in THRESHOLDS:
-        asked = waiting.select("pairs", _rarest(threshold).alias("rare"))
-        filed = known.select(F.col("pairs").alias("of_name"), _rarest(threshold).alias("rare_of_name"), "low", "high")
-        met = asked.withColumn("pair", F.explode("rare")).join(filed.withColumn("pair", F.explode("rare_of_name")), "pair")
-        # Two sets can meet at several pairs; the first of these counts.
-        once = met.filter(F.col("pair") == F.array_intersect("rare", "rare_of_name")[0])
+        asked = waiting.select("pairs", F.size("pairs").alias("size"), F.posexplode(_rarest(threshold)).alias("at", "pair"))
+        filed = known.select(F.col("pairs").alias("of_name"), F.size("pairs").alias("size_of_name"), "low", "high",
+                             F.posexplode(_rarest(threshold)).alias("at_of_name", "pair"))
+        # At the first pair that two sets share, they share no more than what either has from there on.
+        most = F.least(F.col("size") - F.col("at"), F.col("size_of_name") - F.col("at_of_name"))
+        either = F.col("size") + F.col("size_of_name")
+        met = asked.join(filed, "pair").filter(most / (either - most) >= threshold)
+        # Sets that meet at several pairs are compared at each, which changes no maximum.
         shared = F.size(F.array_intersect("pairs", "of_name"))
-        similar = once.withColumn("similarity", shared / (F.size("pairs") + F.size("of_name") - shared)).filter(
-            F.col("similarity") >= threshold)
+        similar = met.withColumn("similarity", shared / (either - shared)).filter(F.col("similarity") >= threshold)
         best = similar.groupBy("pairs", "similarity").agg(F.min("low").alias("low"), F.max("high").alias("high")).groupBy(
             "pairs").agg(F.max(F.struct("similarity", "low", "high")).alias("best"))
         found = materialize(best, spark, "name_matching", "found")

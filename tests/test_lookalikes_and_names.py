@@ -99,6 +99,19 @@ def test_listings_get_the_barcode_of_the_most_similar_name(spark, folder):
     assert {r.outcome for r in got} >= {"matched", "unmatched"}
 
 
+def test_rounds_find_the_best_names_at_every_similarity(spark):
+    rng = np.random.default_rng(6)
+    names = ["".join(rng.choice(list("abcdefgh"), rng.integers(2, 14))) for _ in range(60)]
+    titles = ["".join(rng.choice(list("abcdefghij"), rng.integers(1, 16))) for _ in range(120)] + names[:5]
+    got = name_matching.most_similar_names(spark.createDataFrame(list(enumerate(titles)), "id long, text string"),
+                                           spark.createDataFrame([(f"{i:02}", x) for i, x in enumerate(names)], "label string, text string"))
+    for r in got.collect():
+        mine = pairs(titles[r.id])
+        similar = [len(mine & pairs(x)) / max(1, len(mine | pairs(x))) for x in names]
+        best = [f"{i:02}" for i, x in enumerate(similar) if x == max(similar) > 0]
+        assert (r.similarity, r.first_label, r.last_label) == (max(similar), best[0] if best else None, best[-1] if best else None)
+
+
 def test_case_width_and_white_space_do_not_matter(spark):
     master = spark.createDataFrame([(1, "4901234567894", "ｺｰﾋｰ 500ML"), (2, "4901234567894", "Coffee"), (3, "4006381333931", "Tea  Ａ"),
                                     (4, "9780201379624", "tea a"), (5, None, "Soap"), (6, "9780201379624", "")], PRODUCT_MASTER)
