@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from batchmind.llm.byte_hash import ByteHash, blocks, mixed
 from batchmind.llm.components import connected_components
-from batchmind.llm.rows import ROW, keyed, stored
+from batchmind.llm.rows import ROW, keyed, stored, stored_alone
 from batchmind.session import ship_package
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -144,7 +144,7 @@ def undecided(banded: DataFrame, roots: DataFrame) -> DataFrame:
     bands = rooted.groupBy("band").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"), F.min("root").alias("low"),
         F.max("root").alias("high")).filter("n > 2 and low < high").groupBy("n", "nodes").agg(F.min("band").alias("band"))
-    return stored(rooted.join(bands.select("band"), "band"), "near_dedup")
+    return rooted.join(bands.select("band"), "band")
 
 
 def pairs_with_hubs(open_bands: DataFrame, links: DataFrame) -> DataFrame:
@@ -171,8 +171,7 @@ def verified_links(sketched: DataFrame, pairs: DataFrame, similarity: float) ->
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return stored(both.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"),
-                  "near_dedup")
+    return both.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
 def joining_pairs(sets: list[np.ndarray], root: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
@@ -209,22 +208,23 @@ def remaining_links(sketched: DataFrame, open_bands: DataFrame, similarity: floa
         pairs = joining_pairs(list(group["shingles"]), group["root"].to_numpy(), similarity)
         return pd.DataFrame([(node[i], node[j]) for i, j in pairs], columns=["a", "b"], dtype="int64")
 
-    return stored(met.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long"), "near_dedup")
+    return met.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_classes(sketched: DataFrame, similarity: float) -> DataFrame:
     """(node, root) for every node that is linked to another."""
     banded = stored(sketched.filter("node is not null").select("node", F.explode("bands").alias("band")).distinct(),
                     "near_dedup")
-    links = verified_links(sketched, candidate_pairs(banded), similarity)
-    roots = connected_components(links)
+    links = stored_alone("near_dedup", lambda: verified_links(sketched, candidate_pairs(banded), similarity))
+    roots = stored_alone("components", connected_components, links)
     for more in (lambda bands: verified_links(sketched, pairs_with_hubs(bands, links), similarity),
                  lambda bands: remaining_links(sketched, bands, similarity)):
-        open_bands = undecided(banded, roots)
+        open_bands = stored_alone("near_dedup", undecided, banded, roots)
         if open_bands.isEmpty():
             break
-        roots = connected_components(more(open_bands).unionByName(
-            roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        found = stored_alone("near_dedup", more, open_bands).unionByName(
+            roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        roots = stored_alone("components", connected_components, found)
     return roots
 
 
@@ -233,7 +233,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     ship_package(docs.sparkSession)
     kept_columns = f"{ROW[0]} long, {ROW[1]} long, doc_id long, node long, bands array<long>, shingles array<int>"
     sketched = stored(keyed(docs).mapInPandas(_sketch, kept_columns), "near_dedup")
-    roots = near_classes(sketched, similarity)
+    roots = stored_alone("near_dedup", near_classes, sketched, similarity)
     members = stored(sketched.select(*ROW, "doc_id", "node").join(roots, "node", "left").select(
         "doc_id", *ROW, F.coalesce("root", "node").alias("class"), F.monotonically_increasing_id().alias("place")),
         "near_dedup")

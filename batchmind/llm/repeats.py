@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchmind.llm.byte_hash import ByteHash, blocks, mixed
-from batchmind.llm.rows import ROW, keyed, stored
+from batchmind.llm.rows import ROW, keyed, stored, stored_alone
 from batchmind.llm.suffix_sort import common_prefixes, deep_shallow_order
 from batchmind.session import ship_package
 
@@ -205,14 +205,9 @@ def cut_column(text: bool, *columns: str | Column) -> Column:
     return cut(*columns)
 
 
-def remove_repeats(docs: DataFrame, *columns: str, text: bool = False) -> DataFrame:
-    """doc_id and ``columns`` with ``kept``, n_bytes, n_removed and n_spans (removed stretches).
-
-    ``kept`` is bytes or, with ``text``, a string without the rest of characters that were cut.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    texts = keyed(docs, *columns)
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """ROW and ``spans``, the repeated stretches (start, end) of each of the ``keyed`` texts that has any."""
+    spark = texts.sparkSession
     sized = texts.filter(F.octet_length("text") >= LENGTH)
     anchors = stored(sized.select(*ROW, F.octet_length("text").alias("size"), anchors_of("text").alias("found")),
                      "repeats")
@@ -240,7 +235,17 @@ def remove_repeats(docs: DataFrame, *columns: str, text: bool = False) -> DataFr
     found = partly.unionByName(wholly)
     if not crowded.isEmpty():
         found = found.unionByName(_repeated_strings(sized, compared.join(crowded, "core")))
-    stretches = found.groupBy(*ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return found.groupBy(*ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def remove_repeats(docs: DataFrame, *columns: str, text: bool = False) -> DataFrame:
+    """doc_id and ``columns`` with ``kept``, n_bytes, n_removed and n_spans (removed stretches).
+
+    ``kept`` is bytes or, with ``text``, a string without the rest of characters that were cut.
+    """
+    ship_package(docs.sparkSession)
+    texts = keyed(docs, *columns)
+    stretches = stored_alone("repeats", repeated_spans, texts)
     return texts.join(stretches, ROW, "left").select(
         "doc_id", *columns, F.octet_length("text").cast("long").alias("n_bytes"),
         cut_column(text, "text", F.col("spans")["start"], F.col("spans")["end"]).alias("cut")).select(

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, tables_dir), where ``docs`` is what the stage
-before it kept, and is written before the next one reads it.
+before it kept, and is written before the next one reads it. Tables that a stage writes on the way
+are removed before it reads all texts again, so disk is needed for one step at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from batchmind.llm.near_dedup import near_duplicates
 from batchmind.llm.packing import pack_sequences, token_pieces
 from batchmind.llm.queries import WORD_VOCABULARY, documents
 from batchmind.llm.repeats import remove_repeats
-from batchmind.llm.rows import ROW, keyed, only_rows, row_key, stored
+from batchmind.llm.rows import ROW, keyed, only_rows, row_key, stored, stored_alone
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Characters from which on a text's language score says something, the share of labelled texts that score unusually
@@ -51,12 +52,14 @@ def readable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts; null texts equal empty ones."""
-    return only_rows(docs, equal_text_groups(docs).filter("kept")).select(COLUMNS)
+    kept = stored_alone("corpus_copies", lambda: equal_text_groups(docs).filter("kept").select(ROW))
+    return only_rows(docs, kept).select(COLUMNS)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates; texts without words are in none."""
-    return only_rows(docs, near_duplicates(docs).filter("kept")).select(COLUMNS)
+    kept = stored_alone("corpus_near_copies", lambda: near_duplicates(docs).filter("kept").select(ROW))
+    return only_rows(docs, kept).select(COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -81,7 +84,12 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table; the result is where every piece of text went."""
-    docs = documents(spark, tables_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), f"corpus_{name}")
-    return docs
+
+    def after(n: int) -> DataFrame:
+        """What the first ``n`` stages make; the tables of earlier ones are removed once it is written."""
+        if not n:
+            return documents(spark, tables_dir)
+        name, stage = STAGES[n - 1]
+        return stored_alone(f"corpus_{name}", lambda: stage(spark, after(n - 1), tables_dir))
+
+    return after(len(STAGES))

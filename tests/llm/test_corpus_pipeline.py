@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline on made-up documents."""
 
+import os
 import random
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from batchmind.llm.repeats import as_text
-from batchmind.llm.rows import only_rows
+from batchmind.llm.rows import only_rows, stored, stored_alone
+from batchmind.session import remove_run_dir, shared_dir
 
 
 def as_documents(spark, rows):
@@ -78,6 +80,39 @@ def test_each_text_is_classified_once(spark, monkeypatch):
     assert len(plans) == 1 and plans[0].filter("found.score > 0")._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def tables(spark):
+    return {d for d, _, names in os.walk(shared_dir(spark)) if "_SUCCESS" in names}
+
+
+def test_stages_leave_no_table_but_their_result(spark, tmp_path):
+    docs = as_documents(spark, made_up_documents()).select(corpus_pipeline.COLUMNS)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies, corpus_pipeline.without_repeated_passages):
+        before = tables(spark)
+        left = stage(spark, docs, "")
+        assert len(tables(spark) - before) == 1
+        assert left.count() > 0
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = tables(spark)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(tables(spark) - before) == 1 and packed.count() > 0
+
+
+def test_tables_of_a_failed_step_go_and_no_others(spark, tmp_path):
+    before = tables(spark)
+    kept = stored(spark.range(3), "kept")
+
+    def fail():
+        stored(spark.range(3), "step")
+        raise ValueError
+
+    with pytest.raises(ValueError):
+        stored_alone("step", fail)
+    assert len(tables(spark) - before) == 1 and kept.count() == 3
+    with pytest.raises(KeyError):
+        remove_run_dir(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_stages_take_an_empty_table(spark, name, stage):
     assert stage(spark, as_documents(spark, []), "").collect() == []
