@@ -30,6 +30,8 @@ from batchmind.session import ship_package
 FORMAT = "named_files"
 #: Files moved at the same time; on object stores a move is a request of its own.
 MOVES = 16
+#: How often the hidden folder is removed anew when tasks write into it meanwhile.
+CLEANINGS = 20
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -52,6 +54,8 @@ class NamedFilesWriter(DataSourceArrowWriter):
     def __init__(self, folder: str):
         self.folder = folder
         self.staging = f"_staging-{uuid.uuid4().hex}"
+        store, root = open_folder(folder)
+        store.create_dir(posixpath.join(root, self.staging))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, root = open_folder(self.folder)
@@ -62,7 +66,8 @@ class NamedFilesWriter(DataSourceArrowWriter):
                 if not name or "/" in name or name.startswith((".", "_")):
                     raise ValueError(f"not a file name: {name!r}")
                 if not names:
-                    store.create_dir(attempt)
+                    # Fails once the job is over, so that a task that is still being stopped leaves nothing.
+                    store.create_dir(attempt, recursive=False)
                 with store.open_output_stream(posixpath.join(attempt, name)) as out:
                     out.write(content.as_buffer() or b"")
                 names.append(name)
@@ -82,8 +87,14 @@ class NamedFilesWriter(DataSourceArrowWriter):
 
     def _clean(self, store: fs.FileSystem, root: str) -> None:
         staging = posixpath.join(root, self.staging)
-        if store.get_file_info(staging).type == fs.FileType.Directory:
-            store.delete_dir(staging)
+        for left in reversed(range(CLEANINGS)):
+            if store.get_file_info(staging).type != fs.FileType.Directory:
+                break
+            try:
+                store.delete_dir(staging)
+            except OSError:  # a task that is still being stopped has just written there
+                if not left:
+                    raise
 
 
 class NamedFiles(DataSource):
