@@ -7,7 +7,8 @@ them are taken (a prefix filter). So texts and names are joined on their rarest
 pairs, first for a high threshold; only texts that find no name go on to lower
 ones, and the last round joins on all pairs. Where two sets meet, what comes after
 that pair on either side limits how many they can share, so most that are not
-similar enough are dropped before they are compared.
+similar enough are dropped before they are compared. Names that differ only in what
+comes before it are compared as one.
 
 Characters are compared after NFKC normalisation, in lower case and without white space.
 """
@@ -49,10 +50,22 @@ def _rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
     return sets.join(each.groupBy("pairs").agg(F.sort_array(F.collect_list(order))["pair"].alias("ordered")), "pairs")
 
 
-def _rarest(threshold: float) -> Column:
-    """The pairs of which two sets share one if they are as similar as the threshold."""
+def _prefix(size: Column, threshold: float) -> Column:
+    """How many of their rarest pairs sets of some size need to share one if they are as similar as the threshold."""
+    return F.least(size, size - F.ceil(size * threshold).cast("int") + 1)
+
+
+def rests(names: DataFrame) -> DataFrame:
+    """Each name from each of its ``ordered`` pairs on; names of one size with the same rest are one row.
+
+    Two sets have nothing in common before the first pair that they share, so the rest and the size are
+    enough to tell their similarity. Names with a frequent pair often differ only in rarer ones.
+    """
     size = F.size("ordered")
-    return F.slice("ordered", F.lit(1), F.least(size, size - F.ceil(size * threshold).cast("int") + 1))
+    each = names.select("ordered", size.alias("size_of_name"), "low", "high", F.posexplode("ordered").alias("at_of_name", "pair"))
+    return each.groupBy(
+        "pair", "at_of_name", "size_of_name", F.slice("ordered", F.col("at_of_name") + 1, size).alias("rest")).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def most_similar_names(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -70,20 +83,20 @@ def most_similar_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     known = materialize(labelled.filter(F.size("pairs") > 0).groupBy("pairs").agg(
         F.min("low").alias("low"), F.max("high").alias("high")), spark, "name_matching", "names")
     counts = known.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
-    known = materialize(_rarest_first(known, counts), spark, "name_matching", "ordered_names")
+    known = materialize(rests(_rarest_first(known, counts)), spark, "name_matching", "rests_of_names")
     waiting = materialize(_rarest_first(paired.filter(F.size("pairs") > 0).select("pairs").distinct(), counts),
                           spark, "name_matching", "ordered_texts")
     done = None
     for threshold in THRESHOLDS:
-        asked = waiting.select("pairs", F.size("pairs").alias("size"), F.posexplode(_rarest(threshold)).alias("at", "pair"))
-        filed = known.select(F.col("pairs").alias("of_name"), F.size("pairs").alias("size_of_name"), "low", "high",
-                             F.posexplode(_rarest(threshold)).alias("at_of_name", "pair"))
+        asked = waiting.select("pairs", F.size("pairs").alias("size"), F.posexplode(
+            F.slice("ordered", F.lit(1), _prefix(F.size("ordered"), threshold))).alias("at", "pair"))
+        filed = known.filter(F.col("at_of_name") < _prefix(F.col("size_of_name"), threshold))
         # At the first pair that two sets share, they share no more than what either has from there on.
         most = F.least(F.col("size") - F.col("at"), F.col("size_of_name") - F.col("at_of_name"))
         either = F.col("size") + F.col("size_of_name")
         met = asked.join(filed, "pair").filter(most / (either - most) >= threshold)
-        # Sets that meet at several pairs are compared at each, which changes no maximum.
-        shared = F.size(F.array_intersect("pairs", "of_name"))
+        # Sets that meet at several pairs are compared at each. Later ones miss what is shared before, which changes no maximum.
+        shared = F.size(F.array_intersect("pairs", "rest"))
         similar = met.withColumn("similarity", shared / (either - shared)).filter(F.col("similarity") >= threshold)
         best = similar.groupBy("pairs", "similarity").agg(F.min("low").alias("low"), F.max("high").alias("high")).groupBy(
             "pairs").agg(F.max(F.struct("similarity", "low", "high")).alias("best"))

@@ -112,6 +112,24 @@ def test_rounds_find_the_best_names_at_every_similarity(spark):
         assert (r.similarity, r.first_label, r.last_label) == (max(similar), best[0] if best else None, best[-1] if best else None)
 
 
+def test_names_that_differ_only_in_rarer_pairs_are_compared_as_one(spark):
+    names = [([i, 900, 901], f"{i:02}", f"{i:02}") for i in range(20)] + [([900, 901], "x", "y")]
+    filed = name_matching.rests(spark.createDataFrame(names, "ordered array<long>, low string, high string"))
+    rows = {(r.at_of_name, r.size_of_name, tuple(r.rest), r.low, r.high) for r in filed.filter("pair >= 900").collect()}
+    assert rows == {(1, 3, (900, 901), "00", "19"), (2, 3, (901,), "00", "19"), (0, 2, (900, 901), "x", "y"), (1, 2, (901,), "x", "y")}
+    assert filed.count() == 24
+
+
+def test_repeated_ids_and_missing_texts_keep_a_row_each(spark):
+    texts = spark.createDataFrame([(1, "red tea 50g"), (1, "red tea 50g"), (1, "blue tea 50g"), (None, "50g"), (2, None), (2, "")],
+                                  "id long, text string")
+    names = spark.createDataFrame([("a", "red tea 50g"), ("b", "red tea 50g"), (None, "red tea 50g"), ("c", None), ("d", "milk 50g")],
+                                  "label string, text string")
+    got = sorted(map(tuple, name_matching.most_similar_names(texts, names).collect()), key=str)
+    assert got == sorted([(1, 1.0, "a", "b"), (1, 1.0, "a", "b"), (1, 5 / 12, "a", "b"), (None, 1 / 3, "d", "d"),
+                          (2, 0.0, None, None), (2, 0.0, None, None)], key=str)
+
+
 def test_case_width_and_white_space_do_not_matter(spark):
     master = spark.createDataFrame([(1, "4901234567894", "ｺｰﾋｰ 500ML"), (2, "4901234567894", "Coffee"), (3, "4006381333931", "Tea  Ａ"),
                                     (4, "9780201379624", "tea a"), (5, None, "Soap"), (6, "9780201379624", "")], PRODUCT_MASTER)
