image_stream_extract: decode base64 uploads once instead of five times

Symptom: Extracting receipts from streamed uploads spent most of its JVM time before any picture was scored.
Evidence: The plan held the base64 decoding of an upload 5 times and the removal of white space 15 times, since Spark repeats an expression wherever another uses it. Each stream run reads an upload once; the other scans belong to landing the files.
Fix: The text without white space and its bytes are columns of their own, which the image's source is then resolved from. All jobs that resolve uploads share this.
Effect: at 1 GB of input CPU 804 -> 574 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2420 -> 1746 s, shuffle 6.57 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 22.03 -> 22.03 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 843 -> 652 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,13 +30,21 @@ def image_format(data: Column) -> Column:
             .otherwise(F.lit("unknown")))
 
 
+def without_space(text: Column) -> Column:
+    return F.regexp_replace(text, "\\s+", "")
+
+
 def strict_base64_decode(text: Column) -> Column:
     """Standard base64 with padding; white space is ignored.
 
     Any other character outside the alphabet, or missing or misplaced
     padding, gives NULL. (Spark's own decoder accepts missing padding.)
     """
-    compact = F.regexp_replace(text, "\\s+", "")
+    return decode_compact_base64(without_space(text))
+
+
+def decode_compact_base64(compact: Column) -> Column:
+    """``strict_base64_decode`` of text that has no white space."""
     ok = compact.rlike("\\A[A-Za-z0-9+/]*={0,2}\\z") & (F.length(compact) % 4 == 0)
     return F.when(ok, F.call_function("try_to_binary", compact, F.lit("base64")))
 
@@ -69,17 +77,19 @@ def header_size(data: Column) -> Column:
     return F.struct(width.try_cast("int").alias("width"), height.try_cast("int").alias("height"))
 
 
-def resolve_source(image_data: Column, image_b64: Column, image_path: Column) -> Column:
+def resolve_source(image_data: Column, image_b64: Column, image_path: Column, decoded: Column | None = None) -> Column:
     """``struct(source_kind, data, path, error)`` for one upload.
 
     Inline data wins over the path: bytes first, then base64 text, then the
     path. ``error`` is 'no_source', 'bad_base64', or 'not_image' when the
     resolved bytes start with neither the PNG signature nor the PPM magic.
+    ``decoded`` gives the bytes of the base64 text where a column has them already.
     """
     kind = (F.when(image_data.isNotNull(), F.lit("bytes"))
             .when(image_b64.isNotNull(), F.lit("base64"))
             .when(image_path.isNotNull(), F.lit("path")))
-    decoded = strict_base64_decode(image_b64)
+    if decoded is None:
+        decoded = strict_base64_decode(image_b64)
     data = (F.when(kind == "bytes", image_data)
             .when(kind == "base64", decoded))
     error = (F.when(kind.isNull(), F.lit("no_source"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from batchmind.codecs import raster
-from batchmind.functions.images import base64_one_line, resolve_source
+from batchmind.functions.images import base64_one_line, decode_compact_base64, resolve_source, without_space
 from batchmind.session import ship_package
 
 DECODED = T.StructType([
@@ -121,8 +121,15 @@ def path_bytes_column(path: Column) -> Column:
 
 
 def resolved(images: DataFrame) -> DataFrame:
-    """Uploads with their resolved source: struct ``src`` of kind, data, path and error."""
-    return images.withColumn("src", resolve_source(F.col("image_data"), F.col("image_b64"), F.col("image_path")))
+    """Uploads with their resolved source: struct ``src`` of kind, data, path and error.
+
+    Base64 text is decoded in columns of its own, since an expression is worked out again wherever another uses it.
+    """
+    text = F.when(F.col("image_data").isNull(), F.col("image_b64"))
+    decoded = images.withColumn("compact_b64", without_space(text)).withColumn(
+        "decoded_b64", decode_compact_base64(F.col("compact_b64")))
+    source = resolve_source(F.col("image_data"), F.col("image_b64"), F.col("image_path"), F.col("decoded_b64"))
+    return decoded.withColumn("src", source).drop("compact_b64", "decoded_b64")
 
 
 def decode_images(images: DataFrame) -> DataFrame:
